@@ -73,6 +73,7 @@ def author_stock_value(spark: SparkSession, data_dir: str) -> DataFrame:
     (largest first, no value last), ties by author (NULL last)."""
     b = read_table(spark, data_dir, "book_catalog")
     per_author = b.groupBy("author").agg(F.count(F.lit(1)).alias("n_books"),
-                                         F.sum(F.col("price") * F.col("qty")).alias("stock_value"))
+                                         F.sum(F.col("price").cast("decimal(24,6)") * F.col("qty"))
+                                         .cast("double").alias("stock_value"))
     ranked = row_numbers(per_author, [F.col("stock_value").desc_nulls_last(), F.col("author").asc_nulls_last()])
     return ranked.select("author", "n_books", "stock_value", F.col("rnk").cast("int"))

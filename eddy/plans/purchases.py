@@ -26,8 +26,9 @@ def price_order() -> list:
 PLACEMENT_PARTITIONS = 8
 RANDOM_SEED = 42
 
-# Spend per buyer over the orders view, ranked in the job.
-TOTALS_SQL = "SELECT buyer, SUM(price) AS total FROM orders GROUP BY buyer"
+# Spend per buyer over the orders view (summed as exact decimals), ranked in the job.
+TOTALS_SQL = ("SELECT buyer, CAST(SUM(CAST(price AS DECIMAL(24,6))) AS DOUBLE) AS total "
+              "FROM orders GROUP BY buyer")
 
 
 def orders(spark: SparkSession, data_dir: str) -> DataFrame:
