@@ -17,20 +17,30 @@ from eddy.functions.time import epoch_ms, floor_ms, ms_to_ts
 LG_K = 14
 
 
+def sketch_item(item: Column | str) -> Column:
+    """The value fed to a sketch: the item as text behind a fixed one-character prefix.
+
+    The sketch library skips empty strings; the prefix keeps the empty string a countable
+    item while leaving distinct items distinct.  NULL stays NULL and is not counted.
+    """
+    c = F.col(item) if isinstance(item, str) else item
+    return F.concat(F.lit("v"), c.cast("string"))
+
+
 def bucket_sketches(df: DataFrame, keys: Sequence[str], item: str, ts: Column | str, width_ms: int,
                     lg_k: int = LG_K) -> DataFrame:
     """One sketch of ``item`` per key and ``width_ms`` bucket: keys..., bucket_start, sketch, est."""
     t = epoch_ms(F.col(ts) if isinstance(ts, str) else ts)
     b = df.withColumn("bucket_start", ms_to_ts(floor_ms(t, width_ms)))
     return (b.groupBy(*keys, "bucket_start")
-            .agg(F.hll_sketch_agg(item, lg_k).alias("sketch"))
+            .agg(F.hll_sketch_agg(sketch_item(item), lg_k).alias("sketch"))
             .withColumn("est", F.hll_sketch_estimate("sketch").cast("double")))
 
 
 def distinct_estimate(df: DataFrame, keys: Sequence[Column | str], item: str, out: str,
                       lg_k: int = LG_K) -> DataFrame:
     """Approximate number of distinct ``item`` per key, from a sketch built map-side."""
-    return df.groupBy(*keys).agg(F.hll_sketch_estimate(F.hll_sketch_agg(item, lg_k)).cast("double").alias(out))
+    return df.groupBy(*keys).agg(F.hll_sketch_estimate(F.hll_sketch_agg(sketch_item(item), lg_k)).cast("double").alias(out))
 
 
 def last_n_buckets(sketches: DataFrame, key: str, n: int, width_ms: int,
