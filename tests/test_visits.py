@@ -187,3 +187,11 @@ def test_distinct_titles_hourly(spark, scale):
            for r in titles.title_distinct_approx_hourly(spark, scale).collect()}
     assert set(got) == set(per_hour)
     assert all(within(got[h], len(s)) for h, s in per_hour.items())
+
+
+def test_quarantine_is_the_rest(spark, scale):
+    rows = pq.read_table(os.path.join(scale, "visit_messages.parquet")).to_pylist()
+    good = Counter((r["kafka_partition"], r["kafka_offset"]) for r in decoded(scale))
+    every = Counter((r["kafka_partition"], r["kafka_offset"]) for r in rows)
+    got = Counter((r.kafka_partition, r.kafka_offset) for r in visits.visit_quarantine(spark, scale).collect())
+    assert got == every - good
