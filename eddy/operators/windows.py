@@ -39,32 +39,53 @@ def tumbling_agg(df: DataFrame, ts: Column | str, size_ms: int, keys: Sequence[s
     return w.groupBy(*keys, "window_start", "window_end").agg(*aggs)
 
 
-def sliding_sums(df: DataFrame, ts: Column | str, size_ms: int, slide_ms: int, keys: Sequence[str],
-                 value: Column | None = None, out: str = "cnt", windows: Column | None = None,
-                 ms: bool = False) -> DataFrame:
-    """Sum ``value`` (default: count rows) per key in sliding windows of ``size_ms`` every ``slide_ms``.
+def pane_sums(df: DataFrame, ts: Column | str, slide_ms: int, size_ms: int, keys: Sequence[str],
+              windows: Column | None = None, ms: bool = False, value: Column | None = None) -> DataFrame:
+    """Pre-aggregate rows per key and slide-sized pane: keys..., _pane, _n_win, _v.
 
-    ``windows`` optionally limits a row to its latest-starting N windows (0 to size/slide);
-    lateness rules use it to keep a row out of windows that had already closed.
-    Returns ``keys..., window_start, window_end, out`` for windows holding at least one row.
+    ``_n_win`` is how many of the pane's windows (latest-starting first) the rows count in.
     """
-    if size_ms % slide_ms:
-        raise ValueError("window size must be a multiple of the slide")
     per_row = size_ms // slide_ms
     t = (F.col(ts) if isinstance(ts, str) else ts) if ms else _ms(ts)
     v = F.lit(1).cast("bigint") if value is None else value
     n_win = F.lit(per_row) if windows is None else F.least(F.greatest(windows, F.lit(0)), F.lit(per_row))
-    rows = df.select(*keys, floor_ms(t, slide_ms).alias("_pane"), n_win.alias("_n_win"), v.alias("_v"))
+    rows = df.select(*keys, floor_ms(t, slide_ms).alias("_pane"), n_win.cast("int").alias("_n_win"), v.alias("_v"))
     if windows is not None:
         rows = rows.where(F.col("_n_win") > 0)
-    panes = rows.groupBy(*keys, "_pane", "_n_win").agg(F.sum("_v").alias("_v"))
-    fanned = (panes.select(*keys, "_v", "_pane", F.explode(F.sequence(F.lit(0), F.col("_n_win") - 1)).alias("_i"))
+    return rows.groupBy(*keys, "_pane", "_n_win").agg(F.sum("_v").alias("_v"))
+
+
+def fan_out(panes: DataFrame, keys: Sequence[str], size_ms: int, slide_ms: int, out: str = "cnt") -> DataFrame:
+    """Spread pane sums over the windows covering each pane and add them up per window.
+
+    The pane table is hash-partitioned by the keys first (with the session's shuffle partition
+    count, which adaptive execution keeps): every pane of a key then sits in one task, so the
+    per-window sums need no second shuffle, and a small pane table is not coalesced into a few
+    tasks before a large fan-out.  A hot key holds at most one row per pane.
+    """
+    n = int(panes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fanned = (panes.repartition(n, *keys).select(*keys, "_v", "_pane", F.explode(F.sequence(F.lit(0), F.col("_n_win") - 1)).alias("_i"))
               .select(*keys, "_v", (F.col("_pane") - F.col("_i") * F.lit(slide_ms)).alias("_start")))
     sums = fanned.groupBy(*keys, "_start").agg(F.sum("_v").alias(out))
     return sums.select(*keys, ms_to_ts("_start").alias("window_start"),
                        ms_to_ts(F.col("_start") + F.lit(size_ms)).alias("window_end"), out)
 
 
+def sliding_sums(df: DataFrame, ts: Column | str, size_ms: int, slide_ms: int, keys: Sequence[str],
+                 value: Column | None = None, out: str = "cnt", windows: Column | None = None,
+                 ms: bool = False) -> DataFrame:
+    """Sum ``value`` (default: count rows) per key in sliding windows of ``size_ms`` every ``slide_ms``.
+
+    ``windows`` optionally limits a row to its latest-starting N windows (0 to size/slide);
+    lateness rules use it to keep a row out of windows that had already closed.
+    Returns ``keys..., window_start, window_end, out`` for windows holding at least one row.
+    """
+    if size_ms % slide_ms:
+        raise ValueError("window size must be a multiple of the slide")
+    panes = pane_sums(df, ts, slide_ms, size_ms, keys, windows, ms, value)
+    return fan_out(panes, keys, size_ms, slide_ms, out)
+
+
 def sliding_agg(df: DataFrame, ts: Column | str, size: str, slide: str, keys: Sequence[str],
                 aggs: Sequence[Column]) -> DataFrame:
     """Sliding windows for aggregates that do not decompose into pane sums (max, min, sets).

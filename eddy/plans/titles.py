@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddy.functions.time import epoch_ms
+from eddy.operators.hot_items import sliding_item_counts, top_items
 from eddy.operators.joins import asof_running_total
 from eddy.operators.lateness import open_sliding_windows, with_watermark_before
 from eddy.operators.ranking import top_n_per_group
 from eddy.operators.sketches import distinct_estimate
-from eddy.operators.windows import sliding_sums, with_tumbling
+from eddy.operators.windows import with_tumbling
 from eddy.sources.tables import read_table
 
 WINDOW_MS = 600_000
@@ -39,13 +40,13 @@ def rank_windows(counts: DataFrame, item: str, n: int = TOP_N) -> DataFrame:
 def title_slide_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per title in 600 s windows sliding every 5 s on the consumer clock."""
     s = sales(spark, data_dir).select(F.col("msg_value").alias("title"), "ingest_ts")
-    counts = sliding_sums(s, "ingest_ts", WINDOW_MS, SLIDE_MS, ["title"])
-    return counts.select("window_start", "window_end", "title", "cnt")
+    return sliding_item_counts(s, "ingest_ts", "title", WINDOW_MS, SLIDE_MS)
 
 
 def hot_titles_top3(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three best-selling titles of every 600 s processing-time window sliding every 5 s."""
-    return rank_windows(title_slide_counts(spark, data_dir), "title")
+    s = sales(spark, data_dir).select(F.col("msg_value").alias("title"), "ingest_ts")
+    return top_items(s, "ingest_ts", "title", WINDOW_MS, SLIDE_MS, TOP_N)
 
 
 def hot_titles_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,8 +59,7 @@ def hot_titles_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     marked = with_watermark_before(s, "event_ms", ["ingest_ts", "kafka_partition", "kafka_offset"],
                                    WATERMARK_DELAY_MS)
     n_open = open_sliding_windows(F.col("event_ms"), F.col("watermark"), WINDOW_MS, SLIDE_MS)
-    counts = sliding_sums(marked, "event_ms", WINDOW_MS, SLIDE_MS, ["title"], windows=n_open, ms=True)
-    return rank_windows(counts, "title")
+    return top_items(marked, "event_ms", "title", WINDOW_MS, SLIDE_MS, TOP_N, windows=n_open, ms=True)
 
 
 def title_distinct_approx_hourly(spark: SparkSession, data_dir: str) -> DataFrame:

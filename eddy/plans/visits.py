@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddy.functions.time import epoch_ms
+from eddy.operators.hot_items import top_items
 from eddy.operators.lateness import is_late, with_watermark_before
 from eddy.operators.parse import payload_fields, visits, visits_with_status
-from eddy.operators.ranking import top_n_per_group
 from eddy.operators.sketches import bucket_sketches, distinct_estimate, last_n_buckets
-from eddy.operators.windows import sliding_sums, tumbling_agg
+from eddy.operators.windows import tumbling_agg
 from eddy.sources.tables import read_table
 from eddy.sources.topics import to_topic_records
 
@@ -79,9 +79,7 @@ def visit_recent_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
 def visit_hot_hotels_top3(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three most visited payloads per 600 s event-time window sliding every 5 s."""
     v = visits(records(spark, data_dir))
-    counts = sliding_sums(v, "broker_ts", 600_000, 5_000, ["payload"])
-    ranked = top_n_per_group(counts, ["window_start"], [F.col("cnt").desc(), F.col("payload").asc()], 3)
-    return ranked.select("window_start", "window_end", "payload", "cnt", F.col("rnk").cast("int"))
+    return top_items(v, "broker_ts", "payload", 600_000, 5_000, 3)
 
 
 def visit_dedup_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
