@@ -20,23 +20,34 @@ from eddy.operators.joins import maybe_broadcast
 
 
 def changelog_left_join(left: DataFrame, right: DataFrame, key: str, left_id: str, left_ts: str,
-                        right_ts: str, left_cols: Sequence[str], right_cols: Sequence[str]) -> DataFrame:
+                        right_ts: str, left_cols: Sequence[str], right_cols: Sequence[str],
+                        new_flag: str | None = None) -> DataFrame:
     """Changelog rows: left_cols..., right_cols..., is_add, change_ts.
 
     ``left_id`` identifies a left row.  At equal times right rows count as arrived first.
+    With ``new_flag`` (a boolean column on both sides), only the changes caused by rows flagged
+    new are returned: a matched add is caused by whichever row arrived second, a padded add by
+    its left row, and a withdrawal by the right row that ends the padding.
     """
-    l = left.select(*dict.fromkeys([left_id, key, left_ts, *left_cols]))
-    r = right.select(key, F.col(right_ts).alias("_rts"), *right_cols)
+    flag = [new_flag] if new_flag else []
+    l = left.select(*dict.fromkeys([left_id, key, left_ts, *left_cols, *flag]))
+    r = right.select(key, F.col(right_ts).alias("_rts"), *right_cols,
+                     *[F.col(new_flag).alias("_r_new")] if new_flag else [])
     pairs = l.join(maybe_broadcast(r), key, "inner")
     before = F.col("_rts") <= F.col(left_ts)
     matched = pairs.select(*left_cols, *right_cols, F.lit(True).alias("is_add"),
-                           F.when(before, F.col(left_ts)).otherwise(F.col("_rts")).alias("change_ts"))
-    per_left = pairs.groupBy(left_id).agg(
-        F.max(before).alias("_has_before"),
-        F.min(F.when(~before, F.col("_rts"))).alias("_first_after"))
+                           F.when(before, F.col(left_ts)).otherwise(F.col("_rts")).alias("change_ts"),
+                           *[F.when(before, F.col(new_flag)).otherwise(F.col("_r_new")).alias("_cause")]
+                           if new_flag else [])
+    first_after = F.min(F.when(~before, F.struct(F.col("_rts").alias("t"),
+                                                  *[F.col("_r_new").alias("n")] if new_flag else [])))
+    per_left = pairs.groupBy(left_id).agg(F.max(before).alias("_has_before"), first_after.alias("_first_after"))
     state = l.join(per_left, left_id, "left").where(~F.coalesce("_has_before", F.lit(False)))
     nulls = [F.lit(None).cast(right.schema[c].dataType).alias(c) for c in right_cols]
-    padded_add = state.select(*left_cols, *nulls, F.lit(True).alias("is_add"), F.col(left_ts).alias("change_ts"))
+    padded_add = state.select(*left_cols, *nulls, F.lit(True).alias("is_add"), F.col(left_ts).alias("change_ts"),
+                              *[F.col(new_flag).alias("_cause")] if new_flag else [])
     padded_withdraw = state.where(F.col("_first_after").isNotNull()).select(
-        *left_cols, *nulls, F.lit(False).alias("is_add"), F.col("_first_after").alias("change_ts"))
-    return matched.unionByName(padded_add).unionByName(padded_withdraw)
+        *left_cols, *nulls, F.lit(False).alias("is_add"), F.col("_first_after.t").alias("change_ts"),
+        *[F.col("_first_after.n").alias("_cause")] if new_flag else [])
+    out = matched.unionByName(padded_add).unionByName(padded_withdraw)
+    return out.where(F.col("_cause")).drop("_cause") if new_flag else out

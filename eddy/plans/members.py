@@ -38,8 +38,12 @@ def member_dept_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.join(maybe_broadcast(d), "dept_id", "left").select(*MEMBER_COLS, "dept_name")
 
 
-def member_dept_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Adds and withdrawals of the ``lin`` member/department left join as rows arrive."""
+CHANGE_SCHEMA = ("kafka_offset BIGINT, member_id STRING, name STRING, dept_id STRING, dept_name STRING, "
+                 "is_add BOOLEAN, change_ts TIMESTAMP")
+
+
+def member_dept_changelog_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The complete changelog derived in one batch plan from the arrival times."""
     m = member_rows(spark, data_dir).where(F.col("name") == LOOKUP_NAME)
     d = departments(spark, data_dir)
     log = changelog_left_join(m, d, "dept_id", "kafka_offset", "broker_ts", "arrival_ts",
@@ -47,6 +51,27 @@ def member_dept_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.select(*MEMBER_COLS, "dept_name", "is_add", "change_ts")
 
 
+def member_dept_changelog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Adds and withdrawals of the ``lin`` member/department left join, produced by a stream over
+    both inputs with the join state kept in tables; returns every change written.  Restarting
+    with the same ``out_dir`` resumes from its checkpoint and state."""
+    from eddy.session import run_dir
+    from eddy.sources.tables import stream_table
+    from eddy.streaming.changelog import changelog_writer, read_changes, tag_sides
+    from eddy.streaming.jobs import for_each_batch, run_until_done
+
+    out = out_dir or run_dir(spark, "member-changelog")
+    m = (members(stream_table(spark, data_dir, "member_lines")).where(F.col("name") == LOOKUP_NAME)
+         .select(*MEMBER_COLS, "broker_ts"))
+    d = stream_table(spark, data_dir, "departments").select("dept_id", "dept_name", "arrival_ts")
+    tagged = tag_sides(m, d, "broker_ts", "arrival_ts", "change_ts")
+    writer = changelog_writer("dept_id", "kafka_offset", "change_ts", MEMBER_COLS, ["dept_name"],
+                              f"{out}/state", f"{out}/changes")
+    run_until_done(for_each_batch(tagged, writer, f"{out}/checkpoint", available_now=True))
+    return read_changes(spark, f"{out}/changes", CHANGE_SCHEMA).select(
+        *MEMBER_COLS, "dept_name", "is_add", "change_ts")
+
+
 def member_dept_inner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every member row paired with every department row of its dept_id."""
     m = member_rows(spark, data_dir).select(*MEMBER_COLS)

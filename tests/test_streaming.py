@@ -102,3 +102,27 @@ def test_minute_min_stream_closes_windows(spark, src):
     closed = batch.join(got.select("w_end"), "w_end")
     assert_same_rows(spark_rows(got.select("w_end", "min_num")), spark_rows(closed.select("w_end", "min_num")))
     assert got.count() > 0 and got.agg(F.max("w_end")).first()[0] <= batch.agg(F.max("w_end")).first()[0]
+
+
+def test_changelog_stream_over_batches_equals_batch_changelog(spark, src):
+    members_t = pq.read_table(os.path.join(src, "member_lines.parquet"))
+    depts_t = pq.read_table(os.path.join(src, "departments.parquet"))
+    work = tempfile.mkdtemp(prefix="eddy-stream-")
+    for name in ("member_lines", "departments"):
+        os.makedirs(os.path.join(work, f"{name}.parquet"))
+    times = sorted(members_t.column("broker_ts").to_pylist())
+    cuts = [times[len(times) // 3], times[2 * len(times) // 3]]
+    import pyarrow.compute as pc
+
+    def piece(table, col, lo, hi):
+        c = table.column(col)
+        mask = pc.and_(pc.greater_equal(c, lo) if lo else pc.is_valid(c), pc.less(c, hi) if hi else pc.is_valid(c))
+        return table.filter(mask)
+    out = tempfile.mkdtemp(prefix="eddy-out-")
+    bounds = [(None, cuts[0]), (cuts[0], cuts[1]), (cuts[1], None)]
+    for i, (lo, hi) in enumerate(bounds):
+        pq.write_table(piece(members_t, "broker_ts", lo, hi), os.path.join(work, "member_lines.parquet", f"part-{i}.parquet"))
+        pq.write_table(piece(depts_t, "arrival_ts", lo, hi), os.path.join(work, "departments.parquet", f"part-{i}.parquet"))
+        got = member_jobs.member_dept_changelog(spark, work, out)
+    want = member_jobs.member_dept_changelog_batch(spark, src)
+    assert_same_rows(spark_rows(got), spark_rows(want))
