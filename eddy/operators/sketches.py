@@ -27,14 +27,26 @@ def sketch_item(item: Column | str) -> Column:
     return F.concat(F.lit("v"), c.cast("string"))
 
 
+def bucket_sketch_agg(df: DataFrame, keys: Sequence[str], item: str, ts: Column | str, width_ms: int,
+                      lg_k: int = LG_K) -> DataFrame:
+    """keys..., bucket_start, sketch: one sketch of ``item`` per key and ``width_ms`` bucket.
+
+    Works on streams too (update mode re-emits a bucket's merged sketch when it changes).
+    """
+    t = epoch_ms(F.col(ts) if isinstance(ts, str) else ts)
+    b = df.withColumn("bucket_start", ms_to_ts(floor_ms(t, width_ms)))
+    return b.groupBy(*keys, "bucket_start").agg(F.hll_sketch_agg(sketch_item(item), lg_k).alias("sketch"))
+
+
+def with_estimate(sketches: DataFrame, out: str = "est") -> DataFrame:
+    """Add the sketch's distinct-count estimate as a double."""
+    return sketches.withColumn(out, F.hll_sketch_estimate("sketch").cast("double"))
+
+
 def bucket_sketches(df: DataFrame, keys: Sequence[str], item: str, ts: Column | str, width_ms: int,
                     lg_k: int = LG_K) -> DataFrame:
     """One sketch of ``item`` per key and ``width_ms`` bucket: keys..., bucket_start, sketch, est."""
-    t = epoch_ms(F.col(ts) if isinstance(ts, str) else ts)
-    b = df.withColumn("bucket_start", ms_to_ts(floor_ms(t, width_ms)))
-    return (b.groupBy(*keys, "bucket_start")
-            .agg(F.hll_sketch_agg(sketch_item(item), lg_k).alias("sketch"))
-            .withColumn("est", F.hll_sketch_estimate("sketch").cast("double")))
+    return with_estimate(bucket_sketch_agg(df, keys, item, ts, width_ms, lg_k))
 
 
 def distinct_estimate(df: DataFrame, keys: Sequence[Column | str], item: str, out: str,

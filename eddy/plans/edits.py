@@ -14,13 +14,36 @@ def edits(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "edit_events")
 
 
-def editor_bytes_5s(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Net signed byte change per editor in 5 s event-time windows (all deliveries count)."""
-    e = edits(spark, data_dir).where(F.col("editor").isNotNull())
-    out = tumbling_agg(e, "edit_ts", 5_000, ["editor"], [F.sum("byte_diff").alias("total")])
+def editor_totals(e: DataFrame):
+    """Grouping and aggregate of the per-editor byte totals (batch or stream input)."""
+    return e.where(F.col("editor").isNotNull()), ["editor"], [F.sum("byte_diff").alias("total")]
+
+
+def editor_bytes_5s_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net signed byte change per editor in 5 s event-time windows, in one batch plan."""
+    e, keys, aggs = editor_totals(edits(spark, data_dir))
+    out = tumbling_agg(e, "edit_ts", 5_000, keys, aggs)
     return out.select("editor", "window_start", "window_end", F.col("total").cast("bigint"))
 
 
+def editor_bytes_5s(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Net signed byte change per editor in 5 s event-time windows, from the edit feed read as a
+    stream; late edits update their window in a keyed table, so none is dropped."""
+    from eddy.session import run_dir
+    from eddy.sources.keyed import read_latest
+    from eddy.sources.tables import stream_table
+    from eddy.streaming.jobs import run_until_done
+    from eddy.streaming.windowed import windowed_upsert
+
+    out = out_dir or run_dir(spark, "editor-bytes")
+    e, keys, aggs = editor_totals(stream_table(spark, data_dir, "edit_events"))
+    run_until_done(windowed_upsert(e, "edit_ts", 5_000, keys, aggs, f"{out}/table", f"{out}/checkpoint",
+                                   available_now=True))
+    t = read_latest(spark, f"{out}/table", ["editor", "window_start", "window_end"],
+                    "editor STRING, window_start TIMESTAMP, window_end TIMESTAMP, total BIGINT")
+    return t.select("editor", "window_start", "window_end", F.col("total").cast("bigint"))
+
+
 def edit_even_diff_2s(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum of even byte changes, all editors together, in 2 s windows."""
     e = edits(spark, data_dir).where(F.pmod("byte_diff", F.lit(2)) == 0)

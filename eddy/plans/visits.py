@@ -12,9 +12,12 @@ from eddy.functions.time import epoch_ms
 from eddy.operators.hot_items import top_items
 from eddy.operators.lateness import is_late, with_watermark_before
 from eddy.operators.parse import payload_fields, visits, visits_with_status
-from eddy.operators.sketches import bucket_sketches, distinct_estimate, last_n_buckets
+from eddy.operators.sketches import bucket_sketch_agg, bucket_sketches, distinct_estimate, last_n_buckets, with_estimate
+from eddy.session import run_dir
+from eddy.sources.keyed import read_latest
 from eddy.operators.windows import tumbling_agg
-from eddy.sources.tables import read_table
+from eddy.sources.tables import read_table, stream_table
+from eddy.streaming.jobs import append_files, run_until_done, upsert_keyed
 from eddy.sources.topics import to_topic_records
 
 RECORD_ID = ["topic", "kafka_partition", "kafka_offset"]
@@ -50,8 +53,8 @@ def visit_payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
                     nights.alias("nights"), channel.alias("channel"))
 
 
-def visit_distinct_hotels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact sorted set and count of distinct payloads per user and 20 s event-time window.
+def visit_distinct_hotels_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact sorted set and count of distinct payloads per user and 20 s window, in one batch.
 
     Repeated (user, window, payload) rows collapse map-side first, so a hot user's window
     shuffles one row per distinct payload and task.
@@ -64,16 +67,64 @@ def visit_distinct_hotels(spark: SparkSession, data_dir: str) -> DataFrame:
                        F.size("items").cast("bigint").alias("n_items"), "items")
 
 
-def visit_sketch_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One HLL sketch of visited payloads per user and 20 s bucket, with its estimate."""
-    v = visits(records(spark, data_dir))
-    return bucket_sketches(v, ["user"], "payload", "broker_ts", BUCKET_MS)
+def visit_distinct_hotels(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Exact sorted set and count of distinct payloads per user and 20 s event-time window, from
+    the visit topic read as a stream.  ``collect_set`` keeps one copy of each payload in the
+    window state; late visits update their window in a keyed table."""
+    from eddy.streaming.windowed import windowed_upsert
+
+    out = out_dir or run_dir(spark, "visit-sets")
+    v = visits(stream_table(spark, data_dir, "visit_messages"))
+    run_until_done(windowed_upsert(v, "broker_ts", BUCKET_MS, ["user"], [F.collect_set("payload").alias("items")],
+                                   f"{out}/table", f"{out}/checkpoint", available_now=True))
+    t = read_latest(spark, f"{out}/table", ["user", "window_start", "window_end"],
+                    "user STRING, window_start TIMESTAMP, window_end TIMESTAMP, items ARRAY<STRING>")
+    return t.select("user", "window_start", "window_end", F.size("items").cast("bigint").alias("n_items"),
+                    F.array_sort("items").alias("items"))
+
+
+SKETCH_SCHEMA = "user STRING, bucket_start TIMESTAMP, sketch BINARY"
+
+
+def visit_sketch_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sketch table computed in one batch plan: user, bucket_start, sketch, est."""
+    return bucket_sketches(visits(records(spark, data_dir)), ["user"], "payload", "broker_ts", BUCKET_MS)
+
+
+def write_sketch_table(spark: SparkSession, data_dir: str, out_dir: str) -> str:
+    """Stream the visit topic into a sketch table keyed by (user, bucket_start); returns its path.
+
+    Update mode re-emits a bucket's merged sketch whenever late rows change it, and the keyed
+    table keeps the latest, so late visits count like any other.  Restarting with the same
+    ``out_dir`` resumes from the checkpoint.
+    """
+    v = visits(stream_table(spark, data_dir, "visit_messages"))
+    agg = bucket_sketch_agg(v, ["user"], "payload", "broker_ts", BUCKET_MS)
+    run_until_done(upsert_keyed(agg, f"{out_dir}/sketches", f"{out_dir}/checkpoint", available_now=True))
+    return f"{out_dir}/sketches"
+
+
+def read_sketch_table(spark: SparkSession, path: str) -> DataFrame:
+    """The stored sketches: user, bucket_start, sketch, est."""
+    return with_estimate(read_latest(spark, path, ["user", "bucket_start"], SKETCH_SCHEMA))
+
+
+def visit_sketch_buckets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One HLL sketch of visited payloads per user and 20 s bucket, written by the streaming job
+    and read back with its estimate."""
+    out = out_dir or run_dir(spark, "visit-sketches")
+    return read_sketch_table(spark, write_sketch_table(spark, data_dir, out))
 
 
-def visit_recent_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate distinct payloads per user over the 180 twenty-second bucket slots ending
-    at the user's latest bucket, merged from the per-bucket sketches."""
-    return last_n_buckets(visit_sketch_buckets(spark, data_dir), "user", RECENT_BUCKETS, BUCKET_MS)
+def recent_distinct(sketches: DataFrame) -> DataFrame:
+    """Per user: merge of the stored sketches in the 180 slots ending at the user's last bucket."""
+    return last_n_buckets(sketches, "user", RECENT_BUCKETS, BUCKET_MS)
+
+
+def visit_recent_distinct(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Approximate distinct payloads per user over the 180 twenty-second bucket slots ending at
+    the user's latest bucket, merged from the stored per-bucket sketches on every call."""
+    return recent_distinct(visit_sketch_buckets(spark, data_dir, out_dir))
 
 
 def visit_hot_hotels_top3(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,9 +133,19 @@ def visit_hot_hotels_top3(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_items(v, "broker_ts", "payload", 600_000, 5_000, 3)
 
 
-def visit_dedup_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each topic record once: copies share topic, partition and offset."""
-    return records(spark, data_dir).dropDuplicates(RECORD_ID)
+def dedup_records(df: DataFrame) -> DataFrame:
+    """Each topic record once: copies share topic, partition and offset.  On a stream the seen
+    record ids live in the state store, so a copy arriving much later is still dropped."""
+    return df.dropDuplicates(RECORD_ID)
+
+
+def visit_dedup_redeliveries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the visit topic, drop redelivered copies, append the clean records to a table
+    (exactly once across restarts with the same ``out_dir``); returns the table."""
+    out = out_dir or run_dir(spark, "visit-dedup")
+    clean = dedup_records(stream_table(spark, data_dir, "visit_messages"))
+    run_until_done(append_files(clean, f"{out}/records", f"{out}/checkpoint", available_now=True))
+    return spark.read.schema(read_table(spark, data_dir, "visit_messages").schema).parquet(f"{out}/records")
 
 
 def visit_lateness_by_partition(spark: SparkSession, data_dir: str) -> DataFrame:

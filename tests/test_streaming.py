@@ -126,3 +126,68 @@ def test_changelog_stream_over_batches_equals_batch_changelog(spark, src):
         got = member_jobs.member_dept_changelog(spark, work, out)
     want = member_jobs.member_dept_changelog_batch(spark, src)
     assert_same_rows(spark_rows(got), spark_rows(want))
+
+
+def test_visit_dedup_and_sketches_resume(spark, src):
+    from eddy.plans import visits
+    work, add = split_table(src, "visit_messages")
+    dedup_out, sketch_out = tempfile.mkdtemp(prefix="eddy-out-"), tempfile.mkdtemp(prefix="eddy-out-")
+    add(0)
+    visits.visit_dedup_redeliveries(spark, work, dedup_out)
+    visits.visit_sketch_buckets(spark, work, sketch_out)
+    add(1)
+    visits.visit_dedup_redeliveries(spark, work, dedup_out)
+    final = visits.visit_dedup_redeliveries(spark, work, dedup_out)
+    want = visits.dedup_records(read_table(spark, src, "visit_messages"))
+    assert_same_rows(spark_rows(final), spark_rows(want))
+    sketches = visits.visit_sketch_buckets(spark, work, sketch_out).select("user", "bucket_start", "est")
+    assert_same_rows(spark_rows(sketches),
+                     spark_rows(visits.visit_sketch_batch(spark, src).select("user", "bucket_start", "est")))
+
+
+def test_event_time_upserts_resume(spark, src):
+    from eddy.plans import edits, visits
+    for job, batch, table in [(edits.editor_bytes_5s, edits.editor_bytes_5s_batch, "edit_events"),
+                              (visits.visit_distinct_hotels, visits.visit_distinct_hotels_batch, "visit_messages")]:
+        work, add = split_table(src, table)
+        out = tempfile.mkdtemp(prefix="eddy-out-")
+        add(0)
+        job(spark, work, out)
+        add(1)
+        final = job(spark, work, out)
+        assert_same_rows(spark_rows(final), spark_rows(batch(spark, src)))
+
+
+def test_control_total_on_a_stream(spark, src):
+    from eddy.operators.joins import asof_running_total
+    from eddy.plans import titles
+    from eddy.sources.tables import stream_table
+    from eddy.streaming.jobs import append_files, run_until_done
+    data = stream_table(spark, src, "title_messages").select(
+        "kafka_partition", "kafka_offset", "msg_value", "broker_ts", "ingest_ts")
+    tagged = asof_running_total(data, "broker_ts", read_table(spark, src, "control_values"), "ctrl_ts",
+                                "ctrl_value", "ctrl_total")
+    out = tempfile.mkdtemp(prefix="eddy-out-")
+    run_until_done(append_files(tagged, f"{out}/t", f"{out}/c", available_now=True))
+    assert_same_rows(spark_rows(spark.read.parquet(f"{out}/t")), spark_rows(titles.titles_control_total(spark, src)))
+
+
+def test_text_files_stream_line_by_line(spark, src):
+    rows = read_table(spark, src, "text_lines").where(F.col("file_name") != "stopwords.txt")
+    folder = tempfile.mkdtemp(prefix="eddy-text-")
+    by_file = {}
+    for r in rows.orderBy("file_name", "line_no").collect():
+        by_file.setdefault(r.file_name, []).append(r.line)
+    for name, lines in by_file.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as f:
+            f.write("\n".join(lines) + "\n")
+    from eddy.sources.text_files import scan_text_numbered, stream_lines
+    from eddy.streaming.jobs import run_until_done, upsert_keyed
+    numbered = scan_text_numbered(spark, folder)
+    assert_same_rows(spark_rows(numbered), spark_rows(rows.select("file_name", "line_no", "line")))
+    out = tempfile.mkdtemp(prefix="eddy-out-")
+    run_until_done(upsert_keyed(text.running_counts(stream_lines(spark, folder)), f"{out}/t", f"{out}/c",
+                                available_now=True))
+    from eddy.sources.keyed import read_latest
+    got = read_latest(spark, f"{out}/t", ["word"], "word STRING, cnt BIGINT")
+    assert_same_rows(spark_rows(got), spark_rows(word_count(rows)))
