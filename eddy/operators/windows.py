@@ -55,16 +55,24 @@ def pane_sums(df: DataFrame, ts: Column | str, slide_ms: int, size_ms: int, keys
     return rows.groupBy(*keys, "_pane", "_n_win").agg(F.sum("_v").alias("_v"))
 
 
+# Panes are grouped into blocks of this many window lengths before the fan-out.
+BLOCK_WINDOWS = 16
+
+
 def fan_out(panes: DataFrame, keys: Sequence[str], size_ms: int, slide_ms: int, out: str = "cnt") -> DataFrame:
     """Spread pane sums over the windows covering each pane and add them up per window.
 
-    The pane table is hash-partitioned by the keys first (with the session's shuffle partition
-    count, which adaptive execution keeps): every pane of a key then sits in one task, so the
-    per-window sums need no second shuffle, and a small pane table is not coalesced into a few
-    tasks before a large fan-out.  A hot key holds at most one row per pane.
+    The pane table is hash-partitioned by key and time block (``BLOCK_WINDOWS`` window lengths)
+    with the session's shuffle partition count, which adaptive execution keeps, so a small pane
+    table is not coalesced into a few tasks before a large fan-out, and a hot key spreads over
+    its blocks.  Each task holds whole blocks, so the partial aggregate after the fan-out
+    collapses a block's windows to one row each; only windows crossing a block edge meet again
+    in the final shuffle.
     """
     n = int(panes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fanned = (panes.repartition(n, *keys).select(*keys, "_v", "_pane", F.explode(F.sequence(F.lit(0), F.col("_n_win") - 1)).alias("_i"))
+    block = F.floor(F.col("_pane") / F.lit(size_ms * BLOCK_WINDOWS))
+    fanned = (panes.repartition(n, *keys, block)
+              .select(*keys, "_v", "_pane", F.explode(F.sequence(F.lit(0), F.col("_n_win") - 1)).alias("_i"))
               .select(*keys, "_v", (F.col("_pane") - F.col("_i") * F.lit(slide_ms)).alias("_start")))
     sums = fanned.groupBy(*keys, "_start").agg(F.sum("_v").alias(out))
     return sums.select(*keys, ms_to_ts("_start").alias("window_start"),

@@ -41,6 +41,13 @@ def changelog_writer(key: str, left_id: str, ts: str, left_cols: Sequence[str],
     """A ``foreachBatch`` function turning tagged rows (``_side`` 'L' or 'R') into changes."""
     def _process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        batch = batch.persist()
+        try:
+            _apply(spark, batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _apply(spark: SparkSession, batch: DataFrame, batch_id: int) -> None:
         left_new = batch.where(F.col(SIDE) == "L").select(left_id, key, ts, *[c for c in left_cols if c not in (left_id, key)])
         right_new = batch.where(F.col(SIDE) == "R").select(key, ts, *right_cols)
         schema_l = StructType(left_new.schema.fields + [StructField("batch_id", LongType())])
