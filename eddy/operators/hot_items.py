@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eddy.operators.joins import BROADCAST_ROW_LIMIT, fits_broadcast
+from eddy.operators import joins
+from eddy.operators.joins import fits_broadcast
 from eddy.operators.ranking import top_n_per_group
 from eddy.operators.scan import row_numbers
 from eddy.operators.windows import fan_out, pane_sums, sliding_sums
@@ -25,7 +26,7 @@ def _dictionary(rows: DataFrame, item: str) -> tuple[DataFrame, DataFrame, bool,
     with_id = rows.withColumn(ITEM_ID, F.xxhash64(item))
     dictionary = with_id.select(ITEM_ID, item).distinct()
     stats = dictionary.agg(F.count(F.lit(1)).alias("n"), F.count_distinct(ITEM_ID).alias("ids")).first()
-    return with_id, dictionary, stats["n"] == stats["ids"], stats["n"] <= BROADCAST_ROW_LIMIT
+    return with_id, dictionary, stats["n"] == stats["ids"], stats["n"] <= joins.BROADCAST_ROW_LIMIT
 
 
 def _lookup(dictionary: DataFrame, small: bool) -> DataFrame:

@@ -19,12 +19,14 @@ BROADCAST_ROW_LIMIT = 1_000_000
 ASOF_BROADCAST_LIMIT = 10_000
 
 
-def fits_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``limit`` rows (counts at most ``limit + 1`` rows)."""
-    return df.limit(limit + 1).count() <= limit
+def fits_broadcast(df: DataFrame, limit: int | None = None) -> bool:
+    """True when ``df`` has at most ``limit`` rows (default ``BROADCAST_ROW_LIMIT``); counts at
+    most ``limit + 1`` rows."""
+    bound = BROADCAST_ROW_LIMIT if limit is None else limit
+    return df.limit(bound + 1).count() <= bound
 
 
-def maybe_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def maybe_broadcast(df: DataFrame, limit: int | None = None) -> DataFrame:
     """``broadcast(df)`` when its size is within the bound, else ``df`` unchanged."""
     return F.broadcast(df) if fits_broadcast(df, limit) else df
 
@@ -37,22 +39,39 @@ def padded_join(left: DataFrame, right: DataFrame, on: str, how: str,
     Padding applies only when the other row is absent: a matched row keeps its own NULLs.
     Columns listed in ``keep_null`` are padded with a real NULL instead (non-text columns).
     The key comes from whichever side exists.
+
+    When ``right`` is within the broadcast bound, the large left side is never shuffled: a
+    broadcast left join gives the matched and left-only rows, and the right-only rows come
+    from ``right`` anti-joined with the distinct keys of ``left`` (aggregated map-side).
     """
-    l = left.withColumn("_l", F.lit(True))
-    r = right.withColumn("_r", F.lit(True))
-    j = l.join(r, on, how)
-    out = [F.col(on)]
+    if how not in ("inner", "left", "right", "full"):
+        raise ValueError(f"unsupported join: {how}")
 
     def fill(c: str, present: str) -> Column:
         if c in keep_null:
             return F.col(c)
-        return F.when(F.col(present).isNull(), F.lit(pad)).otherwise(F.col(c)).alias(c)
+        return F.when(F.col(present).isNull(), F.lit(pad)).otherwise(F.col(c))
+
+    def shape(j: DataFrame) -> DataFrame:
+        return j.select(F.col(on), *[fill(c, "_l").alias(c) for c in left_cols],
+                        *[fill(c, "_r").alias(c) for c in right_cols])
 
-    for c in left_cols:
-        out.append(fill(c, "_l").alias(c))
-    for c in right_cols:
-        out.append(fill(c, "_r").alias(c))
-    return j.select(*out)
+    l = left.withColumn("_l", F.lit(True))
+    r = right.withColumn("_r", F.lit(True))
+    if not fits_broadcast(right):
+        return shape(l.join(r, on, how))
+    small = F.broadcast(r)
+    if how in ("inner", "right"):
+        main = l.join(small, on, "inner")
+    else:
+        main = l.join(small, on, "left")
+    if how in ("inner", "left"):
+        return shape(main)
+    keys = left.select(on).distinct()
+    right_only = r.join(F.broadcast(keys) if fits_broadcast(keys) else keys, on, "left_anti")
+    missing = right_only.select(on, *[F.lit(None).cast(left.schema[c].dataType).alias(c) for c in left_cols],
+                                F.lit(None).cast("boolean").alias("_l"), *right_cols, "_r")
+    return shape(main.unionByName(missing))
 
 
 def enrich_with_list(df: DataFrame, small: DataFrame, value: str, out: str,
@@ -76,7 +95,7 @@ def enrich_with_list(df: DataFrame, small: DataFrame, value: str, out: str,
     return df.crossJoin(F.broadcast(one_row))
 
 
-def all_pairs(left: DataFrame, right: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def all_pairs(left: DataFrame, right: DataFrame, limit: int | None = None) -> DataFrame:
     """Every pair of a row of ``left`` and a row of ``right`` (a cross product).
 
     The smaller side must be within the broadcast bound; the larger side streams past it.

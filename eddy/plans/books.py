@@ -47,12 +47,18 @@ def book_scan_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_splits(table: DataFrame, predicates: list, split_numbers: list[int]) -> DataFrame:
-    """One scan per predicate tagged with its split number; overlapping predicates repeat rows."""
-    parts = [table.where(p).select(F.lit(n).alias("split_no"), *BOOK_COLS) for p, n in zip(predicates, split_numbers)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Rows per split predicate, tagged with the split number; a row matching two overlapping
+    predicates appears once per split.
+
+    One scan serves every split: the combined predicate reaches the parquet reader, and each
+    matching row is expanded into the splits it belongs to.
+    """
+    tags = F.filter(F.array(*[F.when(p, F.lit(n)) for p, n in zip(predicates, split_numbers)]),
+                    lambda x: x.isNotNull())
+    any_split = predicates[0]
+    for p in predicates[1:]:
+        any_split = any_split | p
+    return table.where(any_split).select(F.explode(tags).alias("split_no"), *BOOK_COLS)
 
 
 def book_scan_ranges(spark: SparkSession, data_dir: str) -> DataFrame:

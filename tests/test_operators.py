@@ -129,12 +129,20 @@ def test_top_n_ties_and_first_n(spark):
     assert per == [(1, "aw"), (1, "mw"), (2, "zs"), (3, "ww"), (4, "ls")]
 
 
-def test_padded_joins(spark):
+@pytest.mark.parametrize("bound", [None, 0])
+def test_padded_joins(spark, monkeypatch, bound):
+    if bound is not None:
+        import eddy.operators.joins as joins
+        monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", bound)
     people = spark.createDataFrame([(1, "小李"), (2, "小王"), (3, "小张"), (5, None)], "id int, name string")
     cities = spark.createDataFrame([(1, "beijing"), (2, "shanghai"), (4, "guangzhou"), (5, "x")], "id int, city string")
     full = {tuple(r) for r in padded_join(people, cities, "id", "full", ["name"], ["city"]).collect()}
     assert full == {(1, "小李", "beijing"), (2, "小王", "shanghai"), (3, "小张", "null"), (4, "null", "guangzhou"),
                     (5, None, "x")}
+    right = sorted(tuple(r) for r in padded_join(people, cities, "id", "right", ["name"], ["city"]).collect())
+    assert right == [(1, "小李", "beijing"), (2, "小王", "shanghai"), (4, "null", "guangzhou"), (5, None, "x")]
+    left = sorted(tuple(r) for r in padded_join(people, cities, "id", "left", ["name"], ["city"]).collect())
+    assert left == [(1, "小李", "beijing"), (2, "小王", "shanghai"), (3, "小张", "null"), (5, None, "x")]
 
 
 @pytest.mark.parametrize("limit", [None, 0])
