@@ -6,6 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# Epoch milliseconds of 0001-01-01 and 9999-12-31 23:59:59.999 UTC: the timestamp range.
+MIN_TS_MS = -62135596800000
+MAX_TS_MS = 253402300799999
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -29,3 +34,8 @@ def ms_to_ts(ms: Column | str) -> Column:
 def be_long_bytes(value: Column | str) -> Column:
     """A BIGINT as 8 bytes, big-endian two's complement (the Kafka long serializer layout)."""
     return F.unhex(F.lpad(F.hex(_col(value)), 16, "0"))
+
+
+def in_timestamp_range(ms: Column | str) -> Column:
+    """True when epoch milliseconds fall in years 1 to 9999, where window bounds are timestamps."""
+    return _col(ms).between(MIN_TS_MS, MAX_TS_MS)

@@ -1,7 +1,7 @@
 -- Largest event time per key in 10 s / 5 s windows that still accept rows by the arrival clock.
 WITH f AS (SELECT arrival_seq, arrival_ts, string_split(regexp_replace(line, ',+$', ''), ',') AS p FROM keyed_lines),
 k AS (SELECT arrival_seq, arrival_ts, p[1] AS key,
-             CASE WHEN regexp_full_match(p[2], '[+-]?[0-9]+') THEN TRY_CAST(p[2] AS BIGINT) END AS event_ms
+             CASE WHEN regexp_full_match(p[2], '[+-]?[0-9]+') AND TRY_CAST(p[2] AS BIGINT) BETWEEN -62135596800000 AND 253402300799999 THEN TRY_CAST(p[2] AS BIGINT) END AS event_ms
       FROM f WHERE len(p) >= 2),
 good AS (SELECT * FROM k WHERE event_ms IS NOT NULL),
 w AS (SELECT key, event_ms, epoch_ms(arrival_ts) AS arr,

@@ -59,13 +59,15 @@ def test_blank_lines(spark):
 def test_metric_lines_lenient(spark):
     base = 1538359882000
     rows = [("(ann,5,1538359882000)", 0, 1), ("( bob ,-12,1538359886000)", 0, 2), ("(cat,x,1538359887000)", 0, 3),
-            ("(dan, 5,1538359888000)", 0, 4), (" \t ", 0, 5), (",,", 0, 6), (None, 0, 7), ("(eve,1)", 0, 8)]
+            ("(dan, 5,1538359888000)", 0, 4), (" \t ", 0, 5), (",,", 0, 6), (None, 0, 7), ("(eve,1)", 0, 8),
+            ("(fay,1,9223372036854775807)", 0, 9)]
     df = spark.createDataFrame(rows, "line string, kafka_partition int, kafka_offset bigint").withColumn(
         "broker_ts", F.timestamp_millis(F.lit(base + 60000)))
     got = {r.kafka_offset: (r.etime, r.name, r.num, r.is_malformed) for r in metrics_lenient(df).collect()}
     fb = base + 60000
     assert got == {1: (1538359882000, "ann", 5, False), 2: (1538359886000, "bob", -12, False),
-                   3: (fb, "cat", 0, True), 4: (fb, "dan", 0, True), 6: (fb, "", 0, True), 8: (fb, "eve", 0, True)}
+                   3: (fb, "cat", 0, True), 4: (fb, "dan", 0, True), 6: (fb, "", 0, True), 8: (fb, "eve", 0, True),
+                   9: (fb, "fay", 0, True)}
 
 
 @pytest.mark.parametrize("how", ["max", "sum"])
