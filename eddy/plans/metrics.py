@@ -86,7 +86,24 @@ def minute_min_stream(metric_stream: DataFrame, delay: str = "3500 milliseconds"
     return out.select(F.col("_w.end").alias("w_end"), "min_num")
 
 
-def metric_minute_min_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-minute minimum over the rows on time for a 3.5 s watermark: the rows the sink job
-    (:func:`minute_min_stream` appended through ``eddy.sources.jdbc.append_batches``) writes."""
-    return metric_minute_min_on_time(spark, data_dir)
+def metric_minute_min_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                           flush_at_end: bool = True) -> DataFrame:
+    """Stream the metric topic, keep the rows on time under a 3.5 s watermark applied row by row
+    in arrival order (broker time, partition, offset), and append each minute's smallest number
+    once, when the watermark passes the minute.  Returns the appended windows; with
+    ``flush_at_end`` the minutes still open when the input ends are appended too.  Restarting
+    with the same ``out_dir`` resumes from the checkpoint and window state."""
+    from eddy.session import run_dir
+    from eddy.sources.tables import stream_table
+    from eddy.streaming.jobs import for_each_batch, run_until_done
+    from eddy.streaming.row_watermark import flush, read_windows, row_watermark_writer
+
+    out = out_dir or run_dir(spark, "metric-minute-min")
+    rows = metrics_lenient(stream_table(spark, data_dir, "metric_lines"))
+    writer = row_watermark_writer("etime", ["broker_ts", "kafka_partition", "kafka_offset"], SINK_DELAY_MS,
+                                  MINUTE_MS, [], {"min_num": ("min", "num")}, f"{out}/state", f"{out}/windows")
+    run_until_done(for_each_batch(rows, writer, f"{out}/checkpoint", available_now=True))
+    if flush_at_end:
+        flush(spark, f"{out}/state", f"{out}/windows")
+    w = read_windows(spark, f"{out}/windows", [], MINUTE_MS, "_start BIGINT, min_num BIGINT")
+    return w.select(F.col("window_end").alias("w_end"), "min_num")

@@ -45,6 +45,8 @@ def test_watermark_drops_rows_for_passed_windows(spark):
     for i, s in enumerate(seconds):
         pq.write_table(pa.table({"key": ["k"], "event_ms": [base + s * 1000]}),
                        os.path.join(folder, f"part-{i:03d}.parquet"))
+        # The file stream takes files in modification-time order: one second apart each.
+        os.utime(os.path.join(folder, f"part-{i:03d}.parquet"), (1_700_000_000 + i, 1_700_000_000 + i))
     rows = (spark.readStream.schema("key string, event_ms bigint").option("maxFilesPerTrigger", 1)
             .parquet(folder).withColumn("ts", F.timestamp_millis("event_ms")))
     summary = windowed(rows, "ts", "10 seconds", ["key"], "3 seconds",
