@@ -40,8 +40,21 @@ def split_fields(c: Column | str, separator: str) -> Column:
     c = _col(c)
     stripped = F.regexp_replace(c, f"(?:{separator})+$", "")
     return F.when((c != "") & (stripped == ""), F.array().cast("array<string>")).otherwise(
-        F.split(stripped, separator)
-    )
+        F.split(stripped, separator))
+
+
+def drop_trailing_run(parts: Column, original: Column) -> Column:
+    """Trailing-empty removal for an array already split on a run separator (``...+``).
+
+    Such a split leaves at most one trailing empty field, or exactly two empty fields for a
+    string made only of separators; an empty string keeps its single empty field.  Pass
+    columns computed beforehand: the array is referenced several times.
+    """
+    n = F.size(parts)
+    keep = (F.when(F.get(parts, n - 1) != "", n)
+            .when((n == 2) & (F.get(parts, 0) == ""), F.lit(0))
+            .otherwise(n - 1))
+    return F.when(original == "", parts).otherwise(F.slice(parts, 1, keep))
 
 
 def word_tokens(c: Column | str, lower: bool = True, keep_empty: bool = False,

@@ -5,14 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eddy.functions.text import WORD_SEPARATOR, word_tokens
+from eddy.functions.text import WORD_SEPARATOR, drop_trailing_run, word_tokens
 from eddy.operators.joins import fits_broadcast
 
 
 def tokens(lines: DataFrame, text: str = "line", lower: bool = True, keep_empty: bool = False,
            separator: str = WORD_SEPARATOR, out: str = "word") -> DataFrame:
-    """One row per token of each line (see ``eddy.functions.word_tokens``)."""
-    return lines.select(F.explode(word_tokens(text, lower, keep_empty, separator)).alias(out))
+    """One row per token of each line (see ``eddy.functions.word_tokens``).
+
+    Keeping empty tokens needs the split array several times, so it is computed in its own
+    projection first and the trailing empty token is dropped from that column.
+    """
+    if not keep_empty or not separator.endswith("+"):
+        return lines.select(F.explode(word_tokens(text, lower, keep_empty, separator)).alias(out))
+    t = F.lower(text) if lower else F.col(text)
+    staged = lines.select(t.alias("_t")).select("_t", F.split("_t", separator).alias("_parts"))
+    return staged.select(F.explode(drop_trailing_run(F.col("_parts"), F.col("_t"))).alias(out))
 
 
 def word_count(lines: DataFrame, text: str = "line", lower: bool = True, keep_empty: bool = False,
