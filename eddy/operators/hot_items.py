@@ -17,6 +17,8 @@ from eddy.operators.joins import fits_broadcast
 from eddy.operators.ranking import top_n_per_group
 from eddy.operators.scan import row_numbers
 from eddy.operators.windows import fan_out, pane_sums, sliding_sums
+from eddy.functions.time import ms_to_ts
+from eddy.session import work_dir
 
 ITEM_ID = "_item_id"
 
@@ -45,16 +47,76 @@ def sliding_item_counts(rows: DataFrame, ts: Column | str, item: str, size_ms: i
     return named.select("window_start", "window_end", item, "cnt")
 
 
+def _windows_in_block(pane: Column, block: Column, half_ms: int, size_ms: int, slide_ms: int) -> Column:
+    """Starts of the windows that contain ``pane`` and belong to ``block`` (a window starting at
+    ``s`` belongs to block ``floor(s / half)``)."""
+    first = F.greatest(block * F.lit(half_ms), pane - F.lit(size_ms - slide_ms))
+    last = F.least(block * F.lit(half_ms) + F.lit(half_ms - slide_ms), pane)
+    return F.when(first <= last, F.sequence(first, last, F.lit(slide_ms).cast("bigint")))
+
+
+def _block_fan_out(rows: DataFrame, key: str, half_ms: int, size_ms: int, slide_ms: int) -> DataFrame:
+    """(key, block, pane, n_win, v) rows -> (key, block, window start ms, count) within the block,
+    respecting each pane's number of open windows."""
+    starts = F.explode(_windows_in_block(F.col("_pane"), F.col("_block"), half_ms, size_ms, slide_ms))
+    fanned = rows.select(key, "_block", "_pane", "_n_win", "_v", starts.alias("_start"))
+    # Window i (0 = latest start) of a pane starts at pane - i * slide; keep i < n_win.
+    open_rows = fanned.where((F.col("_pane") - F.col("_start")) / F.lit(slide_ms) < F.col("_n_win"))
+    return open_rows.groupBy(key, "_block", "_start").agg(F.sum("_v").alias("cnt"))
+
+
+def pruned_window_counts(panes: DataFrame, key: str, size_ms: int, slide_ms: int, n: int) -> DataFrame:
+    """Exact counts per window for every item that can be among the top ``n`` of that window.
+
+    A window of length ``size`` starting at ``s`` lies inside the block ``[kH, kH + H + size)``
+    with ``k = floor(s / H)`` and ``H = size / 2``, so an item's count in the window is at most
+    its count in the block.  The block's ``n`` largest items give, for each window, a lower
+    bound on its ``n``-th largest count; the block threshold is the smallest such bound over
+    its windows (0 when some window has fewer than ``n`` of them).  Items whose block count is
+    below the threshold have fewer rows than ``n`` other items in every window of the block, so
+    they are dropped before the fan-out.  With little skew nothing is pruned and the result is
+    the same plain fan-out.
+    """
+    half = size_ms // 2 if (size_ms // 2) % slide_ms == 0 else size_ms
+    per_block = (half + size_ms) // half
+    blocks = F.explode(F.sequence(F.lit(0), F.lit(per_block - 1)))
+    exploded = (panes.select(key, "_pane", "_n_win", "_v", blocks.alias("_j"))
+                .select(key, "_pane", "_n_win", "_v",
+                        (F.floor(F.col("_pane") / F.lit(half)) - F.col("_j")).alias("_block")))
+    order = [F.col("cnt").desc(), F.col(key).asc()]
+    block_totals = exploded.groupBy(key, "_block").agg(F.sum("_v").alias("_bc"))
+    seeds = top_n_per_group(block_totals, ["_block"], [F.col("_bc").desc(), F.col(key).asc()], n, "_seed")
+    seed_rows = exploded.join(seeds.select(key, "_block"), [key, "_block"])
+    seed_counts = _block_fan_out(seed_rows, key, half, size_ms, slide_ms)
+    nth = top_n_per_group(seed_counts, ["_block", "_start"], order, n, "_r").where(F.col("_r") == n)
+    windows_per_block = half // slide_ms
+    thresholds = nth.groupBy("_block").agg(F.min("cnt").alias("_t"), F.count(F.lit(1)).alias("_w")).select(
+        "_block", F.when(F.col("_w") == windows_per_block, F.col("_t")).otherwise(F.lit(0)).alias("_t"))
+    keep = block_totals.join(thresholds, "_block", "left").where(F.col("_bc") >= F.coalesce("_t", F.lit(0)))
+    candidates = exploded.join(keep.select(key, "_block"), [key, "_block"])
+    counts = _block_fan_out(candidates, key, half, size_ms, slide_ms)
+    return counts.select(key, ms_to_ts("_start").alias("window_start"),
+                         ms_to_ts(F.col("_start") + F.lit(size_ms)).alias("window_end"), "cnt")
+
+
 def top_items(rows: DataFrame, ts: Column | str, item: str, size_ms: int, slide_ms: int, n: int,
-              windows: Column | None = None, ms: bool = False) -> DataFrame:
+              windows: Column | None = None, ms: bool = False, prune: bool = True) -> DataFrame:
     """window_start, window_end, item, cnt, rnk: the ``n`` items with the most rows in every
     sliding window, ties broken by item ascending; ``rnk`` runs 1..n.
 
-    Items get dense ids in item order (a parallel numbering of the distinct items), so the
-    fan-out and the ranking work on integers and "count desc, id asc" is exactly "count desc,
-    item asc"; the item text is joined back to the ranked rows only.
+    ``prune`` (the default) skips, block by block, the items that cannot reach a window's top
+    ``n`` (see :func:`pruned_window_counts`), so only a small share of (item, pane) rows is
+    fanned out.  Without it, items get dense ids in item order (a parallel numbering of the
+    distinct items) so the full fan-out and the ranking work on integers; "count desc, id asc"
+    is exactly "count desc, item asc", and the text is joined back to the ranked rows only.
     """
     panes = pane_sums(rows, ts, slide_ms, size_ms, [item], windows, ms)
+    if prune:
+        # The pane table feeds three branches; write it once (it is far smaller than the rows).
+        work_dir(panes.sparkSession)
+        counts = pruned_window_counts(panes.checkpoint(eager=True), item, size_ms, slide_ms, n)
+        ranked = top_n_per_group(counts, ["window_start"], [F.col("cnt").desc(), F.col(item).asc()], n)
+        return ranked.select("window_start", "window_end", item, "cnt", F.col("rnk").cast("int"))
     ids = row_numbers(panes.select(item).distinct(), [F.col(item).asc()], ITEM_ID)
     ids_small = fits_broadcast(ids)
     coded = panes.join(F.broadcast(ids) if ids_small else ids, item).drop(item)

@@ -190,3 +190,32 @@ def test_changelog_nets_to_left_join(spark):
         withdrawn = [row for row in log if row.id == i and not row.is_add]
         expect = bool(times) and min(times) > lt
         assert bool(withdrawn) == expect
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_top_items_pruning_is_exact(spark, seed):
+    from eddy.operators.hot_items import top_items
+    rnd = random.Random(seed)
+    items = [f"t{i}" for i in range(40)]
+    weights = [1 / (i + 1) ** 1.3 for i in range(40)]
+    rows = []
+    for _ in range(1500):
+        ms = rnd.randint(0, 400_000) if rnd.random() < 0.9 else rnd.randint(900_000, 1_000_000)
+        rows.append((rnd.choices(items, weights)[0], ms, rnd.randint(0, 12)))
+    df = spark.createDataFrame(rows, "item string, ms bigint, n_open int")
+    for windows in (None, F.col("n_open")):
+        got = {(int(r.window_start.timestamp() * 1000), r.rnk): (r.item, r.cnt)
+               for r in top_items(df, "ms", "item", 60_000, 5_000, 3, windows=windows, ms=True).collect()}
+        counts = Counter()
+        for item, ms, n_open in rows:
+            pane = ms - ms % 5000
+            for i in range(12 if windows is None else min(n_open, 12)):
+                counts[(pane - i * 5000, item)] += 1
+        per_window = defaultdict(list)
+        for (ws, item), c in counts.items():
+            per_window[ws].append((-c, item))
+        want = {}
+        for ws, lst in per_window.items():
+            for k, (neg, item) in enumerate(sorted(lst)[:3]):
+                want[(ws, k + 1)] = (item, -neg)
+        assert got == want
