@@ -31,11 +31,34 @@ def departments(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "departments")
 
 
-def member_dept_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Members named ``lin`` left-joined to every department row with their dept_id."""
-    m = member_rows(spark, data_dir).where(F.col("name") == LOOKUP_NAME).select(*MEMBER_COLS)
-    d = departments(spark, data_dir).select("dept_id", "dept_name")
-    return m.join(maybe_broadcast(d), "dept_id", "left").select(*MEMBER_COLS, "dept_name")
+def lookup_join(m: DataFrame, d: DataFrame) -> DataFrame:
+    """Members named ``lin`` left-joined to every department row with their dept_id; the
+    department table is broadcast when its size allows (batch or stream members)."""
+    lin = m.where(F.col("name") == LOOKUP_NAME).select(*MEMBER_COLS)
+    return lin.join(maybe_broadcast(d.select("dept_id", "dept_name")), "dept_id", "left").select(
+        *MEMBER_COLS, "dept_name")
+
+
+def member_dept_lookup_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The settled lookup join in one batch plan."""
+    return lookup_join(member_rows(spark, data_dir), departments(spark, data_dir))
+
+
+def member_dept_lookup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the member topic, quarantine malformed lines, and left-join the ``lin`` members to
+    the department table (a stream-static join); returns the joined rows written."""
+    from eddy.session import run_dir
+    from eddy.sources.tables import stream_table
+    from eddy.streaming.jobs import append_files, run_until_done
+
+    out = out_dir or run_dir(spark, "member-lookup")
+    status = members_with_status(stream_table(spark, data_dir, "member_lines"))
+    run_until_done(append_files(status.where(F.col("is_malformed")).select("kafka_offset", "broker_ts"),
+                                f"{out}/quarantine", f"{out}/checkpoint-quarantine", available_now=True))
+    joined = lookup_join(status.where(~F.col("is_malformed")), departments(spark, data_dir))
+    run_until_done(append_files(joined, f"{out}/joined", f"{out}/checkpoint", available_now=True))
+    return spark.read.schema(
+        "kafka_offset BIGINT, member_id STRING, name STRING, dept_id STRING, dept_name STRING").parquet(f"{out}/joined")
 
 
 CHANGE_SCHEMA = ("kafka_offset BIGINT, member_id STRING, name STRING, dept_id STRING, dept_name STRING, "

@@ -94,3 +94,16 @@ def test_cogroup_matches_the_aggregated_summary(spark):
     got = cogroup(left, right, "k", summarise, "k string, n long, names array<string>")
     want = cogroup_summary(left, right, "k", "name", "n", "names")
     assert_same_rows(spark_rows(got), spark_rows(want))
+
+
+def test_book_table_reload_replaces_rows(spark, data_root):
+    from eddy.plans.books import load_book_table
+    src = os.path.join(data_root, "sf0.001")
+    loc = tempfile.mkdtemp(prefix="eddy-books-")
+    name = load_book_table(spark, src, "books_reload_test", loc)
+    first = spark.table(name).count()
+    load_book_table(spark, src, "books_reload_test", loc)
+    assert spark.table(name).count() == first == spark.read.parquet(os.path.join(src, "book_catalog.parquet")).count()
+    nulls = spark.table(name).where("author IS NULL OR price IS NULL").count()
+    assert nulls == spark.read.parquet(os.path.join(src, "book_catalog.parquet")).where(
+        "author IS NULL OR price IS NULL").count()
