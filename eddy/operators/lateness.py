@@ -3,7 +3,7 @@
 The watermark before a row is the largest event time among the rows that arrived earlier,
 minus the allowed delay.  A window is closed for a row when the window's end minus 1 ms is at
 or before that watermark.  Structured Streaming applies the same rule per micro-batch (its
-late-row filter lags by one batch), so these operators are the reference answer that a stream
+late-row filter lags by one batch), so these operators give the exact answer that a stream
 converges to, and the tool to audit how much data a given delay would lose.
 """
 

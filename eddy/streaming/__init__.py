@@ -1 +1 @@
-"""Structured Streaming drivers for the jobs: replays, upserts, appends, per-batch ranking."""
+"""Structured Streaming runners for the jobs: replays, upserts, appends, per-batch ranking."""

@@ -49,8 +49,8 @@ def test_pair_lines(spark):
 def test_side_file_keeps_order_repeats_and_empty_lines(spark):
     folder = tempfile.mkdtemp(prefix="eddy-side-")
     with open(os.path.join(folder, "side.txt"), "w", encoding="utf-8") as f:
-        f.write("hello\nflink\n\nhello\nFLINK\n")
-    assert read_side_file(spark, os.path.join(folder, "side.txt")).first()[0] == ["hello", "flink", "", "hello", "FLINK"]
+        f.write("hello\nworld\n\nhello\nWORLD\n")
+    assert read_side_file(spark, os.path.join(folder, "side.txt")).first()[0] == ["hello", "world", "", "hello", "WORLD"]
 
 
 def test_keyed_table_latest_and_compaction(spark):

@@ -1,4 +1,4 @@
-"""Operators on small hand-made inputs, each checked against a direct Python computation.
+"""Operators on small hand-made inputs (all rows are made up for the tests), each checked against a direct Python computation.
 
 Inputs include the awkward rows: empty and separator-only lines, NULLs, ties, repeated keys,
 rows on window boundaries, out-of-order and late rows.
@@ -24,11 +24,11 @@ from tests.conftest import assert_same_rows
 
 
 def test_split_keeps_leading_and_drops_trailing_empties(spark):
-    df = spark.createDataFrame([("a b,",), (",a",), ("",), ("!!",), ("Hello Flink Hello TOM",)], "line string")
+    df = spark.createDataFrame([("a b,",), (",a",), ("",), ("!!",), ("Hello World Hello TOM",)], "line string")
     got = [r[0] for r in df.select(word_tokens("line", lower=False, keep_empty=True)).collect()]
-    assert got == [["a", "b"], ["", "a"], [""], [], ["Hello", "Flink", "Hello", "TOM"]]
+    assert got == [["a", "b"], ["", "a"], [""], [], ["Hello", "World", "Hello", "TOM"]]
     dropped = [r[0] for r in df.select(word_tokens("line")).collect()]
-    assert dropped == [["a", "b"], ["a"], [], [], ["hello", "flink", "hello", "tom"]]
+    assert dropped == [["a", "b"], ["a"], [], [], ["hello", "world", "hello", "tom"]]
     fields = [r[0] for r in spark.createDataFrame([("1,a,,",), (",,",), ("x",)], "s string")
               .select(split_fields("s", ",")).collect()]
     assert fields == [["1", "a"], [], ["x"]]

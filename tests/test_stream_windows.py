@@ -62,3 +62,12 @@ def test_watermark_drops_rows_for_passed_windows(spark):
     n, first, last = got[30]
     assert 2 <= n <= 4 and (first, last) == (31000, 32000)
     assert got[198] == (1, 200000, 200000)
+
+
+def test_hot_titles_stream_job_emits_closed_windows(spark, data_root):
+    src = os.path.join(data_root, "sf0.001")
+    got = titles.hot_titles_stream_closed(spark, src)
+    batch = titles.hot_titles_top3(spark, src)
+    last = got.agg(F.max("window_end")).first()[0]
+    assert got.count() > 0
+    assert_same_rows(spark_rows(got), spark_rows(batch.where(F.col("window_end") <= F.lit(last))))
