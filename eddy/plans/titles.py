@@ -14,7 +14,6 @@ from eddy.functions.time import epoch_ms
 from eddy.operators.hot_items import sliding_item_counts, top_items
 from eddy.operators.joins import asof_running_total
 from eddy.operators.lateness import open_sliding_windows, with_watermark_before
-from eddy.operators.ranking import top_n_per_group
 from eddy.operators.sketches import distinct_estimate
 from eddy.operators.windows import with_tumbling
 from eddy.sources.tables import read_table
@@ -31,13 +30,6 @@ def sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "title_messages").where(F.col("msg_value").isNotNull())
 
 
-def rank_windows(counts: DataFrame, item: str, n: int = TOP_N) -> DataFrame:
-    """Top ``n`` items per window by count, ties by item; columns window_start, window_end,
-    item, cnt, rnk."""
-    ranked = top_n_per_group(counts, ["window_start"], [F.col("cnt").desc(), F.col(item).asc()], n)
-    return ranked.select("window_start", "window_end", item, "cnt", F.col("rnk").cast("int"))
-
-
 def title_slide_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per title in 600 s windows sliding every 5 s on the consumer clock."""
     s = sales(spark, data_dir).select(F.col("msg_value").alias("title"), "ingest_ts")

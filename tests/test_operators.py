@@ -20,7 +20,6 @@ from eddy.operators.parse import metrics_lenient
 from eddy.operators.ranking import top_k, top_n_per_group
 from eddy.operators.scan import prefix_scan, row_numbers
 from eddy.operators.windows import sliding_sums
-from tests.conftest import assert_same_rows
 
 
 def test_split_keeps_leading_and_drops_trailing_empties(spark):
