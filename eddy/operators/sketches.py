@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eddy.functions.time import epoch_ms, floor_ms, ms_to_ts
@@ -60,12 +60,15 @@ def last_n_buckets(sketches: DataFrame, key: str, n: int, width_ms: int,
     """Merge, per key, the ``n`` bucket slots ending at that key's latest bucket.
 
     Empty slots count towards ``n``.  Returns key, last_bucket, ``out``.  The merge always
-    reads the stored sketches, so a new bucket is never hidden behind an older merge.
+    reads the stored sketches, so a new bucket is never hidden behind an older merge.  The
+    latest bucket per key is an aggregate joined back (not a window over each key's history),
+    and the union of sketches aggregates map-side, so a key with a long history is not held
+    in one task.
     """
-    w = Window.partitionBy(key)
-    with_last = sketches.withColumn("last_bucket", F.max("bucket_start").over(w))
+    last = sketches.groupBy(key).agg(F.max("bucket_start").alias("last_bucket"))
     span_ms = (n - 1) * width_ms
-    recent = with_last.where(epoch_ms("bucket_start") >= epoch_ms("last_bucket") - F.lit(span_ms))
+    recent = (sketches.join(last, key)
+              .where(epoch_ms("bucket_start") >= epoch_ms("last_bucket") - F.lit(span_ms)))
     return (recent.groupBy(key, "last_bucket")
             .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch", True)).cast("double").alias(out)))
 
