@@ -4,8 +4,9 @@ Left and right rows arrive through one stream (tagged by side).  Every micro-bat
 
 1. reads the rows of earlier batches kept in the state tables, only for the join keys the
    batch touches (a semi-join, so work follows the batch, not the history);
-2. treats its own rows as arriving after everything earlier (their times are raised to the
-   latest time seen, when older), and, within the batch, in time order with right rows first;
+2. treats its own rows as arriving after everything earlier (the order is batch, then time),
+   and, within the batch, in time order with right rows first; a change reports the time of
+   the row that caused it;
 3. derives the changes caused by its own rows (see ``changelog_left_join``) and writes them,
    then adds its rows to the state tables.
 
@@ -30,10 +31,11 @@ SIDE = "_side"
 
 
 def _seen(spark: SparkSession, path: str, schema, batch_id: int) -> DataFrame:
+    """Rows kept by earlier batches, with the batch that brought them."""
     try:
-        return spark.read.schema(schema).parquet(path).where(F.col("batch_id") < batch_id).drop("batch_id")
+        return spark.read.schema(schema).parquet(path).where(F.col("batch_id") < batch_id)
     except AnalysisException:
-        return spark.createDataFrame([], schema).drop("batch_id")
+        return spark.createDataFrame([], schema)
 
 
 def changelog_writer(key: str, left_id: str, ts: str, left_cols: Sequence[str], right_cols: Sequence[str],
@@ -54,16 +56,18 @@ def changelog_writer(key: str, left_id: str, ts: str, left_cols: Sequence[str],
         schema_r = StructType(right_new.schema.fields + [StructField("batch_id", LongType())])
         seen_l = _seen(spark, f"{state_path}/left", schema_l, batch_id)
         seen_r = _seen(spark, f"{state_path}/right", schema_r, batch_id)
-        clock = seen_l.select(ts).unionByName(seen_r.select(ts)).agg(F.max(ts)).first()[0]
-        if clock is not None:
-            left_new = left_new.withColumn(ts, F.greatest(F.col(ts), F.lit(clock)))
-            right_new = right_new.withColumn(ts, F.greatest(F.col(ts), F.lit(clock)))
         touched = maybe_broadcast(left_new.select(key).unionByName(right_new.select(key)).distinct())
-        left_all = (seen_l.join(touched, key, "left_semi").withColumn("_new", F.lit(False))
-                    .unionByName(left_new.withColumn("_new", F.lit(True))))
-        right_all = (seen_r.join(touched, key, "left_semi").withColumn("_new", F.lit(False))
-                     .unionByName(right_new.withColumn("_new", F.lit(True))))
-        changes = changelog_left_join(left_all, right_all, key, left_id, ts, ts, left_cols, right_cols, "_new")
+
+        def tagged(seen: DataFrame, new: DataFrame) -> DataFrame:
+            # Arrival order: earlier batches first, then time; the struct compares in that order.
+            old = seen.join(touched, key, "left_semi").withColumn("_new", F.lit(False))
+            fresh = new.withColumn("_new", F.lit(True)).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            both = old.unionByName(fresh)
+            return both.withColumn("_order", F.struct(F.col("batch_id").alias("b"), F.col(ts).alias("t")))
+
+        changes = changelog_left_join(tagged(seen_l, left_new), tagged(seen_r, right_new), key, left_id,
+                                      "_order", "_order", left_cols, right_cols, "_new")
+        changes = changes.withColumn("change_ts", F.col("change_ts.t"))
         changes.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
         left_new.write.mode("overwrite").parquet(f"{state_path}/left/batch_id={batch_id}")
         right_new.write.mode("overwrite").parquet(f"{state_path}/right/batch_id={batch_id}")

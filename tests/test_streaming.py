@@ -191,3 +191,41 @@ def test_text_files_stream_line_by_line(spark, src):
     from eddy.sources.keyed import read_latest
     got = read_latest(spark, f"{out}/t", ["word"], "word STRING, cnt BIGINT")
     assert_same_rows(spark_rows(got), spark_rows(word_count(rows)))
+
+
+def test_changelog_stream_orders_by_batch_then_time(spark):
+    import pyarrow as pa
+    from eddy.streaming.changelog import changelog_writer, read_changes, tag_sides
+    from eddy.streaming.jobs import for_each_batch, run_until_done
+    # Made-up rows: department d1 arrives at t=100 in the first batch; member 7 arrives in the
+    # second batch stamped t=50 (older), member 8 in the first batch at t=10 for d2, which comes
+    # at t=200 in the second batch.
+    work = tempfile.mkdtemp(prefix="eddy-cl-")
+    left_dir, right_dir = os.path.join(work, "left"), os.path.join(work, "right")
+    os.makedirs(left_dir)
+    os.makedirs(right_dir)
+    batches = [
+        ([(8, "m8", "lin", "d2", 10)], [("d1", "one", 100)]),
+        ([(7, "m7", "lin", "d1", 50)], [("d2", "two", 200)]),
+    ]
+    out = tempfile.mkdtemp(prefix="eddy-out-")
+    for i, (lefts, rights) in enumerate(batches):
+        pq.write_table(pa.table({"kafka_offset": [r[0] for r in lefts], "member_id": [r[1] for r in lefts],
+                                 "name": [r[2] for r in lefts], "dept_id": [r[3] for r in lefts],
+                                 "t": [r[4] for r in lefts]}), os.path.join(left_dir, f"part-{i}.parquet"))
+        pq.write_table(pa.table({"dept_id": [r[0] for r in rights], "dept_name": [r[1] for r in rights],
+                                 "t": [r[2] for r in rights]}), os.path.join(right_dir, f"part-{i}.parquet"))
+        left = spark.readStream.schema("kafka_offset long, member_id string, name string, dept_id string, t long") \
+            .parquet(left_dir).withColumn("lt", F.timestamp_millis("t")).drop("t")
+        right = spark.readStream.schema("dept_id string, dept_name string, t long").parquet(right_dir) \
+            .withColumn("rt", F.timestamp_millis("t")).drop("t")
+        writer = changelog_writer("dept_id", "kafka_offset", "change_ts",
+                                  ["kafka_offset", "member_id", "name", "dept_id"], ["dept_name"],
+                                  f"{out}/state", f"{out}/changes")
+        run_until_done(for_each_batch(tag_sides(left, right, "lt", "rt", "change_ts"), writer, f"{out}/ckpt",
+                                      available_now=True))
+    schema = ("kafka_offset BIGINT, member_id STRING, name STRING, dept_id STRING, dept_name STRING, "
+              "is_add BOOLEAN, change_ts TIMESTAMP")
+    got = sorted(((r.kafka_offset, r.dept_name or "", r.is_add, int(r.change_ts.timestamp() * 1000))
+                  for r in read_changes(spark, f"{out}/changes", schema).collect()))
+    assert got == [(7, "one", True, 50), (8, "", False, 200), (8, "", True, 10), (8, "two", True, 200)]
