@@ -16,16 +16,16 @@ from eddy.operators import joins
 from eddy.operators.joins import fits_broadcast
 from eddy.operators.ranking import top_n_per_group
 from eddy.operators.scan import row_numbers
-from eddy.operators.windows import fan_out, pane_sums, sliding_sums
+from eddy.operators.windows import fan_out, pane_sums
 from eddy.functions.time import ms_to_ts
 from eddy.session import work_dir
 
 ITEM_ID = "_item_id"
 
 
-def _dictionary(rows: DataFrame, item: str) -> tuple[DataFrame, DataFrame, bool, bool]:
-    """(rows with item ids, dictionary, ids are unique, dictionary fits a broadcast)."""
-    with_id = rows.withColumn(ITEM_ID, F.xxhash64(item))
+def _dictionary(panes: DataFrame, item: str) -> tuple[DataFrame, DataFrame, bool, bool]:
+    """(panes with item ids, dictionary, ids are unique, dictionary fits a broadcast)."""
+    with_id = panes.withColumn(ITEM_ID, F.xxhash64(item))
     dictionary = with_id.select(ITEM_ID, item).distinct()
     stats = dictionary.agg(F.count(F.lit(1)).alias("n"), F.count_distinct(ITEM_ID).alias("ids")).first()
     return with_id, dictionary, stats["n"] == stats["ids"], stats["n"] <= joins.BROADCAST_ROW_LIMIT
@@ -35,14 +35,24 @@ def _lookup(dictionary: DataFrame, small: bool) -> DataFrame:
     return F.broadcast(dictionary) if small else dictionary
 
 
+def _materialized_panes(rows: DataFrame, ts: Column | str, item: str, size_ms: int, slide_ms: int,
+                        windows: Column | None, ms: bool) -> DataFrame:
+    """The pane table, written once to the work folder: it feeds several branches and is far
+    smaller than the rows it summarises."""
+    panes = pane_sums(rows, ts, slide_ms, size_ms, [item], windows, ms)
+    work_dir(panes.sparkSession)
+    return panes.checkpoint(eager=True)
+
+
 def sliding_item_counts(rows: DataFrame, ts: Column | str, item: str, size_ms: int, slide_ms: int,
                         windows: Column | None = None, ms: bool = False) -> DataFrame:
     """window_start, window_end, item, cnt for every window and item with at least one row."""
-    with_id, dictionary, unique, small = _dictionary(rows, item)
+    panes = _materialized_panes(rows, ts, item, size_ms, slide_ms, windows, ms)
+    with_id, dictionary, unique, small = _dictionary(panes, item)
     if not unique:
-        counts = sliding_sums(rows, ts, size_ms, slide_ms, [item], windows=windows, ms=ms)
+        counts = fan_out(panes, [item], size_ms, slide_ms)
         return counts.select("window_start", "window_end", item, "cnt")
-    counts = sliding_sums(with_id, ts, size_ms, slide_ms, [ITEM_ID], windows=windows, ms=ms)
+    counts = fan_out(with_id.drop(item), [ITEM_ID], size_ms, slide_ms)
     named = counts.join(_lookup(dictionary, small), ITEM_ID)
     return named.select("window_start", "window_end", item, "cnt")
 
@@ -110,13 +120,12 @@ def top_items(rows: DataFrame, ts: Column | str, item: str, size_ms: int, slide_
     distinct items) so the full fan-out and the ranking work on integers; "count desc, id asc"
     is exactly "count desc, item asc", and the text is joined back to the ranked rows only.
     """
-    panes = pane_sums(rows, ts, slide_ms, size_ms, [item], windows, ms)
     if prune:
-        # The pane table feeds three branches; write it once (it is far smaller than the rows).
-        work_dir(panes.sparkSession)
-        counts = pruned_window_counts(panes.checkpoint(eager=True), item, size_ms, slide_ms, n)
+        panes = _materialized_panes(rows, ts, item, size_ms, slide_ms, windows, ms)
+        counts = pruned_window_counts(panes, item, size_ms, slide_ms, n)
         ranked = top_n_per_group(counts, ["window_start"], [F.col("cnt").desc(), F.col(item).asc()], n)
         return ranked.select("window_start", "window_end", item, "cnt", F.col("rnk").cast("int"))
+    panes = pane_sums(rows, ts, slide_ms, size_ms, [item], windows, ms)
     ids = row_numbers(panes.select(item).distinct(), [F.col(item).asc()], ITEM_ID)
     ids_small = fits_broadcast(ids)
     coded = panes.join(F.broadcast(ids) if ids_small else ids, item).drop(item)
