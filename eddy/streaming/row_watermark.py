@@ -63,8 +63,13 @@ def _state(spark: SparkSession, state_path: str, batch_id: int):
 
 def row_watermark_writer(event_ms: str, arrival: Sequence[str], delay_ms: int, size_ms: int,
                          keys: Sequence[str], aggs: dict[str, tuple[str, str]], state_path: str,
-                         out_path: str):
-    """A ``foreachBatch`` function; ``aggs`` maps output column -> (min|max|sum|count, column)."""
+                         out_path: str, sink=None):
+    """A ``foreachBatch`` function; ``aggs`` maps output column -> (min|max|sum|count, column).
+
+    Finished windows go to ``out_path/batch_id=<n>`` (replaced on replay), or to
+    ``sink(windows, batch_id)`` when given, e.g. ``eddy.sources.jdbc.append_batches(url, table)``
+    with ``windows`` shaped as keys..., window_start, window_end, aggregates.
+    """
     def _process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         last_id, clock = _state(spark, state_path, batch_id)
@@ -88,7 +93,12 @@ def row_watermark_writer(event_ms: str, arrival: Sequence[str], delay_ms: int, s
             else:
                 done = F.col("_start") + F.lit(size_ms - 1) <= F.lit(new_clock - delay_ms)
             merged = merged.persist()
-            merged.where(done).write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
+            if sink is None:
+                merged.where(done).write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
+            else:
+                sink(merged.where(done).select(*keys, ms_to_ts("_start").alias("window_start"),
+                                               ms_to_ts(F.col("_start") + F.lit(size_ms)).alias("window_end"),
+                                               *aggs), batch_id)
             merged.where(~done).write.mode("overwrite").parquet(f"{state_path}/open/batch_id={batch_id}")
             spark.createDataFrame([(new_clock,)], "max_ms bigint").write.mode("overwrite").parquet(
                 f"{state_path}/clock/batch_id={batch_id}")

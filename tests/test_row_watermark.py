@@ -64,3 +64,21 @@ def test_metric_minimum_stream_equals_batch_rule(spark, data_root):
     got = read_windows(spark, f"{out}/win", [], 60_000, "_start BIGINT, min_num BIGINT").select(
         F.col("window_end").alias("w_end"), "min_num")
     assert_same_rows(spark_rows(got), spark_rows(metrics.metric_minute_min_on_time(spark, src)))
+
+
+def test_finished_windows_reach_a_custom_sink(spark):
+    # Made-up rows: three events, one key, 3 s windows, no delay.
+    folder = tempfile.mkdtemp(prefix="eddy-sink-")
+    pq.write_table(pa.table({"seq": [0, 1, 2], "key": ["k", "k", "k"], "event_ms": [1000, 2000, 7000]}),
+                   os.path.join(folder, "part-0.parquet"))
+    stream = spark.readStream.schema("seq bigint, key string, event_ms bigint").parquet(folder)
+    received = tempfile.mkdtemp(prefix="eddy-recv-")
+
+    def sink(windows, batch_id):
+        windows.write.mode("overwrite").parquet(os.path.join(received, f"b{batch_id}"))
+    out = tempfile.mkdtemp(prefix="eddy-out-")
+    writer = row_watermark_writer("event_ms", ["seq"], 0, 3_000, ["key"], {"n": ("count", "event_ms")},
+                                  f"{out}/state", f"{out}/win", sink=sink)
+    run_until_done(for_each_batch(stream, writer, f"{out}/ckpt", available_now=True))
+    rows = [(r.key, int(r.window_start.timestamp() * 1000), r.n) for r in spark.read.parquet(os.path.join(received, "b0")).collect()]
+    assert rows == [("k", 0, 2)]
