@@ -72,19 +72,18 @@ def titles_control_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hot_titles_stream_closed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The processing-time top three titles as the streaming job emits them: the topic read as a
-    stream, counts kept per window until the consumer clock passes the window's end, then each
-    window ranked once.  Windows still open when the input ends are not emitted; restarting with
-    the same ``out_dir`` resumes from the checkpoint and emits them as the clock moves on."""
+    stream, per-pane counts kept as state, and each window ranked once when the consumer clock
+    passes its end.  Windows still open when the input ends are not emitted; restarting with the
+    same ``out_dir`` resumes from the checkpoint and emits them as the clock moves on."""
     from eddy.session import run_dir
     from eddy.sources.tables import stream_table
     from eddy.streaming.jobs import for_each_batch, run_until_done
-    from eddy.streaming.windowed import hot_items_stream, ranked_window_writer
+    from eddy.streaming.windowed import ranked_panes_writer
 
     out = out_dir or run_dir(spark, "hot-titles-stream")
     stream = stream_table(spark, data_dir, "title_messages").select(F.col("msg_value").alias("title"), "ingest_ts")
-    counts = hot_items_stream(stream, "ingest_ts", "title", f"{WINDOW_MS // 1000} seconds", f"{SLIDE_MS // 1000} seconds")
-    run_until_done(for_each_batch(counts, ranked_window_writer("title", TOP_N, f"{out}/ranked"),
-                                  f"{out}/checkpoint", available_now=True))
+    writer = ranked_panes_writer("ingest_ts", "title", WINDOW_MS, SLIDE_MS, TOP_N, f"{out}/state", f"{out}/ranked")
+    run_until_done(for_each_batch(stream, writer, f"{out}/checkpoint", available_now=True))
     try:
         ranked = spark.read.parquet(f"{out}/ranked").drop("batch_id")
     except AnalysisException:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -63,3 +64,52 @@ def windowed_upsert(stream: DataFrame, ts: str, size_ms: int, keys: Sequence[str
 
     agg = tumbling_agg(stream, ts, size_ms, keys, aggs)
     return upsert_keyed(agg, path, checkpoint, available_now=available_now)
+
+
+def ranked_panes_writer(clock: str, item: str, size_ms: int, slide_ms: int, n: int, state_path: str,
+                        out_path: str):
+    """A ``foreachBatch`` function ranking sliding windows from pane counts kept as state.
+
+    Each micro-batch adds its rows' per-pane counts to ``state_path/panes`` and advances the
+    clock (the largest ``clock`` value seen, in epoch ms).  Windows whose end the clock has
+    now passed are ranked once, from the panes they cover (top ``n`` items, ties by item, with
+    the exact pruning of ``eddy.operators.hot_items``), and written to
+    ``out_path/batch_id=<n>``.  State holds one row per item and pane instead of one per item
+    and window, and each batch reads only the panes of the windows it closes.  A row whose
+    windows have all been emitted no longer changes any output (it arrived late).
+    """
+    from eddy.functions.time import epoch_ms
+    from eddy.operators.hot_items import pruned_window_counts
+    from eddy.operators.windows import pane_sums
+
+    def _process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.where(F.col(item).isNotNull()).select(item, epoch_ms(clock).alias("_ms"))
+        pane_sums(rows, "_ms", slide_ms, size_ms, [item], ms=True).write.mode("overwrite").parquet(
+            f"{state_path}/panes/batch_id={batch_id}")
+        try:
+            prev = (spark.read.parquet(f"{state_path}/clock").where(F.col("batch_id") < batch_id)
+                    .agg(F.max("max_ms")).first()[0])
+        except AnalysisException:
+            prev = None
+        now = rows.agg(F.max("_ms")).first()[0]
+        new = max(v for v in (prev, now) if v is not None) if (prev, now) != (None, None) else None
+        spark.createDataFrame([(new,)], "max_ms bigint").write.mode("overwrite").parquet(
+            f"{state_path}/clock/batch_id={batch_id}")
+        if new is None:
+            return
+        low_end = None if prev is None else prev
+        panes = spark.read.parquet(f"{state_path}/panes").where(F.col("batch_id") <= batch_id).drop("batch_id")
+        if low_end is not None:
+            panes = panes.where(F.col("_pane") >= F.lit(low_end - size_ms))
+        panes = panes.groupBy(item, "_pane", "_n_win").agg(F.sum("_v").alias("_v"))
+        counts = pruned_window_counts(panes, item, size_ms, slide_ms, n)
+        end_ms = epoch_ms("window_end")
+        closing = end_ms <= F.lit(new)
+        if low_end is not None:
+            closing = closing & (end_ms > F.lit(low_end))
+        ranked = top_n_per_group(counts.where(closing), ["window_start"],
+                                 [F.col("cnt").desc(), F.col(item).asc()], n)
+        ranked.select("window_start", "window_end", item, "cnt", F.col("rnk").cast("int")).write.mode(
+            "overwrite").parquet(f"{out_path}/batch_id={batch_id}")
+    return _process
