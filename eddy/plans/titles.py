@@ -23,6 +23,8 @@ SLIDE_MS = 5_000
 TOP_N = 3
 WATERMARK_DELAY_MS = 10_000
 HOUR_MS = 3_600_000
+# Arrival order of sale records: consumer time, then partition, then offset.
+ARRIVAL = ["ingest_ts", "kafka_partition", "kafka_offset"]
 
 
 def sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,19 +44,43 @@ def hot_titles_top3(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_items(s, "ingest_ts", "title", WINDOW_MS, SLIDE_MS, TOP_N)
 
 
-def hot_titles_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top three titles per 600 s / 5 s event-time window; a row only counts in the windows
-    still open under a 10 s watermark when it arrives (arrival: consumer time, partition,
-    offset)."""
+def hot_titles_event_time_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top three titles per 600 s / 5 s event-time window under the per-row 10 s watermark,
+    computed offline in one batch plan (arrival: consumer time, partition, offset)."""
     s = sales(spark, data_dir).select(
         F.col("msg_value").alias("title"), epoch_ms("broker_ts").alias("event_ms"),
         "ingest_ts", "kafka_partition", "kafka_offset")
-    marked = with_watermark_before(s, "event_ms", ["ingest_ts", "kafka_partition", "kafka_offset"],
-                                   WATERMARK_DELAY_MS)
+    marked = with_watermark_before(s, "event_ms", ARRIVAL, WATERMARK_DELAY_MS)
     n_open = open_sliding_windows(F.col("event_ms"), F.col("watermark"), WINDOW_MS, SLIDE_MS)
     return top_items(marked, "event_ms", "title", WINDOW_MS, SLIDE_MS, TOP_N, windows=n_open, ms=True)
 
 
+def hot_titles_event_time(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                          flush_at_end: bool = True) -> DataFrame:
+    """Top three titles per 600 s / 5 s event-time window from the topic read as a stream: a
+    row counts only in the windows still open under the 10 s watermark of the rows that arrived
+    before it, and each window is ranked once, when the watermark passes its end (with
+    ``flush_at_end``, windows still open when the input ends are ranked too)."""
+    from eddy.session import run_dir
+    from eddy.sources.tables import stream_table
+    from eddy.streaming.jobs import for_each_batch, run_until_done
+    from eddy.streaming.windowed import flush_ranked, ranked_event_panes_writer
+
+    out = out_dir or run_dir(spark, "hot-titles-event")
+    stream = stream_table(spark, data_dir, "title_messages").select(
+        F.col("msg_value").alias("title"), "broker_ts", *ARRIVAL)
+    writer = ranked_event_panes_writer("broker_ts", ARRIVAL, WATERMARK_DELAY_MS, "title", WINDOW_MS, SLIDE_MS,
+                                       TOP_N, f"{out}/state", f"{out}/ranked")
+    run_until_done(for_each_batch(stream, writer, f"{out}/checkpoint", available_now=True))
+    if flush_at_end:
+        flush_ranked(spark, f"{out}/state", f"{out}/ranked", "title", WINDOW_MS, SLIDE_MS, TOP_N, WATERMARK_DELAY_MS)
+    try:
+        ranked = spark.read.parquet(f"{out}/ranked").drop("batch_id")
+    except AnalysisException:
+        ranked = spark.createDataFrame([], "window_start TIMESTAMP, window_end TIMESTAMP, title STRING, cnt BIGINT, rnk INT")
+    return ranked.select("window_start", "window_end", "title", "cnt", "rnk")
+
+
 def title_distinct_approx_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct titles per hour of event time, from HLL sketches built map-side."""
     s = with_tumbling(sales(spark, data_dir), "broker_ts", HOUR_MS)

@@ -87,3 +87,18 @@ def test_ranked_panes_over_batches_equal_batch_on_closed_windows(spark, data_roo
     last = got.agg(F.max("window_end")).first()[0]
     assert got.count() > 0
     assert_same_rows(spark_rows(got), spark_rows(batch.where(F.col("window_end") <= F.lit(last))))
+
+
+def test_event_time_ranking_stream_over_batches_equals_batch_rule(spark, data_root):
+    src = os.path.join(data_root, "sf0.001")
+    table = pq.read_table(os.path.join(src, "title_messages.parquet")).sort_by(
+        [("ingest_ts", "ascending"), ("kafka_partition", "ascending"), ("kafka_offset", "ascending")])
+    folder = tempfile.mkdtemp(prefix="eddy-titles-")
+    os.makedirs(os.path.join(folder, "title_messages.parquet"))
+    out = tempfile.mkdtemp(prefix="eddy-out-")
+    third = table.num_rows // 3 + 1
+    for i in range(3):
+        pq.write_table(table.slice(i * third, third), os.path.join(folder, "title_messages.parquet", f"part-{i}.parquet"))
+        titles.hot_titles_event_time(spark, folder, out, flush_at_end=False)
+    got = titles.hot_titles_event_time(spark, folder, out, flush_at_end=True)
+    assert_same_rows(spark_rows(got), spark_rows(titles.hot_titles_event_time_batch(spark, src)))
