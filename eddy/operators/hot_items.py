@@ -1,10 +1,15 @@
 """Hot items: counts per item in sliding windows and the top N items of every window.
 
-The fan-out to sliding windows multiplies rows by size/slide (120 for 600 s every 5 s), so the
-fan-out aggregates on a 64-bit hash of the item instead of the item text.  The hash is exact
-here, not approximate: a dictionary of (hash, item) pairs is built from the input and checked
-for collisions in one small aggregation; if two items ever share a hash the job groups on the
-item text instead.  Ranking uses dense ids assigned in item order instead (see ``top_items``).
+Rows are first summed per item and slide-sized pane; that pane table is written once and feeds
+the rest.  The fan-out to sliding windows multiplies pane rows by size/slide (120 for 600 s
+every 5 s):
+
+* for the counts of every item in every window (``sliding_item_counts``) the fan-out groups on
+  a 64-bit hash of the item instead of its text.  The hash is exact here, not approximate: the
+  (hash, item) dictionary is checked for collisions in one small aggregation, and if two items
+  ever share a hash the job groups on the item text instead;
+* for the top N of every window (``top_items``) items that cannot reach a window's top N are
+  pruned before the fan-out with exact block bounds (``pruned_window_counts``).
 """
 
 from __future__ import annotations
@@ -16,8 +21,8 @@ from eddy.operators import joins
 from eddy.operators.joins import fits_broadcast
 from eddy.operators.ranking import top_n_per_group
 from eddy.operators.scan import row_numbers
-from eddy.operators.windows import fan_out, pane_sums
 from eddy.functions.time import ms_to_ts
+from eddy.operators.windows import fan_out, pane_sums
 from eddy.session import work_dir
 
 ITEM_ID = "_item_id"
