@@ -138,10 +138,12 @@ def asof_running_total(data: DataFrame, data_ts: str, control: DataFrame, ctrl_t
 def cogroup_summary(left: DataFrame, right: DataFrame, key: str, right_value: str,
                     count_col: str, list_col: str) -> DataFrame:
     """For every key on either side: the number of ``left`` rows and the sorted list of
-    ``right_value`` (repeats kept).  Both sides are aggregated before the join, so a hot key
+    ``right_value`` (repeats and NULLs kept, NULLs last).  Both sides are aggregated before the join, so a hot key
     costs one row per side."""
     counts = left.groupBy(key).agg(F.count(F.lit(1)).alias(count_col))
-    lists = right.groupBy(key).agg(F.array_sort(F.collect_list(right_value)).alias(list_col))
+    # Wrapping each value in a struct keeps NULL values in the list (sorted last).
+    values = F.transform(F.collect_list(F.struct(F.col(right_value).alias("v"))), lambda x: x["v"])
+    lists = right.groupBy(key).agg(F.array_sort(values).alias(list_col))
     j = counts.join(lists, key, "full")
     return j.select(key, F.coalesce(count_col, F.lit(0)).cast("bigint").alias(count_col),
                     F.coalesce(list_col, F.array().cast("array<string>")).alias(list_col))

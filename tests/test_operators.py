@@ -218,3 +218,11 @@ def test_top_items_pruning_is_exact(spark, seed):
             for k, (neg, item) in enumerate(sorted(lst)[:3]):
                 want[(ws, k + 1)] = (item, -neg)
         assert got == want
+
+
+def test_cogroup_summary_keeps_null_values(spark):
+    from eddy.operators.joins import cogroup_summary
+    left = spark.createDataFrame([("1",), ("1",), ("9",)], "k string")
+    right = spark.createDataFrame([("1", "b"), ("1", None), ("1", "a"), ("3", None)], "k string, v string")
+    got = sorted(tuple(r) for r in cogroup_summary(left, right, "k", "v", "n", "vs").collect())
+    assert got == [("1", 2, ["a", "b", None]), ("3", 0, [None]), ("9", 1, [])]
