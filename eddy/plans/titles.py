@@ -16,6 +16,7 @@ from eddy.operators.joins import asof_running_total
 from eddy.operators.lateness import open_sliding_windows, with_watermark_before
 from eddy.operators.sketches import distinct_estimate
 from eddy.operators.windows import with_tumbling
+from eddy.session import run_dir
 from eddy.sources.tables import read_table
 
 WINDOW_MS = 600_000
@@ -38,12 +39,21 @@ def title_slide_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return sliding_item_counts(s, "ingest_ts", "title", WINDOW_MS, SLIDE_MS)
 
 
-def hot_titles_top3(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three best-selling titles of every 600 s processing-time window sliding every 5 s."""
+def hot_titles_top3_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three best-selling titles of every 600 s processing-time window sliding every 5 s,
+    computed in one batch plan."""
     s = sales(spark, data_dir).select(F.col("msg_value").alias("title"), "ingest_ts")
     return top_items(s, "ingest_ts", "title", WINDOW_MS, SLIDE_MS, TOP_N)
 
 
+def hot_titles_top3(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The three best-selling titles of every 600 s processing-time window sliding every 5 s,
+    from the topic read as a stream: each window is ranked once, when the consumer clock
+    reaches its end, and the windows still open when the input ends are ranked last.
+    Restarting with the same ``out_dir`` resumes from the checkpoint."""
+    return _hot_titles_stream(spark, data_dir, out_dir or run_dir(spark, "hot-titles"), flush_at_end=True)
+
+
 def hot_titles_event_time_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top three titles per 600 s / 5 s event-time window under the per-row 10 s watermark,
     computed offline in one batch plan (arrival: consumer time, partition, offset)."""
@@ -61,7 +71,6 @@ def hot_titles_event_time(spark: SparkSession, data_dir: str, out_dir: str | Non
     row counts only in the windows still open under the 10 s watermark of the rows that arrived
     before it, and each window is ranked once, when the watermark passes its end (with
     ``flush_at_end``, windows still open when the input ends are ranked too)."""
-    from eddy.session import run_dir
     from eddy.sources.tables import stream_table
     from eddy.streaming.jobs import for_each_batch, run_until_done
     from eddy.streaming.windowed import flush_ranked, ranked_event_panes_writer
@@ -96,22 +105,26 @@ def titles_control_total(spark: SparkSession, data_dir: str) -> DataFrame:
     return asof_running_total(data, "broker_ts", control, "ctrl_ts", "ctrl_value", "ctrl_total")
 
 
-def hot_titles_stream_closed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The processing-time top three titles as the streaming job emits them: the topic read as a
-    stream, per-pane counts kept as state, and each window ranked once when the consumer clock
-    passes its end.  Windows still open when the input ends are not emitted; restarting with the
-    same ``out_dir`` resumes from the checkpoint and emits them as the clock moves on."""
-    from eddy.session import run_dir
+def _hot_titles_stream(spark: SparkSession, data_dir: str, out: str, flush_at_end: bool) -> DataFrame:
     from eddy.sources.tables import stream_table
     from eddy.streaming.jobs import for_each_batch, run_until_done
-    from eddy.streaming.windowed import ranked_panes_writer
+    from eddy.streaming.windowed import flush_ranked, ranked_panes_writer
 
-    out = out_dir or run_dir(spark, "hot-titles-stream")
     stream = stream_table(spark, data_dir, "title_messages").select(F.col("msg_value").alias("title"), "ingest_ts")
     writer = ranked_panes_writer("ingest_ts", "title", WINDOW_MS, SLIDE_MS, TOP_N, f"{out}/state", f"{out}/ranked")
     run_until_done(for_each_batch(stream, writer, f"{out}/checkpoint", available_now=True))
+    if flush_at_end:
+        flush_ranked(spark, f"{out}/state", f"{out}/ranked", "title", WINDOW_MS, SLIDE_MS, TOP_N, delay_ms=1)
     try:
         ranked = spark.read.parquet(f"{out}/ranked").drop("batch_id")
     except AnalysisException:
         ranked = spark.createDataFrame([], "window_start TIMESTAMP, window_end TIMESTAMP, title STRING, cnt BIGINT, rnk INT")
     return ranked.select("window_start", "window_end", "title", "cnt", "rnk")
+
+
+def hot_titles_stream_closed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The processing-time top three titles as the streaming job emits them while running: the
+    topic read as a stream, per-pane counts kept as state, and each window ranked once when the
+    consumer clock reaches its end.  Windows still open when the input ends are held back;
+    restarting with the same ``out_dir`` resumes and emits them as the clock moves on."""
+    return _hot_titles_stream(spark, data_dir, out_dir or run_dir(spark, "hot-titles-stream"), flush_at_end=False)

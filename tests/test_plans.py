@@ -10,7 +10,7 @@ import pytest
 from eddy.plans import books, edits, keyed, members, metrics, purchases, text, titles, visits
 
 BATCH_JOBS = [
-    titles.title_slide_counts, titles.hot_titles_top3, titles.title_distinct_approx_hourly,
+    titles.title_slide_counts, titles.hot_titles_top3_batch, titles.title_distinct_approx_hourly,
     titles.titles_control_total, visits.visit_decode_events, visits.visit_payload_fields,
     visits.visit_hot_hotels_top3, visits.visit_lateness_by_partition, visits.visit_events_to_topic,
     visits.visit_distinct_users_approx, edits.edit_even_diff_2s, edits.editor_hourly_top3,

@@ -30,7 +30,7 @@ def test_ranked_hot_items_equal_batch_on_closed_windows(spark, data_root):
     run_until_done(for_each_batch(counts, ranked_window_writer("title", 3, f"{out}/t"), f"{out}/c",
                                   available_now=True))
     got = spark.read.parquet(f"{out}/t").drop("batch_id")
-    batch = titles.hot_titles_top3(spark, src)
+    batch = titles.hot_titles_top3_batch(spark, src)
     last = spark.read.parquet(os.path.join(folder, "part-1.parquet")).agg(F.max("ingest_ts")).first()[0]
     closed = batch.where(F.col("window_end") <= F.lit(last))
     assert got.count() > 0
@@ -67,7 +67,7 @@ def test_watermark_drops_rows_for_passed_windows(spark):
 def test_hot_titles_stream_job_emits_closed_windows(spark, data_root):
     src = os.path.join(data_root, "sf0.001")
     got = titles.hot_titles_stream_closed(spark, src)
-    batch = titles.hot_titles_top3(spark, src)
+    batch = titles.hot_titles_top3_batch(spark, src)
     last = got.agg(F.max("window_end")).first()[0]
     assert got.count() > 0
     assert_same_rows(spark_rows(got), spark_rows(batch.where(F.col("window_end") <= F.lit(last))))
@@ -83,7 +83,7 @@ def test_ranked_panes_over_batches_equal_batch_on_closed_windows(spark, data_roo
     for i in range(3):
         pq.write_table(table.slice(i * third, third), os.path.join(folder, "title_messages.parquet", f"part-{i}.parquet"))
         got = titles.hot_titles_stream_closed(spark, folder, out)
-    batch = titles.hot_titles_top3(spark, src)
+    batch = titles.hot_titles_top3_batch(spark, src)
     last = got.agg(F.max("window_end")).first()[0]
     assert got.count() > 0
     assert_same_rows(spark_rows(got), spark_rows(batch.where(F.col("window_end") <= F.lit(last))))
@@ -102,3 +102,8 @@ def test_event_time_ranking_stream_over_batches_equals_batch_rule(spark, data_ro
         titles.hot_titles_event_time(spark, folder, out, flush_at_end=False)
     got = titles.hot_titles_event_time(spark, folder, out, flush_at_end=True)
     assert_same_rows(spark_rows(got), spark_rows(titles.hot_titles_event_time_batch(spark, src)))
+
+
+def test_flagship_stream_with_flush_equals_batch(spark, data_root):
+    src = os.path.join(data_root, "sf0.001")
+    assert_same_rows(spark_rows(titles.hot_titles_top3(spark, src)), spark_rows(titles.hot_titles_top3_batch(spark, src)))
