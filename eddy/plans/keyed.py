@@ -37,20 +37,21 @@ def _window_end(event_ms, size_ms: int):
 def keyed_window_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                          flush_at_end: bool = True) -> DataFrame:
     """Count, first and last event time per key in 3 s windows, from the lines read as a stream
-    in arrival order; a row is dropped when the 10 s watermark of the rows before it has passed
+    in arrival order (malformed lines go to ``quarantine/``); a row is dropped when the 10 s watermark of the rows before it has passed
     its window, and each window is written once, when the watermark passes its end (with
     ``flush_at_end``, windows still open when the input ends are written too)."""
     from eddy.session import run_dir
     from eddy.sources.tables import stream_table
-    from eddy.streaming.jobs import for_each_batch, run_until_done
+    from eddy.streaming.jobs import for_each_batch, run_until_done, with_quarantine
     from eddy.streaming.row_watermark import flush, read_windows, row_watermark_writer
 
     out = out_dir or run_dir(spark, "keyed-summary")
-    rows = keyed(stream_table(spark, data_dir, "keyed_lines"))
+    rows = keyed_with_status(stream_table(spark, data_dir, "keyed_lines"))
     aggs = {"n": ("count", "event_ms"), "first_ms": ("min", "event_ms"), "last_ms": ("max", "event_ms")}
     writer = row_watermark_writer("event_ms", ["arrival_seq"], DELAY_MS, SUMMARY_WINDOW_MS, ["key"], aggs,
                                   f"{out}/state", f"{out}/windows")
-    run_until_done(for_each_batch(rows, writer, f"{out}/checkpoint", available_now=True))
+    run_until_done(for_each_batch(rows, with_quarantine(writer, f"{out}/quarantine", ["arrival_seq", "arrival_ts"]),
+                                  f"{out}/checkpoint", available_now=True))
     if flush_at_end:
         flush(spark, f"{out}/state", f"{out}/windows")
     return read_windows(spark, f"{out}/windows", ["key"], SUMMARY_WINDOW_MS,

@@ -111,8 +111,13 @@ def purchase_repartition_random(spark: SparkSession, data_dir: str) -> DataFrame
     return layout.repartition_random(orders(spark, data_dir).select(*ORDER_COLS), PLACEMENT_PARTITIONS, RANDOM_SEED)
 
 
-def club_goals_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total goals per club from well-formed player lines, largest first."""
+def club_goals_ranked(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Total goals per club from well-formed player lines, largest first; the malformed lines
+    are written to ``quarantine/`` under ``out_dir`` (default: a new work-folder run)."""
+    from eddy.session import run_dir
+
+    out = out_dir or run_dir(spark, "club-goals")
+    scorer_quarantine(spark, data_dir).write.parquet(f"{out}/quarantine")
     s = scorers(read_table(spark, data_dir, "scorer_lines"))
     ranked = ranked_totals(s, "club", F.col("goals").cast("bigint"), "goals")
     return ranked.select("club", F.col("goals").cast("bigint"), F.col("rnk").cast("int"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eddy.sources.keyed import upsert_writer
@@ -54,3 +55,19 @@ def run_until_done(query: StreamingQuery) -> None:
     err = query.exception()
     if err is not None:
         raise err
+
+
+def with_quarantine(writer: Callable[[DataFrame, int], None], path: str, columns: list[str],
+                    flag: str = "is_malformed") -> Callable[[DataFrame, int], None]:
+    """Wrap a ``foreachBatch`` function: rows flagged malformed go to ``path/batch_id=<n>``
+    (their ``columns`` only, replaced on replay); the others, without the flag, go on to
+    ``writer``."""
+    def _split(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            batch.where(F.col(flag)).select(*columns).write.mode("overwrite").parquet(
+                f"{path.rstrip('/')}/batch_id={batch_id}")
+            writer(batch.where(~F.col(flag)).drop(flag), batch_id)
+        finally:
+            batch.unpersist()
+    return _split

@@ -11,8 +11,8 @@ from eddy.plans import books, edits, keyed, members, metrics, purchases, text, t
 
 BATCH_JOBS = [
     titles.title_slide_counts, titles.hot_titles_top3_batch, titles.title_distinct_approx_hourly,
-    titles.titles_control_total, visits.visit_decode_events, visits.visit_payload_fields,
-    visits.visit_hot_hotels_top3, visits.visit_lateness_by_partition, visits.visit_events_to_topic,
+    titles.titles_control_total, visits.visit_payload_fields,
+    visits.visit_decode_events_batch, visits.visit_hot_hotels_top3, visits.visit_lateness_by_partition, visits.visit_events_to_topic,
     visits.visit_distinct_users_approx, edits.edit_even_diff_2s, edits.editor_hourly_top3,
     members.member_dept_inner, members.member_dept_full_padded, members.member_dept_changelog_batch,
     members.dept_cogroup_summary, members.members_with_dept_ids, purchases.purchase_top3,
