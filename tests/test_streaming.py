@@ -229,3 +229,16 @@ def test_changelog_stream_orders_by_batch_then_time(spark):
     got = sorted(((r.kafka_offset, r.dept_name or "", r.is_add, int(r.change_ts.timestamp() * 1000))
                   for r in read_changes(spark, f"{out}/changes", schema).collect()))
     assert got == [(7, "one", True, 50), (8, "", False, 200), (8, "", True, 10), (8, "two", True, 200)]
+
+
+def test_streams_write_their_quarantine(spark, src):
+    from eddy.plans import keyed, visits
+    out = tempfile.mkdtemp(prefix="eddy-out-")
+    keyed.keyed_window_summary(spark, src, out)
+    got = spark.read.parquet(f"{out}/quarantine").drop("batch_id")
+    assert_same_rows(spark_rows(got), spark_rows(keyed.keyed_quarantine(spark, src)))
+    out = tempfile.mkdtemp(prefix="eddy-out-")
+    events = visits.visit_decode_events(spark, src, out)
+    bad = spark.read.parquet(f"{out}/quarantine").drop("batch_id")
+    assert_same_rows(spark_rows(bad), spark_rows(visits.visit_quarantine(spark, src)))
+    assert events.count() + bad.count() == read_table(spark, src, "visit_messages").count()
