@@ -6,9 +6,7 @@ A visit record's value is ``USER_PAYLOAD``; the payload is a hotel id or a JSON
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from eddy.functions.time import epoch_ms
 from eddy.operators.hot_items import top_items
@@ -40,25 +38,13 @@ def visit_decode_events_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def visit_decode_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Read the visit topic as a stream from the earliest record, write typed visit events to
-    ``events/`` and the undecodable records' partition and offset to ``quarantine/``; returns
-    the events written.  Restarting with the same ``out_dir`` resumes from the checkpoint."""
-    from eddy.streaming.jobs import for_each_batch, with_quarantine
-
+    """Read the visit topic from its earliest record, write the undecodable records' partition
+    and offset to ``quarantine/`` under ``out_dir`` (default: a new work-folder run) and return
+    the typed visit events.  The same decoding runs unchanged on a stream of the topic."""
     out = out_dir or run_dir(spark, "visit-events")
-    status = visits_with_status(stream_table(spark, data_dir, "visit_messages"))
-
-    def write_events(events: DataFrame, batch_id: int) -> None:
-        events.write.mode("overwrite").parquet(f"{out}/events/batch_id={batch_id}")
-    run_until_done(for_each_batch(status, with_quarantine(write_events, f"{out}/quarantine",
-                                                          ["kafka_partition", "kafka_offset"]),
-                                  f"{out}/checkpoint", available_now=True))
-    schema = visit_decode_events_batch(spark, data_dir).schema
-    try:
-        return spark.read.schema(StructType(schema.fields + [StructField("batch_id", LongType())])).parquet(
-            f"{out}/events").drop("batch_id")
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    status = visits_with_status(records(spark, data_dir))
+    status.where(F.col("is_malformed")).select("kafka_partition", "kafka_offset").write.parquet(f"{out}/quarantine")
+    return status.where(~F.col("is_malformed")).drop("is_malformed")
 
 
 def visit_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -231,7 +231,7 @@ def test_changelog_stream_orders_by_batch_then_time(spark):
     assert got == [(7, "one", True, 50), (8, "", False, 200), (8, "", True, 10), (8, "two", True, 200)]
 
 
-def test_streams_write_their_quarantine(spark, src):
+def test_jobs_write_their_quarantine(spark, src):
     from eddy.plans import keyed, visits
     out = tempfile.mkdtemp(prefix="eddy-out-")
     keyed.keyed_window_summary(spark, src, out)
@@ -239,6 +239,6 @@ def test_streams_write_their_quarantine(spark, src):
     assert_same_rows(spark_rows(got), spark_rows(keyed.keyed_quarantine(spark, src)))
     out = tempfile.mkdtemp(prefix="eddy-out-")
     events = visits.visit_decode_events(spark, src, out)
-    bad = spark.read.parquet(f"{out}/quarantine").drop("batch_id")
+    bad = spark.read.parquet(f"{out}/quarantine")
     assert_same_rows(spark_rows(bad), spark_rows(visits.visit_quarantine(spark, src)))
     assert events.count() + bad.count() == read_table(spark, src, "visit_messages").count()
