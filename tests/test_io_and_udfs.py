@@ -107,3 +107,15 @@ def test_book_table_reload_replaces_rows(spark, data_root):
     nulls = spark.table(name).where("author IS NULL OR price IS NULL").count()
     assert nulls == spark.read.parquet(os.path.join(src, "book_catalog.parquet")).where(
         "author IS NULL OR price IS NULL").count()
+
+
+def test_scan_text_reads_every_line_with_its_file(spark):
+    from eddy.sources.text_files import scan_text
+    folder = tempfile.mkdtemp(prefix="eddy-lines-")
+    # Made-up file contents for the test.
+    files = {"a.txt": ["hello you", "", "hello me"], "b.txt": ["  spaced  ", "last"]}
+    for name, lines in files.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as f:
+            f.write("\n".join(lines) + "\n")
+    got = sorted((r.file_name, r.line) for r in scan_text(spark, folder).collect())
+    assert got == sorted((n, line) for n, lines in files.items() for line in lines)
