@@ -119,3 +119,23 @@ def test_scan_text_reads_every_line_with_its_file(spark):
             f.write("\n".join(lines) + "\n")
     got = sorted((r.file_name, r.line) for r in scan_text(spark, folder).collect())
     assert got == sorted((n, line) for n, lines in files.items() for line in lines)
+
+
+def test_jdbc_split_predicates():
+    from eddy.sources.jdbc import range_predicates, value_predicates
+    assert range_predicates("book_id", [(1, 20100), (20051, 99999999)]) == [
+        "book_id BETWEEN 1 AND 20100", "book_id BETWEEN 20051 AND 99999999"]
+    assert value_predicates("qty", [0, 1]) == ["qty = 0", "qty = 1"]
+
+
+def test_kafka_rows_become_records(spark):
+    import datetime as dt
+    from eddy.operators.parse import visits
+    from eddy.sources.topics import as_records
+    # A made-up frame shaped like the Kafka source's output.
+    raw = spark.createDataFrame(
+        [(None, bytearray(b"7_4187"), "hotel-visits", 3, 10, dt.datetime(2026, 3, 7, 6, 0, 1), 0)],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int")
+    rec = as_records(raw)
+    assert rec.columns == ["msg_key", "msg_value", "topic", "kafka_partition", "kafka_offset", "broker_ts", "ts_type"]
+    assert [tuple(r) for r in visits(rec, keep=("kafka_offset",)).collect()] == [(10, "7", "4187")]
