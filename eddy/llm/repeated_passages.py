@@ -5,8 +5,8 @@ is a hash of its parts, and whether two neighbours become a pair depends on thei
 equal passages get equal names inside, wherever they stand and on whichever machine.  Comparing a
 few high-level names of each passage thus replaces comparing all its windows:
 
-1. Each document reports, for every window of ``width`` words, the smallest high-level name that
-   the window fully determines; neighbouring windows mostly share one.
+1. Each document reports, for every window of ``width`` words, the longest high-level name that the
+   window fully determines; neighbouring windows mostly share one.
 2. Names reported by a single document are dropped: their windows occur nowhere else.
 3. Windows under the names left are verified through hashes of all their words, and all but the
    document with the smallest id lose them.  Repeats within a document are found in its own task.
@@ -26,7 +26,9 @@ from pyspark.sql import functions as F
 from eddy.llm.words import Slice, mix, ngram_hashes, slices
 
 #: Rounds of pair naming; each makes names longer by a third or more.
-ROUNDS = 2
+ROUNDS = 3
+#: Names of this many words or more rank alike.
+LONG = 60
 
 _NONE = np.uint64(2**64 - 1)
 
@@ -71,11 +73,14 @@ def recompress(words: np.ndarray, bounds: np.ndarray, rounds: int = ROUNDS) -> t
 
 
 def window_names(words: np.ndarray, bounds: np.ndarray, width: int) -> np.ndarray:
-    """For the window at each word, the smallest name it determines; its own hash if there is none.
+    """For the window at each word, the longest name it determines; its own hash if there is none.
 
+    Of equally long names the one with the smallest hash counts.
     Windows that would cross a document's end get no use and are left to the caller to skip.
     """
     name, start, low, high = recompress(words, bounds)
+    lengths = np.minimum(np.diff(np.append(start, len(words))), LONG).astype(np.uint64)
+    name = (np.uint64(LONG) - lengths) << np.uint64(57) | name >> np.uint64(7)
     at, lows, highs = np.full(len(words) + width, _NONE), np.zeros(len(words) + width, np.int64), np.zeros(len(words) + width, np.int64)
     at[start], lows[start], highs[start] = name, low, high
     best, first = np.full(len(words), _NONE), np.arange(len(words))
