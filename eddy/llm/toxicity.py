@@ -10,12 +10,14 @@ A document's evidence is the log-likelihood difference of its most telling words
 number.  A logistic curve, fitted on labelled documents that the models have not seen, turns it
 into a score.
 
-Letters are folded into 32 symbols, so there are at most ``32 ** ORDER`` sequences.  Every task gets
-their differences as one table of that fixed size (64 MB), whatever the size of the corpus.
+Letters are folded into 32 symbols, so there are at most ``32 ** ORDER`` sequences.  Every task looks
+their differences up in one table of that fixed size (64 MB), whatever the size of the corpus; only
+the sequences seen are sent.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -84,7 +86,7 @@ def _keep_telling(table: Broadcast):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch["text"]):
-                evidence, texts = word_evidence(part, table.value), []
+                evidence, texts = word_evidence(part, table.value.table), []
                 for i in range(len(part)):
                     first, last = part.bounds[i], part.bounds[i + 1]
                     texts.append(b" ".join(part.data[part.starts[j]:part.ends[j]].tobytes()
@@ -98,7 +100,7 @@ def _judge(table: Broadcast):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch["text"]):
-                words, found = word_evidence(part, table.value), []
+                words, found = word_evidence(part, table.value.table), []
                 for i in range(len(part)):
                     own = words[part.bounds[i]:part.bounds[i + 1]]
                     found.append(float(own[_telling(own)].mean()) if len(own) else 0.0)
@@ -133,21 +135,29 @@ def shared_backoff(codes: np.ndarray) -> np.ndarray:
     return guess[np.searchsorted(shorter, codes & ((1 << 5 * (ORDER - 1)) - 1))] if len(codes) else np.zeros(0)
 
 
-def differences(codes: np.ndarray, counts: np.ndarray, backoff: np.ndarray) -> np.ndarray:
+class Differences:
     """Toxic minus ordinary log-likelihood of every possible sequence."""
-    contexts, context = np.unique(codes >> 5, return_inverse=True)
-    seen, unseen = [], []
-    for own in counts:
-        total = np.bincount(context, own, minlength=len(contexts))
-        kinds = np.bincount(context, own > 0, minlength=len(contexts))
-        rest = np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1.0)
-        seen.append(np.log(np.maximum(own - DISCOUNT, 0) / np.maximum(total, 1)[context] + rest[context] * backoff))
-        unseen.append(np.log(rest))
-    table = np.zeros((1 << 5 * (ORDER - 1), 32), dtype=np.float16)
-    table[contexts] = (unseen[1] - unseen[0])[:, None]
-    table = table.reshape(-1)
-    table[codes] = seen[1] - seen[0]
-    return table
+
+    def __init__(self, codes: np.ndarray, counts: np.ndarray, backoff: np.ndarray):
+        self.codes = codes
+        self.contexts, context = np.unique(codes >> 5, return_inverse=True)
+        seen, unseen = [], []
+        for own in counts:
+            total = np.bincount(context, own, minlength=len(self.contexts))
+            kinds = np.bincount(context, own > 0, minlength=len(self.contexts))
+            rest = np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1.0)
+            seen.append(np.log(np.maximum(own - DISCOUNT, 0) / np.maximum(total, 1)[context] + rest[context] * backoff))
+            unseen.append(np.log(rest))
+        self.seen, self.unseen = seen[1] - seen[0], unseen[1] - unseen[0]
+
+    @functools.cached_property
+    def table(self) -> np.ndarray:
+        """The differences by sequence; built once in each worker."""
+        table = np.zeros((1 << 5 * (ORDER - 1), 32), dtype=np.float16)
+        table[self.contexts] = self.unseen[:, None]
+        table = table.reshape(-1)
+        table[self.codes] = self.seen
+        return table
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, steps: int = 50) -> tuple[float, float]:
@@ -186,12 +196,12 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, calibrate:
 
     codes, counts = count_sequences(labelled.where("part <> 'calibrate'"))
     backoff = shared_backoff(codes)
-    first = spark.sparkContext.broadcast(differences(codes, counts, backoff))
+    first = spark.sparkContext.broadcast(Differences(codes, counts, backoff))
     telling = labelled.where("part = 'toxic'").select("text").mapInArrow(_keep_telling(first), "text string, toxic int")
     kept, again = count_sequences(telling)
     counts[1] = 0
     counts[1, np.searchsorted(codes, kept)] = again[1]
-    table = spark.sparkContext.broadcast(differences(codes, counts, backoff))
+    table = spark.sparkContext.broadcast(Differences(codes, counts, backoff))
 
     sample = (labelled.where("part = 'calibrate'").orderBy(F.xxhash64("id"), "id").limit(MAX_FITTED)
               .select(F.col("toxic").cast("long").alias("id"), "text")
