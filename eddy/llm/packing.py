@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from eddy.llm.word_tokens import WordTokens, lowercase_bpe
 from eddy.llm.words import ragged, slices
 
-SHARD_BYTES = 4_000_000
+SHARD_BYTES = 2_000_000
 #: Usual BM25 constants: how soon repeats of a term saturate, and the weight of document length.
 K1, B = 1.2, 0.75
 

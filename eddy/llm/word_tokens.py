@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 from eddy.llm.words import Slice, ragged
 
 #: Words remembered by one worker, about 50 bytes each.
-MAX_WORDS = 2_000_000
+MAX_WORDS = 1_000_000
 
 
 class WordTokens:
