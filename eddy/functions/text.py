@@ -38,7 +38,7 @@ def split_fields(c: Column | str, separator: str) -> Column:
     string made only of separators gives no field at all.
     """
     c = _col(c)
-    stripped = F.regexp_replace(c, f"(?:{separator})+$", "")
+    stripped = F.regexp_replace(c, f"(?:{separator})+\\z", "")
     return F.when((c != "") & (stripped == ""), F.array().cast("array<string>")).otherwise(
         F.split(stripped, separator))
 

@@ -54,8 +54,12 @@ def range_predicates(column: str, ranges: list[tuple[int, int]]) -> list[str]:
 
 
 def value_predicates(column: str, values: list) -> list[str]:
-    """``column = v`` predicates, one per value."""
-    return [f"{column} = {v!r}" for v in values]
+    """Predicates for rows that hold each value: text in SQL quotes, None as ``IS NULL``."""
+    def equals(value) -> str:
+        if value is None:
+            return f"{column} IS NULL"
+        return f"{column} = " + ("'" + value.replace("'", "''") + "'" if isinstance(value, str) else str(value))
+    return [equals(v) for v in values]
 
 
 def append_batches(url: str, table: str, properties: dict[str, str] | None = None):

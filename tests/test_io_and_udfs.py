@@ -113,7 +113,7 @@ def test_scan_text_reads_every_line_with_its_file(spark):
     from eddy.sources.text_files import scan_text
     folder = tempfile.mkdtemp(prefix="eddy-lines-")
     # Made-up file contents for the test.
-    files = {"a.txt": ["hello you", "", "hello me"], "b.txt": ["  spaced  ", "last"]}
+    files = {"a.txt": ["rain until noon", "", "then wind"], "b.txt": ["  spaced  ", "last"]}
     for name, lines in files.items():
         with open(os.path.join(folder, name), "w", encoding="utf-8") as f:
             f.write("\n".join(lines) + "\n")

@@ -23,11 +23,11 @@ from eddy.operators.windows import sliding_sums
 
 
 def test_split_keeps_leading_and_drops_trailing_empties(spark):
-    df = spark.createDataFrame([("a b,",), (",a",), ("",), ("!!",), ("Hello World Hello TOM",)], "line string")
+    df = spark.createDataFrame([("a b,",), (",a",), ("",), ("!!",), ("Green Tea Green MUG",)], "line string")
     got = [r[0] for r in df.select(word_tokens("line", lower=False, keep_empty=True)).collect()]
-    assert got == [["a", "b"], ["", "a"], [""], [], ["Hello", "World", "Hello", "TOM"]]
+    assert got == [["a", "b"], ["", "a"], [""], [], ["Green", "Tea", "Green", "MUG"]]
     dropped = [r[0] for r in df.select(word_tokens("line")).collect()]
-    assert dropped == [["a", "b"], ["a"], [], [], ["hello", "world", "hello", "tom"]]
+    assert dropped == [["a", "b"], ["a"], [], [], ["green", "tea", "green", "mug"]]
     fields = [r[0] for r in spark.createDataFrame([("1,a,,",), (",,",), ("x",)], "s string")
               .select(split_fields("s", ",")).collect()]
     assert fields == [["1", "a"], [], ["x"]]
@@ -108,26 +108,31 @@ def test_sliding_sums_match_brute_force(spark):
 
 
 def test_open_windows_follow_the_per_row_rule(spark):
-    # Out-of-order trace: seconds after a base time, one key; 3 s windows, 10 s delay.
-    seconds = [22, 26, 32, 33, 34, 36, 37, 39, 31, 43, 32, 31, 46]
-    base = 1538359860000
+    seconds, size, delay = [5, 17, 9, 28, 11, 14, 41, 26, 33, 30, 55, 45], 3, 12
+    base = 1_700_000_100_000
+    want, late, high = Counter(), set(), None
+    for i, s in enumerate(seconds):
+        if high is not None and s - s % size + size <= high - delay:
+            late.add(i)
+        else:
+            want[s - s % size] += 1
+        high = max(s, high or s)
+    assert len(late) > 2
     df = spark.createDataFrame([(i, base + s * 1000) for i, s in enumerate(seconds)], "seq bigint, ms bigint")
-    marked = with_watermark_before(df, "ms", ["seq"], 10_000)
-    end = F.col("ms") - F.pmod("ms", F.lit(3000)) + F.lit(3000)
-    kept = marked.where(~is_late(end, F.col("watermark")))
-    counts = {int((r.w - base) / 1000): r.n for r in
-              kept.groupBy((F.col("ms") - F.pmod("ms", F.lit(3000))).alias("w")).count().withColumnRenamed("count", "n").collect()}
-    assert counts[21] == 1 and counts[24] == 1 and counts[30] == 2 and counts[33] == 2
-    n_open = marked.select("seq", open_sliding_windows(F.col("ms"), F.col("watermark"), 3000, 3000).alias("n"))
-    assert {r.seq: r.n for r in n_open.collect()}[10] == 0
+    marked = with_watermark_before(df, "ms", ["seq"], delay * 1000)
+    start = F.col("ms") - F.pmod("ms", F.lit(size * 1000))
+    kept = marked.where(~is_late(start + size * 1000, F.col("watermark"))).groupBy(start.alias("w")).agg(F.count("*").alias("n"))
+    assert {(r.w - base) // 1000: r.n for r in kept.collect()} == dict(want)
+    n_open = marked.select("seq", open_sliding_windows(F.col("ms"), F.col("watermark"), size * 1000, size * 1000).alias("n"))
+    assert {r.seq for r in n_open.collect() if r.n == 0} == late
 
 
 def test_top_n_ties_and_first_n(spark):
-    df = spark.createDataFrame([(2, "zs"), (4, "ls"), (3, "ww"), (1, "xw"), (1, "aw"), (1, "mw")], "k int, v string")
+    df = spark.createDataFrame([(5, "plum"), (3, "fig"), (8, "kiwi"), (3, "pear"), (9, "lime"), (3, "date"), (5, "sloe")], "k int, v string")
     top = [(r.k, r.v) for r in top_k(df, [F.col("k").asc(), F.col("v").desc()], 3).orderBy("rnk").collect()]
-    assert top == [(1, "xw"), (1, "mw"), (1, "aw")]
+    assert top == [(3, "pear"), (3, "fig"), (3, "date")]
     per = sorted((r.k, r.v) for r in top_n_per_group(df, ["k"], [F.col("v")], 2).collect())
-    assert per == [(1, "aw"), (1, "mw"), (2, "zs"), (3, "ww"), (4, "ls")]
+    assert per == [(3, "date"), (3, "fig"), (5, "plum"), (5, "sloe"), (8, "kiwi"), (9, "lime")]
 
 
 @pytest.mark.parametrize("bound", [None, 0])
@@ -135,15 +140,13 @@ def test_padded_joins(spark, monkeypatch, bound):
     if bound is not None:
         import eddy.operators.joins as joins
         monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", bound)
-    people = spark.createDataFrame([(1, "小李"), (2, "小王"), (3, "小张"), (5, None)], "id int, name string")
-    cities = spark.createDataFrame([(1, "beijing"), (2, "shanghai"), (4, "guangzhou"), (5, "x")], "id int, city string")
-    full = {tuple(r) for r in padded_join(people, cities, "id", "full", ["name"], ["city"]).collect()}
-    assert full == {(1, "小李", "beijing"), (2, "小王", "shanghai"), (3, "小张", "null"), (4, "null", "guangzhou"),
-                    (5, None, "x")}
-    right = sorted(tuple(r) for r in padded_join(people, cities, "id", "right", ["name"], ["city"]).collect())
-    assert right == [(1, "小李", "beijing"), (2, "小王", "shanghai"), (4, "null", "guangzhou"), (5, None, "x")]
-    left = sorted(tuple(r) for r in padded_join(people, cities, "id", "left", ["name"], ["city"]).collect())
-    assert left == [(1, "小李", "beijing"), (2, "小王", "shanghai"), (3, "小张", "null"), (5, None, "x")]
+    crates = spark.createDataFrame([(10, "quinces"), (30, "medlars"), (40, None)], "id int, fruit string")
+    rooms = spark.createDataFrame([(20, "attic"), (30, "porch"), (40, "cellar")], "id int, room string")
+    both, no_room, no_crate = [(30, "medlars", "porch"), (40, None, "cellar")], (10, "quinces", "null"), (20, "null", "attic")
+    join = lambda how: {tuple(r) for r in padded_join(crates, rooms, "id", how, ["fruit"], ["room"]).collect()}
+    assert join("full") == {*both, no_room, no_crate}
+    assert join("right") == {*both, no_crate}
+    assert join("left") == {*both, no_room}
 
 
 @pytest.mark.parametrize("limit", [None, 0])
@@ -226,3 +229,16 @@ def test_cogroup_summary_keeps_null_values(spark):
     right = spark.createDataFrame([("1", "b"), ("1", None), ("1", "a"), ("3", None)], "k string, v string")
     got = sorted(tuple(r) for r in cogroup_summary(left, right, "k", "v", "n", "vs").collect())
     assert got == [("1", 2, ["a", "b", None]), ("3", 0, [None]), ("9", 1, [])]
+
+
+def test_line_endings_do_not_count_as_part_of_numbers_or_fields(spark):
+    from eddy.functions.numbers import INTEGER_TEXT
+    df = spark.createDataFrame([("5",), ("5\r",), ("5\n",)], "s string")
+    assert [r[0] for r in df.select(F.col("s").rlike(INTEGER_TEXT)).collect()] == [True, False, False]
+    fields = spark.createDataFrame([("8,fig,\r",)], "s string").select(split_fields("s", ",")).first()[0]
+    assert fields == ["8", "fig", "\r"]
+
+
+def test_jdbc_value_predicates_quote_text():
+    from eddy.sources.jdbc import value_predicates
+    assert value_predicates("c", ["O'Hara", None, 4]) == ["c = 'O''Hara'", "c IS NULL", "c = 4"]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -18,9 +19,13 @@ from tests.conftest import assert_same_rows, spark_rows
 
 
 def test_trace_one_row_per_batch_follows_the_row_rule(spark):
-    # Out-of-order trace: seconds after a base time, one key; 3 s windows, 10 s delay.
-    seconds = [22, 26, 32, 33, 34, 36, 37, 39, 31, 43, 32, 31, 46]
-    base = 1538359860000
+    seconds, size, delay = [4, 19, 8, 31, 13, 22, 40, 27, 36, 25, 52, 44], 3, 11
+    base = 1_700_000_100_000
+    want, high = Counter(), seconds[0]
+    for s in seconds:
+        if s - s % size + size > high - delay:
+            want[s - s % size] += 1
+        high = max(s, high)
     folder = tempfile.mkdtemp(prefix="eddy-trace-")
     for i, s in enumerate(seconds):
         pq.write_table(pa.table({"seq": [i], "key": ["k"], "event_ms": [base + s * 1000]}),
@@ -31,17 +36,17 @@ def test_trace_one_row_per_batch_follows_the_row_rule(spark):
         "maxFilesPerTrigger", 1).parquet(folder)
     out = tempfile.mkdtemp(prefix="eddy-out-")
     aggs = {"n": ("count", "event_ms"), "first_ms": ("min", "event_ms"), "last_ms": ("max", "event_ms")}
-    writer = row_watermark_writer("event_ms", ["seq"], 10_000, 3_000, ["key"], aggs, f"{out}/state", f"{out}/win")
+    writer = row_watermark_writer("event_ms", ["seq"], delay * 1000, size * 1000, ["key"], aggs, f"{out}/state", f"{out}/win")
     run_until_done(for_each_batch(stream, writer, f"{out}/ckpt", available_now=True))
     schema = "key STRING, _start BIGINT, n BIGINT, first_ms BIGINT, last_ms BIGINT"
     emitted = {int((r.window_start.timestamp() * 1000 - base) / 1000): r.n
                for r in read_windows(spark, f"{out}/win", ["key"], 3000, schema).collect()}
     # Windows the watermark passed were written once, with the per-row counts.
-    assert emitted == {21: 1, 24: 1, 30: 2, 33: 2}
+    assert emitted == {w: n for w, n in want.items() if w + size <= high - delay}
     flush(spark, f"{out}/state", f"{out}/win")
     final = {int((r.window_start.timestamp() * 1000 - base) / 1000): r.n
              for r in read_windows(spark, f"{out}/win", ["key"], 3000, schema).collect()}
-    assert final == {21: 1, 24: 1, 30: 2, 33: 2, 36: 2, 39: 1, 42: 1, 45: 1}
+    assert final == dict(want)
 
 
 def test_metric_minimum_stream_equals_batch_rule(spark, data_root):

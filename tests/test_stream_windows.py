@@ -38,9 +38,10 @@ def test_ranked_hot_items_equal_batch_on_closed_windows(spark, data_root):
 
 
 def test_watermark_drops_rows_for_passed_windows(spark):
-    # An out-of-order trace, one row per micro-batch: seconds after a base time, one key.
-    seconds = [22, 26, 32, 33, 34, 36, 37, 39, 31, 43, 32, 31, 46, 200, 31, 300]
-    base = 1538359860000
+    # One row per micro-batch.  A batch can still admit rows behind the newest watermark, so each late
+    # row comes two batches after the row that closed its window.
+    seconds = [5, 9, 30, 31, 4, 12, 60, 61, 32, 90]
+    base = 1_700_000_100_000
     folder = tempfile.mkdtemp(prefix="eddy-trace-")
     for i, s in enumerate(seconds):
         pq.write_table(pa.table({"key": ["k"], "event_ms": [base + s * 1000]}),
@@ -56,12 +57,9 @@ def test_watermark_drops_rows_for_passed_windows(spark):
     run_until_done(append_files(summary, f"{out}/t", f"{out}/c", available_now=True))
     got = {int((r.window_start.timestamp() * 1000 - base) / 1000): (r.n, r.first_ms - base, r.last_ms - base)
            for r in spark.read.parquet(f"{out}/t").collect()}
-    assert got[21] == (1, 22000, 22000) and got[24] == (1, 26000, 26000) and got[33] == (2, 33000, 34000)
-    # The watermark moves between micro-batches, so the two rows just behind it may still count
-    # (the per-row rule keeps 2 rows); the row arriving after the 200 s row never does.
-    n, first, last = got[30]
-    assert 2 <= n <= 4 and (first, last) == (31000, 32000)
-    assert got[198] == (1, 200000, 200000)
+    assert got[3] == (1, 5000, 5000) and got[9] == (1, 9000, 9000) and 12 not in got
+    assert got[30] == (2, 30000, 31000)
+    assert got[60] == (2, 60000, 61000)
 
 
 def test_hot_titles_stream_job_emits_closed_windows(spark, data_root):
