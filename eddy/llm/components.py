@@ -13,7 +13,7 @@ def connected_components(links: DataFrame, max_rounds: int = 100) -> DataFrame:
 
     ``links`` has the columns ``a`` and ``b`` of one comparable type, in any direction, with
     repeats and self-links allowed; links with a null end are ignored.  Returns ``node`` and
-    ``component`` for every node that has a link to another one.
+    ``component`` for every linked node but the smallest of its group, which names the group.
 
     Alternates two steps until nothing changes: every node hands its larger neighbours to its
     smallest neighbour, then its smaller ones.  A group's links shrink to a star around its

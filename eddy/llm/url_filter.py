@@ -95,7 +95,8 @@ def score_urls(urls: DataFrame, counts: DataFrame) -> DataFrame:
 def calibrate(scored: DataFrame) -> float:
     """The score that splits decided URLs best: smallest sum of the error shares of both classes.
 
-    Reads a histogram of a fixed number of cells.  0 if either class is missing.
+    Reads a histogram of a fixed number of cells, and splits in the middle of a gap between scores.
+    0 if either class is missing.
     """
     cell = F.least(F.greatest(F.floor(F.col("score") * (CELLS / 8) + CELLS / 2), F.lit(0)), F.lit(CELLS - 1))
     good = (F.col("verdict") == "allow").cast("int")
@@ -104,7 +105,8 @@ def calibrate(scored: DataFrame) -> float:
     below = below.rowsBetween(Window.unboundedPreceding, -1)
     lost = F.coalesce(F.sum("allow").over(below), F.lit(0)) / F.sum("allow").over(whole)
     passed = 1 - F.coalesce(F.sum("block").over(below), F.lit(0)) / F.sum("block").over(whole)
-    best = (cells.withColumn("error", F.round(lost + passed, 9)).where("error IS NOT NULL")
+    before = F.coalesce(F.lag("cell").over(Window.orderBy("cell")), F.col("cell"))
+    best = (cells.withColumn("error", F.round(lost + passed, 9)).withColumn("cell", (F.col("cell") + before) / 2).where("error IS NOT NULL")
             .orderBy("error", F.abs(F.col("cell") - CELLS / 2), "cell").first())
     return (best["cell"] - CELLS / 2) * 8 / CELLS if best else 0.0
 
