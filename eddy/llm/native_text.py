@@ -17,9 +17,13 @@ def plain_words(text: Column, digits: bool = True) -> Column:
     return F.array_remove(F.split(F.translate(F.lower(text), source, target), " "), "")
 
 
-def broadcast_if_small(df: DataFrame, rows: int = 1_000_000) -> DataFrame:
+def broadcast_if_small(df: DataFrame, rows: int = 1_000_000, values: str | None = None) -> DataFrame:
     """Mark a table of short rows for broadcast if it has at most ``rows``; else leave the join to Spark.
 
-    ``df`` is counted, so it should be cheap to read: a checkpoint or a file.
+    ``values`` names an array column whose entries count as rows too.  ``df`` is counted, so it
+    should be cheap to read: a checkpoint or a file.
     """
-    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+    if values is None:
+        return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+    size = df.agg(F.sum(F.size(values) + 1)).first()[0] or 0
+    return F.broadcast(df) if size <= rows else df

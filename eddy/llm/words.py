@@ -41,6 +41,13 @@ def _power(kind: str, n: int) -> np.ndarray:
     return _powers[kind][:n]
 
 
+def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each run ``starts[i]`` to ``ends[i]`` of non-zero values."""
+    sums = np.zeros(len(values) + 1, dtype=np.uint64)
+    np.cumsum(values * _power("up", len(values)), out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * _power("down", len(values) + 1)[starts])
+
+
 class Slice:
     """The texts of rows ``first`` to ``last`` of a batch, with their words.
 
@@ -67,16 +74,17 @@ class Slice:
     def hashes(self, lower: bool = False) -> np.ndarray:
         """A 64-bit hash of each word; with ``lower``, A-Z count as a-z."""
         data = _LOWER[self.data] if lower else self.data
-        sums = np.zeros(len(data) + 1, dtype=np.uint64)
-        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _power("up", len(data)), out=sums[1:])
-        return mix((sums[self.ends] - sums[self.starts]) * _power("down", len(data) + 1)[self.starts])
+        return span_hashes(data.astype(np.uint64) + np.uint64(1), self.starts, self.ends)
 
     def text(self, i: int) -> bytes:
         return self.data[self.offsets[i]:self.offsets[i + 1]].tobytes()
 
 
-def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Slice]:
-    """Cut a text column into slices of ``limit`` bytes; null texts count as empty."""
+def slices(column: pa.Array, limit: int = SLICE_BYTES, table: np.ndarray | None = None) -> Iterator[Slice]:
+    """Cut a text column into slices of ``limit`` bytes; null texts count as empty.
+
+    ``table`` replaces each byte by another one before words are looked for.
+    """
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     column = column.cast(pa.large_string()).fill_null("")
@@ -89,7 +97,8 @@ def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Slice]:
     while first < len(column):
         last = int(np.searchsorted(offsets, offsets[first] + limit, side="right")) - 1
         last = min(max(last, first + 1), len(column))
-        yield Slice(first, last, data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first])
+        part = data[offsets[first]:offsets[last]]
+        yield Slice(first, last, part if table is None else table[part], offsets[first:last + 1] - offsets[first])
         first = last
 
 
