@@ -80,10 +80,8 @@ def enrich_with_list(df: DataFrame, small: DataFrame, value: str, out: str,
 
     The array keeps repeats; it is in ``order`` (e.g. file order) or sorted when
     ``sort_values``.  An empty ``small`` gives an empty array and keeps every row.  The
-    one-row array is broadcast after checking ``small``'s size.
+    one-row array is broadcast when ``small``'s size allows.
     """
-    if not fits_broadcast(small):
-        raise ValueError("the side table is too large to attach to every row")
     if order is not None:
         items = F.transform(F.array_sort(F.collect_list(F.struct(*order, F.col(value).alias("_v")))),
                             lambda s: s["_v"])
@@ -92,19 +90,20 @@ def enrich_with_list(df: DataFrame, small: DataFrame, value: str, out: str,
         if sort_values:
             items = F.array_sort(items)
     one_row = small.agg(items.alias(out))
-    return df.crossJoin(F.broadcast(one_row))
+    return df.crossJoin(F.broadcast(one_row) if fits_broadcast(small) else one_row)
 
 
 def all_pairs(left: DataFrame, right: DataFrame, limit: int | None = None) -> DataFrame:
     """Every pair of a row of ``left`` and a row of ``right`` (a cross product).
 
-    The smaller side must be within the broadcast bound; the larger side streams past it.
+    A side within the broadcast bound is sent to every task; two larger ones are paired
+    partition by partition.
     """
     if fits_broadcast(right, limit):
         return left.crossJoin(F.broadcast(right))
     if fits_broadcast(left, limit):
         return F.broadcast(left).crossJoin(right)
-    raise ValueError("a cross product needs one side within the broadcast bound")
+    return left.crossJoin(right)
 
 
 def asof_running_total(data: DataFrame, data_ts: str, control: DataFrame, ctrl_ts: str,

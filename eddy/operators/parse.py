@@ -24,6 +24,17 @@ def split_quarantine(df: DataFrame, flag: str = "is_malformed") -> tuple[DataFra
 # ---------------------------------------------------------------------------------------------
 # Hotel-visit topic records: value "USER_PAYLOAD".
 
+def strict_json(text: Column) -> Column:
+    """The text as a VARIANT, or NULL unless all of it is one JSON value.
+
+    The parser itself ignores what follows the first value.  Inside both brackets and braces,
+    anything but a single value is an error.
+    """
+    single = (F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+              & F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull())
+    return F.when(single, F.try_parse_json(text))
+
+
 def decode_visit_text(df: DataFrame) -> DataFrame:
     """Add ``text`` (value as UTF-8, invalid bytes replaced by U+FFFD), ``user`` and ``payload``.
 
@@ -58,7 +69,7 @@ def visits_with_status(records: DataFrame) -> DataFrame:
         F.lit(0).alias("src_partition"),
         F.when(~F.col("is_malformed"), F.col("user")).alias("user"),
         F.when(~F.col("is_malformed"), F.col("payload")).alias("payload"),
-        F.when(~F.col("is_malformed"), F.try_parse_json(F.col("payload"))).alias("document"),
+        F.when(~F.col("is_malformed"), strict_json(F.col("payload"))).alias("document"),
         "is_malformed",
     )
 
@@ -76,7 +87,7 @@ def _variant_long(v: Column) -> Column:
 
 def payload_fields(payload: Column) -> tuple[Column, Column, Column]:
     """(hotel, nights, channel) from a payload that is a bare JSON integer or a JSON object."""
-    doc = F.try_parse_json(payload)
+    doc = strict_json(payload)
     is_object = F.schema_of_variant(doc).startswith("OBJECT")
     hotel_field = F.try_variant_get(doc, "$.hotel", "variant")
     nights_field = F.try_variant_get(doc, "$.nights", "variant")

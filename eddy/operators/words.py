@@ -50,17 +50,14 @@ def word_count_without(lines: DataFrame, stops: DataFrame, text: str = "line") -
 def stop_word_hits(lines: DataFrame, stops: DataFrame, text: str = "line") -> DataFrame:
     """Add n_tokens and n_hits (tokens, with repeats, that are stop words) to every line.
 
-    The stop list travels as one broadcast map, looked up in O(1) per token; every task
-    receives it once.
+    The stop list is attached to the lines as one map, which is broadcast when its size allows.
     """
-    if not fits_broadcast(stops):
-        raise ValueError("the stop list is too large to ship to every task")
     lookup = stops.agg(F.collect_set("word").alias("_s")).select(
         F.map_from_entries(F.transform("_s", lambda w: F.struct(w.alias("k"), F.lit(True).alias("v"))))
         .alias("_stops"))
     toks = word_tokens(text)
     hits = F.size(F.filter(toks, lambda t: F.coalesce(F.try_element_at(F.col("_stops"), t), F.lit(False))))
-    return (lines.crossJoin(F.broadcast(lookup))
+    return (lines.crossJoin(F.broadcast(lookup) if fits_broadcast(stops) else lookup)
             .withColumn("n_tokens", F.size(toks))
             .withColumn("n_hits", hits)
             .drop("_stops"))

@@ -78,8 +78,12 @@ def author_stock_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per author (NULL authors together): book count and summed price x qty, ranked by value
     (largest first, no value last), ties by author (NULL last)."""
     b = read_table(spark, data_dir, "book_catalog")
+    # Exact decimals where they hold the price, doubles for the rest.
+    exact = F.col("price").try_cast("decimal(24,6)")
+    fits = exact.cast("double") == F.col("price")
+    decimals = F.sum(F.when(fits, exact * F.col("qty"))).cast("double")
+    doubles = F.sum(F.when(~F.coalesce(fits, F.lit(False)), F.col("price") * F.col("qty"))).cast("double")
     per_author = b.groupBy("author").agg(F.count(F.lit(1)).alias("n_books"),
-                                         F.sum(F.col("price").cast("decimal(24,6)") * F.col("qty"))
-                                         .cast("double").alias("stock_value"))
+                                         F.coalesce(decimals + doubles, decimals, doubles).alias("stock_value"))
     ranked = row_numbers(per_author, [F.col("stock_value").desc_nulls_last(), F.col("author").asc_nulls_last()])
     return ranked.select("author", "n_books", "stock_value", F.col("rnk").cast("int"))

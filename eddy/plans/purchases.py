@@ -26,17 +26,27 @@ def price_order() -> list:
 PLACEMENT_PARTITIONS = 8
 RANDOM_SEED = 42
 
-# Spend per buyer over the orders view (summed as exact decimals), ranked in the job.
-TOTALS_SQL = ("SELECT buyer, CAST(SUM(CAST(price AS DECIMAL(24,6))) AS DOUBLE) AS total "
-              "FROM orders GROUP BY buyer")
+# Spend per buyer over the orders view, ranked in the job.  Prices that a decimal holds exactly are
+# summed as decimals, so the order of rows does not matter; the rest are summed as doubles.
+TOTALS_SQL = """
+SELECT buyer, COALESCE(CAST(SUM(exact) AS DOUBLE), 0) + COALESCE(SUM(CASE WHEN exact IS NULL THEN price END), 0) AS total
+FROM (SELECT buyer, price, CASE WHEN CAST(TRY_CAST(price AS DECIMAL(24,6)) AS DOUBLE) = price
+                                THEN TRY_CAST(price AS DECIMAL(24,6)) END AS exact
+      FROM orders)
+GROUP BY buyer"""
 
 
 def orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return purchases(read_table(spark, data_dir, "purchase_lines"))
 
 
-def purchase_parse_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed orders from every well-formed line; see :func:`purchase_quarantine` for the rest."""
+def purchase_parse_strict(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed orders from every well-formed line; file name and line number of the others are
+    written to ``quarantine/`` under ``out_dir`` (default: a new work-folder run)."""
+    from eddy.session import run_dir
+
+    out = out_dir or run_dir(spark, "purchase-orders")
+    purchase_quarantine(spark, data_dir).write.parquet(f"{out}/quarantine")
     return orders(spark, data_dir).select(*ORDER_COLS)
 
 

@@ -68,7 +68,7 @@ def changelog_writer(key: str, left_id: str, ts: str, left_cols: Sequence[str],
         changes = changelog_left_join(tagged(seen_l, left_new), tagged(seen_r, right_new), key, left_id,
                                       "_order", "_order", left_cols, right_cols, "_new")
         changes = changes.withColumn("change_ts", F.col("change_ts.t"))
-        changes.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
+        changes.orderBy("change_ts", "is_add").write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
         left_new.write.mode("overwrite").parquet(f"{state_path}/left/batch_id={batch_id}")
         right_new.write.mode("overwrite").parquet(f"{state_path}/right/batch_id={batch_id}")
     return _process
@@ -82,9 +82,9 @@ def tag_sides(left: DataFrame, right: DataFrame, ts_left: str, ts_right: str, ts
 
 
 def read_changes(spark: SparkSession, out_path: str, schema: str) -> DataFrame:
-    """All changes written so far, ordered readers sort by (change_ts, is_add): withdrawals of a
-    time come before the adds of the same time."""
+    """All changes written so far in the order they took effect: by batch, then time, and
+    withdrawals before the adds of the same time."""
     try:
-        return spark.read.schema(f"{schema}, batch_id BIGINT").parquet(out_path).drop("batch_id")
+        return spark.read.schema(f"{schema}, batch_id BIGINT").parquet(out_path).orderBy("batch_id", "change_ts", "is_add").drop("batch_id")
     except AnalysisException:
         return spark.createDataFrame([], schema)

@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 
 from eddy.functions import decimal_double, is_blank, split_fields, strict_int, strict_long, word_tokens
 from eddy.operators.changelog import changelog_left_join
-from eddy.operators.joins import asof_running_total, enrich_with_list, padded_join
+from eddy.operators.joins import all_pairs, asof_running_total, enrich_with_list, padded_join
 from eddy.operators.lateness import is_late, open_sliding_windows, with_watermark_before
-from eddy.operators.parse import metrics_lenient
+from eddy.operators.parse import metrics_lenient, strict_json
 from eddy.operators.ranking import top_k, top_n_per_group
 from eddy.operators.scan import prefix_scan, row_numbers
 from eddy.operators.windows import sliding_sums
+from eddy.operators.words import stop_word_hits
+from eddy.plans.purchases import TOTALS_SQL
 
 
 def test_split_keeps_leading_and_drops_trailing_empties(spark):
@@ -242,3 +244,28 @@ def test_line_endings_do_not_count_as_part_of_numbers_or_fields(spark):
 def test_jdbc_value_predicates_quote_text():
     from eddy.sources.jdbc import value_predicates
     assert value_predicates("c", ["O'Hara", None, 4]) == ["c = 'O''Hara'", "c IS NULL", "c = 4"]
+
+
+def test_only_whole_json_values_are_accepted(spark):
+    good = ["7", " 7 ", '"a b"', '{"hotel": 1}', "[1, 2]", "null", "-1.5e3", "true"]
+    bad = ["7 abc", '{"hotel":1} x', "1 ]", "1 }", "", " ", "1,2", '1,"v":2', "{", "abc", "1],[2"]
+    df = spark.createDataFrame([(t,) for t in good + bad], "t string")
+    got = {r.t: r.ok for r in df.select("t", strict_json(F.col("t")).isNotNull().alias("ok")).collect()}
+    assert got == {t: t in good for t in good + bad}
+
+
+def test_totals_count_prices_of_any_size(spark):
+    rows = [("ann", 0.1), ("ann", 0.2), ("bob", 1e18), ("bob", 5.0), ("cy", 1e-9), ("cy", 2e-9)]
+    spark.createDataFrame(rows, "buyer string, price double").createOrReplaceTempView("orders")
+    got = {r.buyer: r.total for r in spark.sql(TOTALS_SQL).collect()}
+    assert got == {"ann": 0.3, "bob": 1e18 + 5, "cy": pytest.approx(3e-9)}
+
+
+@pytest.mark.parametrize("bound", [0, 1000])
+def test_side_tables_of_any_size(spark, monkeypatch, bound):
+    monkeypatch.setattr("eddy.operators.joins.BROADCAST_ROW_LIMIT", bound)
+    lines = spark.createDataFrame([("the cat and the dog",), ("no",)], "line string")
+    side = spark.createDataFrame([("the",), ("and",)], "word string")
+    assert {(r.line, r.n_hits) for r in stop_word_hits(lines, side).collect()} == {("the cat and the dog", 3), ("no", 0)}
+    assert {tuple(r.w) for r in enrich_with_list(lines, side, "word", "w", sort_values=True).collect()} == {("and", "the")}
+    assert all_pairs(lines, side).count() == 4

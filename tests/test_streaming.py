@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -126,6 +127,14 @@ def test_changelog_stream_over_batches_equals_batch_changelog(spark, src):
         got = member_jobs.member_dept_changelog(spark, work, out)
     want = member_jobs.member_dept_changelog_batch(spark, src)
     assert_same_rows(spark_rows(got), spark_rows(want))
+    present, withdrawn = Counter(), 0
+    for r in got.collect():
+        row = (r.kafka_offset, r.dept_id, r.dept_name)
+        assert r.is_add or present[row] > 0, f"{row} is withdrawn before it is added"
+        assert r.is_add is False or r.dept_name is None or not present[(r.kafka_offset, r.dept_id, None)], f"{row} is added before its padded row is withdrawn"
+        present[row] += 1 if r.is_add else -1
+        withdrawn += not r.is_add
+    assert withdrawn
 
 
 def test_visit_dedup_and_sketches_resume(spark, src):
