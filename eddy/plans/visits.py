@@ -169,13 +169,21 @@ def visit_lateness_by_partition(spark: SparkSession, data_dir: str) -> DataFrame
         F.count_if(is_late(end_ms, F.col("watermark"))).alias("n_late"))
 
 
-def visit_events_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_events(messages: DataFrame) -> DataFrame:
     """Decoded visits as output-topic records: 8-byte event-time key, ``user_payload`` value."""
-    v = visits(records(spark, data_dir)).select(
-        epoch_ms("broker_ts").alias("event_ms"), F.concat_ws("_", "user", "payload").alias("value"))
+    v = visits(messages).select(epoch_ms("broker_ts").alias("event_ms"), F.concat_ws("_", "user", "payload").alias("value"))
     return to_topic_records(v, "value", OUTPUT_TOPIC, key_ms="event_ms")
 
 
+def visit_events_to_topic(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the decoded visits into a table with the output topic's record layout (exactly once
+    across restarts with the same ``out_dir``); returns the table."""
+    out = out_dir or run_dir(spark, "visit-topic")
+    events = topic_events(stream_table(spark, data_dir, "visit_messages"))
+    run_until_done(append_files(events, f"{out}/records", f"{out}/checkpoint", available_now=True))
+    return spark.read.schema(events.schema).parquet(f"{out}/records")
+
+
 def visit_distinct_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct users per hotel over the whole visit table."""
     v = visits(records(spark, data_dir), keep=())
