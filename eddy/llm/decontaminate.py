@@ -13,32 +13,33 @@ from pyspark.sql import functions as F
 from eddy.llm.native_text import broadcast_if_small, plain_words
 from eddy.session import work_dir
 
-#: Positions that each seed looks at.  Both masks span 12 words.
-MASKS = ("110101100111", "111001011011")
-SPAN = 12
+#: Positions that each seed looks at.  However the replaced words lie in a passage of 12 to 20 words of
+#: which 80 % agree, one of these masks fits between them somewhere.
+MASKS = ("1110111", "10110001011", "11010010011")
+#: Words of the shortest item that is looked for.
+LEAST_WORDS = 12
 
 
 def _seed(mask: str) -> Column:
-    return F.xxhash64(*[F.get("hashes", F.col("at") + k) for k, c in enumerate(mask) if c == "1"])
+    """Hash of the words that a mask looks at; null where the mask reaches past the text."""
+    return F.when(F.col("at") + len(mask) <= F.size("hashes"),
+                  F.xxhash64(*[F.get("hashes", F.col("at") + k) for k, c in enumerate(mask) if c == "1"]))
 
 
-def _positions(texts: DataFrame) -> DataFrame:
-    """A row for each position ``at`` that a seed fits into, with the hashes of the text's words."""
+def _seeds(texts: DataFrame, *columns: str) -> DataFrame:
+    """``columns``, ``at`` and ``seed`` for every mask at every position of the texts' ``words``."""
     return (texts.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w))).drop("words")
-            .where(F.size("hashes") >= SPAN)
-            .withColumn("at", F.explode(F.sequence(F.lit(0), F.size("hashes") - SPAN))))
+            .where(F.size("hashes") >= min(map(len, MASKS)))
+            .withColumn("at", F.explode(F.sequence(F.lit(0), F.size("hashes") - min(map(len, MASKS)))))
+            .select(*columns, "at", F.explode(F.array(*map(_seed, MASKS))).alias("seed")).where("seed IS NOT NULL"))
 
 
 def item_seeds(items: DataFrame) -> DataFrame:
-    """Seeds of both masks at every position of the items."""
-    return _positions(items).select("item", F.col("at").alias("item_at"), F.explode(
-        F.array(*[_seed(mask) for mask in MASKS])).alias("seed")).distinct()
+    return _seeds(items, "item").withColumnRenamed("at", "item_at").distinct()
 
 
 def document_seeds(docs: DataFrame) -> DataFrame:
-    """One seed at every position of the documents, the masks taking turns."""
-    return _positions(docs).select("row", "at", F.when(
-        F.col("at") % 2 == 0, _seed(MASKS[0])).otherwise(_seed(MASKS[1])).alias("seed"))
+    return _seeds(docs, "row")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -51,16 +52,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     the item would begin, which can lie before the document; of several alignments the one with most
     matches is given.
 
-    Items and documents of fewer than ``SPAN`` words, null and empty ones included, match nothing: so
-    few words also meet by chance.  Repeated rows on either side give one result.  Other columns are
+    With ``window`` and ``percent`` as they are by default, every such alignment is found; with a smaller
+    ``percent``, some can be missed.  Items of fewer than ``LEAST_WORDS`` words, null and empty ones
+    included, match nothing: so few words also meet by chance.  Repeated rows on either side give one result.  Other columns are
     ignored.  A third of all documents may hold the same item: hits are never gathered by item.
     """
     work_dir(docs.sparkSession)
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).withColumn("row", F.xxhash64("id", "text"))
     items = benchmark.select(F.col(item_col).alias("item"), plain_words(F.col(item_text_col)).alias("words"))
-    items = items.where(F.size("words") >= SPAN).distinct().checkpoint()
+    items = items.where(F.size("words") >= LEAST_WORDS).distinct().checkpoint()
     hits = (document_seeds(source.select("row", plain_words(F.col("text")).alias("words")))
-            .join(broadcast_if_small(item_seeds(items).checkpoint()), "seed")
+            .join(broadcast_if_small(item_seeds(items).checkpoint(), 1_500_000), "seed")
             .select("row", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct().checkpoint())
 
     equal = F.transform("item_words", lambda word, j: F.coalesce(
