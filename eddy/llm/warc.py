@@ -27,8 +27,6 @@ from eddy.session import run_dir
 #: Payloads of fewer bytes are always stored whole.
 LEAST_SHARED = 100
 CHUNK = 1 << 20
-#: Largest record header; a longer one is taken for damage.
-MAX_HEADER = 1 << 16
 
 _MEMBER, _VERSION = b"\x1f\x8b\x08", b"WARC/1."
 _START = re.compile(rb"\x1f\x8b\x08|WARC/1\.")
@@ -64,7 +62,7 @@ def _fields(head: bytes) -> dict[str, str]:
 
 def parse_record(data: bytes, begin: int, end: int) -> tuple[Record, int]:
     """The record at the start of ``data`` and its length there."""
-    split = data.find(b"\r\n\r\n", 0, MAX_HEADER)
+    split = data.find(b"\r\n\r\n")
     if not data.startswith(_VERSION) or split < 0:
         raise Damaged("no record header")
     headers = _fields(data[:split])
@@ -90,6 +88,7 @@ class _Source:
 
     def __init__(self, file):
         self._file, self.size, self._at, self._data = file, file.size(), 0, b""
+        self._searched, self._blank = 0, -1
 
     def read(self, at: int, n: int) -> bytes:
         if not self._at <= at or at + n > self._at + len(self._data):
@@ -97,6 +96,21 @@ class _Source:
             self._at, self._data = at, self._file.read(max(n, CHUNK))
         return self._data[at - self._at:at - self._at + n]
 
+    def blank_line(self, at: int) -> int:
+        """Position of the next empty line, or the end of the file.
+
+        The last answer is kept, so many damaged starts before one empty line cost a single search.
+        """
+        if not self._searched <= at <= self._blank:
+            self._searched, self._blank = at, self.size
+            while at < self.size:
+                data = self.read(at, min(CHUNK // 16, self.size - at))
+                if (found := data.find(b"\r\n\r\n")) >= 0:
+                    self._blank = at + found
+                    break
+                at += max(len(data) - 3, 1)
+        return self._blank
+
     def next_start(self, at: int) -> int:
         """Position of the next member or version line, or the end of the file."""
         while at < self.size:
@@ -126,9 +140,11 @@ def _member(source: _Source, at: int) -> tuple[bytes, int]:
 
 def _plain(source: _Source, at: int) -> tuple[Record, int]:
     """The uncompressed record at a position, and where it ends."""
-    head = source.read(at, min(MAX_HEADER, source.size - at))
-    length = _fields(head.partition(b"\r\n\r\n")[0]).get("content-length", "")
-    n = head.find(b"\r\n\r\n") + 8 + (int(length) if _NUMBER.fullmatch(length.encode()) else 0)
+    split = source.blank_line(at)
+    if split == source.size:
+        raise Damaged("no record header")
+    length = _fields(source.read(at, split - at)).get("content-length", "")
+    n = split - at + 8 + (int(length) if _NUMBER.fullmatch(length.encode()) else 0)
     if at + n > source.size:
         raise Damaged("cut short")
     record, length = parse_record(source.read(at, n), at, at + n)
