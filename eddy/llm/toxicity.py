@@ -4,10 +4,10 @@ One model learns the letters of words in toxic documents, the other those in ord
 back off to one shared model of shorter sequences, built from how many different letters precede
 each, so an expression too rare for either class is judged alike by both.  Most words of a toxic
 document are harmless: a second pass over the toxic documents keeps only the words that the first
-models find most telling, and the toxic model is learned anew from these.
+models find telling, however many, and the toxic model is learned anew from these.
 
 A document's evidence is the log-likelihood difference of its most telling words, divided by their
-number.  A logistic curve, fitted on labelled documents that the models have not seen, turns it
+number.  They are a fixed share of its words, so more text of the same kind does not change it.  A logistic curve, fitted on labelled documents that the models have not seen, turns it
 into a score.
 
 Letters are folded into 32 symbols, so there are at most ``32 ** ORDER`` sequences.  Every task looks
@@ -31,8 +31,10 @@ from eddy.session import run_dir
 
 ORDER = 5
 DISCOUNT = 0.75
-#: Words that a document is judged by, and those kept from each toxic document for learning.
-TELLING = 3
+#: One of so many words of a document is judged, the most telling ones.
+SHARE = 50
+#: Log-likelihood difference from which a word of a toxic document is learned from.
+TELLING = 1.0
 #: Largest number of labelled documents that the logistic curve is fitted on.
 MAX_FITTED = 50_000
 
@@ -78,8 +80,10 @@ def word_evidence(part: Slice, table: np.ndarray) -> np.ndarray:
     return sums[part.ends] - sums[part.starts]
 
 
-def _telling(evidence: np.ndarray) -> np.ndarray:
-    return np.argsort(-evidence, kind="stable")[:TELLING]
+def document_evidence(words: np.ndarray) -> float:
+    """Mean evidence of the most telling share of a document's words."""
+    n = -(-len(words) // SHARE)
+    return float(np.partition(words, len(words) - n)[len(words) - n:].mean()) if n else 0.0
 
 
 def _keep_telling(table: Broadcast):
@@ -90,7 +94,7 @@ def _keep_telling(table: Broadcast):
                 for i in range(len(part)):
                     first, last = part.bounds[i], part.bounds[i + 1]
                     texts.append(b" ".join(part.data[part.starts[j]:part.ends[j]].tobytes()
-                                           for j in first + _telling(evidence[first:last])).decode("utf-8"))
+                                           for j in first + np.flatnonzero(evidence[first:last] >= TELLING)).decode("utf-8"))
                 yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()), pa.array([1] * len(texts), pa.int32())],
                                                  names=["text", "toxic"])
     return run
@@ -102,8 +106,7 @@ def _judge(table: Broadcast):
             for part in slices(batch["text"]):
                 words, found = word_evidence(part, table.value.table), []
                 for i in range(len(part)):
-                    own = words[part.bounds[i]:part.bounds[i + 1]]
-                    found.append(float(own[_telling(own)].mean()) if len(own) else 0.0)
+                    found.append(document_evidence(words[part.bounds[i]:part.bounds[i + 1]]))
                 yield pa.RecordBatch.from_arrays(
                     [batch["id"].slice(part.first, len(part)), pa.array(found, pa.float64())], names=["id", "evidence"])
     return run
