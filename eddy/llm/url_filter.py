@@ -5,9 +5,9 @@ for the accepted ones, one for the blocked ones.  Each estimate is smoothed with
 context, down to a uniform guess.  A URL without a rule goes to the model that explains it better
 per character, with a threshold that is calibrated on the URLs that rules decide.
 
-Everything runs as DataFrame functions.  Counts are kept by hashed character sequence in
-``2 ** BUCKET_BITS`` buckets, so the table that every task reads has a fixed largest size
-(12 MB of counts) whatever the number of URLs.
+Everything runs as DataFrame functions.  Counts are kept by character sequence, so they grow with the
+variety of the URLs.  Each distinct sequence is judged once, and the URLs look up its result; the tables
+are broadcast only while they are small.
 """
 
 from __future__ import annotations
@@ -15,11 +15,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eddy.llm.native_text import broadcast_if_small
 from eddy.session import work_dir
 
 #: Longest character sequence counted: a context of three characters and the next one.
 ORDER = 4
-BUCKET_BITS = 18
 #: Weight of the shorter context, in characters seen.
 SMOOTHING = 4.0
 #: Guess for a character in the empty context.
@@ -47,49 +47,53 @@ def _rule_of(host: Column, path: Column, rules: list[tuple[str, str]]) -> tuple[
     return name, verdict
 
 
-def _bucket(start: int, length: int, kind: str) -> Column:
-    """Bucket of a part of the window ``s``, apart for sequences seen whole and as contexts."""
-    return F.pmod(F.xxhash64(F.substring("s", start, length), F.lit(kind)), F.lit(1 << BUCKET_BITS)).cast("int")
-
-
 def _windows(urls: DataFrame) -> DataFrame:
-    """A row for each character of ``url``, with the ``ORDER - 1`` characters before it."""
+    """A row for each character of ``url``, as ``s`` with the ``ORDER - 1`` characters before it."""
     padded = F.concat(F.lit("\x02" * (ORDER - 1)), F.col("url"))
     return (urls.where("length(url) > 0")
             .withColumn("i", F.explode(F.sequence(F.lit(1), F.length("url"))))
-            .withColumn("s", F.substring(padded, F.col("i"), F.lit(ORDER))).drop("i"))
+            .withColumn("s", F.substring(padded, F.col("i"), F.lit(ORDER))).drop("i", "url"))
 
 
-def _buckets() -> dict[str, Column]:
+def _parts() -> dict[str, Column]:
     """Of each length: the sequence with its last character, and the context before that."""
-    return {f"{kind}{n}": _bucket(ORDER - n + 1, n - (kind == "context"), kind)
+    return {f"{kind}{n}": F.substring("s", ORDER - n + 1, n - (kind == "context"))
             for n in range(2, ORDER + 1) for kind in ("next", "context")}
 
 
 def count_sequences(decided: DataFrame) -> DataFrame:
-    """Occurrences by bucket in accepted and blocked URLs, from rows of ``url`` and ``verdict``."""
+    """Occurrences by ``part`` and ``sequence`` in accepted and blocked URLs, from rows of ``url`` and ``verdict``."""
     good = (F.col("verdict") == "allow").cast("int")
-    return (_windows(decided).select(good.alias("good"), F.explode(F.array(*_buckets().values())).alias("bucket"))
-            .groupBy("bucket").agg(F.sum("good").cast("double").alias("allow"),
-                                   F.sum(1 - F.col("good")).cast("double").alias("block")))
+    whole = _windows(decided.select("url", good.alias("good"))).groupBy("s").agg(
+        F.sum("good").cast("double").alias("allow"), F.sum(1 - F.col("good")).cast("double").alias("block"))
+    parts = F.array(*[F.struct(F.lit(name).alias("part"), part.alias("sequence")) for name, part in _parts().items()])
+    return (whole.select("allow", "block", F.explode(parts).alias("p")).groupBy("p.part", "p.sequence")
+            .agg(F.sum("allow").alias("allow"), F.sum("block").alias("block")))
 
 
-def score_urls(urls: DataFrame, counts: DataFrame) -> DataFrame:
-    """``url`` and ``score``, the mean log-likelihood difference a character."""
-    rows = _windows(urls)
-    for name, bucket in _buckets().items():
-        table = counts.select(F.col("bucket").alias(f"at_{name}"), F.col("allow").alias(f"allow_{name}"),
-                              F.col("block").alias(f"block_{name}"))
-        rows = rows.withColumn(f"at_{name}", bucket).join(F.broadcast(table), f"at_{name}", "left")
+def judge_sequences(sequences: DataFrame, counts: DataFrame) -> DataFrame:
+    """``s`` and ``difference``, the log-likelihood difference of its last character."""
+    counts = broadcast_if_small(counts)
+    for name, part in _parts().items():
+        table = counts.where(F.col("part") == name).select(
+            F.col("sequence").alias(f"at_{name}"), F.col("allow").alias(f"allow_{name}"), F.col("block").alias(f"block_{name}"))
+        sequences = sequences.withColumn(f"at_{name}", part).join(table, f"at_{name}", "left")
 
     def log_likelihood(kind: str) -> Column:
         guess = F.lit(UNIFORM)
         for n in range(2, ORDER + 1):
             seen, context = (F.coalesce(F.col(f"{kind}_{part}{n}"), F.lit(0.0)) for part in ("next", "context"))
-            guess = (F.least(seen, context) + SMOOTHING * guess) / (context + SMOOTHING)
+            guess = (seen + SMOOTHING * guess) / (context + SMOOTHING)
         return F.log(guess)
 
-    return rows.groupBy("url").agg(F.avg(log_likelihood("allow") - log_likelihood("block")).alias("score"))
+    return sequences.select("s", (log_likelihood("allow") - log_likelihood("block")).alias("difference"))
+
+
+def score_urls(urls: DataFrame, counts: DataFrame) -> DataFrame:
+    """``key``, the hash of a URL, and ``score``, the mean log-likelihood difference a character."""
+    rows = _windows(urls.select("url", F.xxhash64("url").alias("key")).distinct())
+    judged = judge_sequences(rows.select("s").distinct(), counts).checkpoint()
+    return rows.join(broadcast_if_small(judged), "s").groupBy("key").agg(F.avg("difference").alias("score"))
 
 
 def calibrate(scored: DataFrame) -> float:
@@ -125,11 +129,11 @@ def filter_urls(pages: DataFrame, rules: list[tuple[str, str]], id_col: str = "p
     host, path = split_url(F.col("url"))
     judged = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url")).select("id", "url", host.alias("host"), path.alias("path"))
     rule, verdict = _rule_of(F.col("host"), F.col("path"), rules)
-    judged = judged.withColumns({"rule": rule, "verdict": verdict})
-    urls = judged.select("url", "verdict").distinct()
+    judged = judged.withColumns({"rule": rule, "verdict": verdict, "key": F.xxhash64("url")})
+    urls = judged.select("url", "verdict", "key").distinct()
     counts = count_sequences(urls.where("verdict IS NOT NULL")).checkpoint()
     scores = score_urls(urls, counts).checkpoint()
-    threshold = calibrate(urls.where("verdict IS NOT NULL").join(scores, "url"))
+    threshold = calibrate(urls.where("verdict IS NOT NULL").join(scores, "key"))
     by_model = F.when(F.coalesce("score", F.lit(0.0)) >= threshold, "allow").otherwise("block")
-    return judged.join(scores, "url", "left").select(
+    return judged.join(scores, "key", "left").select(
         F.col("id").alias(id_col), "host", "path", "rule", F.coalesce("verdict", by_model).alias("verdict"), "score")
