@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddy.llm.decontaminate import find_leaks
+from eddy.llm.exact_search import nearest_vectors
 from eddy.llm.fuzzy_lines import remove_fuzzy_lines
 from eddy.llm.main_text import extract_main_text
 from eddy.llm.ngram_jaccard import similar_documents
@@ -17,6 +18,7 @@ from eddy.llm.quality import judge_quality
 from eddy.llm.repeated_passages import remove_repeated_passages
 from eddy.llm.toxicity import score_toxicity
 from eddy.llm.url_filter import filter_urls
+from eddy.llm.vector_codes import codebook_digest, encode_vectors, label_errors
 from eddy.llm.warc import read_archives, write_archives
 from eddy.session import run_dir
 
@@ -86,3 +88,16 @@ def documents_without_fuzzy_lines(spark: SparkSession, data_dir: str) -> DataFra
 def documents_without_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's words without the passages of 20 words or more that occurred earlier."""
     return remove_repeated_passages(_table(spark, data_dir, "documents")).drop("text")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding as eight code bytes, with its error, its label's error and a digest of the codebooks."""
+    vectors = _table(spark, data_dir, "embeddings")
+    codes, books = encode_vectors(vectors)
+    return label_errors(codes, vectors).withColumn("codebooks_sha256", F.lit(codebook_digest(books)))
