@@ -19,9 +19,13 @@ from eddy.llm.vectors import Best, pack, search_index, valid_rows, whole_numbers
 from eddy.session import run_dir
 
 #: Vectors of a block, and components read between two looks at the candidates.
-BLOCK_ROWS = 8192
+BLOCK_ROWS = 4096
 STEP = 8
 
+#: Anchors whose first components are read together, and a score below all others.
+TOGETHER = 64
+LOWEST = -2.0**62
+
 INDEX_SCHEMA = "ids BINARY, labels BINARY, columns BINARY"
 
 
@@ -50,33 +54,43 @@ class _Block:
     def label_rows(self, label: int) -> tuple[int, int]:
         return int(np.searchsorted(self.labels, label)), int(np.searchsorted(self.labels, label, side="right"))
 
-    def scan(self, anchor: np.ndarray, start: int, stop: int, out: tuple[int, int], k: int,
+    def first_scores(self, anchors: np.ndarray) -> Iterator[tuple]:
+        """Per anchor: itself, its order of components, how many are read at once, how far the rest can move a score
+        down and up from each place in the order on, and all rows' scores so far.
+
+        The first look comes when the rest can move a score by an eighth of the full range.
+        """
+        cut = np.zeros((len(anchors), len(self.columns)), self.columns.dtype)
+        cut[:, :anchors.shape[1]] = anchors[:, :cut.shape[1]]
+        for part in (cut[i:i + TOGETHER] for i in range(0, len(cut), TOGETHER)):
+            order = np.argsort(-np.abs(part), axis=1, kind="stable")
+            ends = [np.take_along_axis(part * side, order, axis=1)[:, ::-1] for side in (self.low, self.high)]
+            least, most = (np.pad(np.cumsum(pick(*ends), axis=1)[:, ::-1], ((0, 0), (0, 1))) for pick in (np.minimum, np.maximum))
+            read = (most - least <= (most - least)[:, :1] / 8).argmax(axis=1)
+            place = np.argsort(order, axis=1)
+            scores = np.where(place < read[:, None], part, 0) @ self.columns
+            yield from zip(part, order, read.tolist(), least.tolist(), most.tolist(), scores)
+
+    def scan(self, first: tuple, start: int, stop: int, out: tuple[int, int], k: int,
              low: float, first_top: float, last_top: float) -> tuple[np.ndarray, np.ndarray]:
         """Rows from ``start`` to ``stop``, without those in the range ``out``, and their exact scores.
 
-        Left out are rows that score above ``last_top``, below ``low``, or below the ``k`` best of
-        those that score at most ``first_top``.
+        ``first`` comes from `first_scores`.  Left out are rows that score above ``last_top``, below
+        ``low``, or below the ``k`` best of those that score at most ``first_top``.
         """
-        width = min(len(anchor), len(self.columns))
-        anchor = anchor[:width].astype(self.columns.dtype)
-        order = np.argsort(-np.abs(anchor), kind="stable")
-        ends = np.stack([anchor * self.low[:width], anchor * self.high[:width]])[:, order]
-        least = np.append(np.cumsum(ends.min(axis=0)[::-1])[::-1], 0)
-        most = np.append(np.cumsum(ends.max(axis=0)[::-1])[::-1], 0)
-        rows, scores = None, np.zeros(stop - start, self.columns.dtype)
+        anchor, order, at, least, most, scores = first
+        rows, scores = np.arange(start, stop), scores[start:stop]
         scores[max(out[0] - start, 0):max(out[1] - start, 0)] = -np.inf
-        for at in range(0, width, STEP):
-            part = order[at:at + STEP]
-            read = self.columns[part, start:stop] if rows is None else self.columns[part[:, None], rows]
-            scores += anchor[part] @ read
-            rest = min(at + STEP, width)
-            sure = scores[scores <= first_top - most[rest]]
+        while True:
+            sure = scores[scores <= first_top - most[at]]
             if len(sure) >= k:
-                low = max(low, np.partition(sure, len(sure) - k)[len(sure) - k] + least[rest])
-            kept = np.flatnonzero((scores >= low - most[rest]) & (scores <= last_top - least[rest]) & (scores > -np.inf))
-            if rest == width or 2 * len(kept) < len(scores):
-                rows, scores = kept + start if rows is None else rows[kept], scores[kept]
-        return (np.arange(start, stop) if rows is None else rows), scores.astype(np.int64)
+                low = max(low, float(np.partition(sure, len(sure) - k)[len(sure) - k]) + least[at])
+            kept = np.flatnonzero((scores >= max(low - most[at], LOWEST)) & (scores <= last_top - least[at]))
+            rows, scores = rows[kept], scores[kept]
+            if at >= len(order):
+                return rows, scores.astype(np.int64)
+            part, at = order[at:at + STEP], min(at + STEP, len(order))
+            scores += anchor[part] @ self.columns[part[:, None], rows]
 
 
 def _best_rows(ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
@@ -109,12 +123,11 @@ def mine_hard_negatives(vectors: DataFrame, anchors: Column, positives: int = 5,
         best, largest = Best(len(known), positives), int(np.abs(wanted).max(initial=0))
         for block in (_Block(record, largest) for record in records):
             found = []
-            for a, (anchor, label) in enumerate(known):
+            for a, ((anchor, label), first) in enumerate(zip(known, block.first_scores(wanted))):
                 start, stop = block.label_rows(label)
                 own = (start + int(np.searchsorted(block.ids[start:stop], anchor)),
                        start + int(np.searchsorted(block.ids[start:stop], anchor, side="right")))
-                least = best.scores[a, -1] if best.scores[a, -1] != Best.NONE else -np.inf
-                near, scores = block.scan(wanted[a], start, stop, own, positives, least, np.inf, np.inf)
+                near, scores = block.scan(first, start, stop, own, positives, float(best.scores[a, -1]), np.inf, np.inf)
                 top = _best_rows(block.ids[near], scores, positives)
                 found.append((np.full(len(top), a), scores[top], block.ids[near[top]]))
             best.add(*(np.concatenate(x) for x in zip(*found)))
@@ -137,13 +150,13 @@ def mine_hard_negatives(vectors: DataFrame, anchors: Column, positives: int = 5,
         low, high = -(-known[:, 2:] * band[0] // 100), known[:, 2:] * band[1] // 100
         for block in (_Block(record, largest) for record in records):
             found = [(np.zeros(0, np.int64),) * 3]
-            for a, label in enumerate(known[:, 1]):
+            for a, (label, first) in enumerate(zip(known[:, 1], block.first_scores(wanted))):
                 used = np.flatnonzero(known[a, 2:] >= 0)
                 if not len(used):
                     continue
                 least = max(low[a, used[0]], best.scores[a * positives + used[0], -1])
-                near, scores = block.scan(wanted[a], 0, len(block.ids), block.label_rows(label), negatives,
-                                          least, high[a, used[0]], high[a, used[-1]])
+                near, scores = block.scan(first, 0, len(block.ids), block.label_rows(label), negatives,
+                                          float(least), float(high[a, used[0]]), float(high[a, used[-1]]))
                 for i in used:
                     inside = np.flatnonzero((scores >= low[a, i]) & (scores <= high[a, i]))
                     top = inside[_best_rows(block.ids[near[inside]], scores[inside], negatives)]

@@ -22,8 +22,8 @@ from eddy.llm.vectors import pack, valid_rows, whole_numbers
 from eddy.session import run_dir, work_dir
 
 #: Vectors of a slice, and of a flat block inside it.
-SLICE_ROWS = 32_768
-BLOCK_ROWS = 64
+SLICE_ROWS = 8192
+BLOCK_ROWS = 32
 
 SLICE_SCHEMA = "ids BINARY, rows BINARY, vectors BINARY, low BINARY, high BINARY, sums BINARY"
 SUM_SCHEMA = "part INT, entry INT, n BIGINT, sums ARRAY<BIGINT>"
