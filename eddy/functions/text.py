@@ -28,7 +28,7 @@ def is_blank(c: Column | str) -> Column:
 
 def trim_control(c: Column | str) -> Column:
     """Remove leading and trailing characters at or below U+0020 (spaces, tabs, controls)."""
-    return F.regexp_replace(_col(c), "^[\\x00-\\x20]+|[\\x00-\\x20]+$", "")
+    return F.regexp_replace(_col(c), "^[\\x00-\\x20]+|[\\x00-\\x20]+\\z", "")
 
 
 def split_fields(c: Column | str, separator: str) -> Column:

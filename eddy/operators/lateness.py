@@ -22,7 +22,7 @@ def with_watermark_before(df: DataFrame, event_ms: str, arrival: Sequence[Column
     """Add ``out``: the largest ``event_ms`` of earlier arrivals minus ``delay_ms`` (NULL for
     the first row of each group)."""
     scanned = prefix_scan(df, arrival, event_ms, "max", "_max_before", groups=groups)
-    return scanned.withColumn(out, F.col("_max_before") - F.lit(delay_ms)).drop("_max_before")
+    return scanned.withColumn(out, F.try_subtract("_max_before", F.lit(delay_ms))).drop("_max_before")
 
 
 def is_late(window_end_ms: Column, watermark: Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from eddy.functions.numbers import decimal_double, strict_int, strict_long
 from eddy.functions.text import is_blank, split_fields, trim_control
-from eddy.functions.time import epoch_ms, in_timestamp_range
+from eddy.functions.time import epoch_ms
 
 
 def split_quarantine(df: DataFrame, flag: str = "is_malformed") -> tuple[DataFrame, DataFrame]:
@@ -171,13 +171,12 @@ def metrics_lenient(lines: DataFrame, fallback_ms: Column | None = None) -> Data
     Parentheses are deleted and the rest split on commas.  ``name`` is the first field trimmed of
     control characters and spaces.  ``num`` and ``etime`` must be strict 64-bit integers; if
     either is missing or invalid the row is malformed, ``num`` becomes 0 and ``etime`` the
-    fallback (by default the broker time in milliseconds).  An etime outside years 1 to 9999
-    counts as invalid, since no window can hold it.  ``broker_ts`` is kept.
+    fallback (by default the broker time in milliseconds).  ``broker_ts`` is kept.
     """
     fallback = epoch_ms("broker_ts") if fallback_ms is None else fallback_ms
     f = F.split(F.regexp_replace("line", "[()]", ""), ",")
     num, etime = strict_long(F.get(f, 1)), strict_long(F.get(f, 2))
-    ok = num.isNotNull() & etime.isNotNull() & in_timestamp_range(etime)
+    ok = num.isNotNull() & etime.isNotNull()
     return lines.where(~is_blank("line")).select(
         "kafka_partition", "kafka_offset", "broker_ts",
         F.when(ok, etime).otherwise(fallback).alias("etime"),
@@ -190,13 +189,10 @@ def metrics_lenient(lines: DataFrame, fallback_ms: Column | None = None) -> Data
 # Socket lines "key,event_ms".
 
 def keyed_with_status(lines: DataFrame) -> DataFrame:
-    """arrival_seq, arrival_ts, key (untrimmed), event_ms, is_malformed.
-
-    An event time outside years 1 to 9999 is malformed: no window can hold it.
-    """
+    """arrival_seq, arrival_ts, key (untrimmed), event_ms (any 64-bit integer), is_malformed."""
     f = split_fields("line", ",")
     ms = strict_long(F.get(f, 1))
-    bad = (F.size(f) < 2) | ms.isNull() | ~in_timestamp_range(ms)
+    bad = (F.size(f) < 2) | ms.isNull()
     return lines.select("arrival_seq", "arrival_ts", F.get(f, 0).alias("key"), ms.alias("event_ms"),
                         F.coalesce(bad, F.lit(True)).alias("is_malformed"))
 

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eddy.functions.time import epoch_ms, floor_ms, ms_to_ts
+from eddy.functions.time import MAX_TS_MS, MIN_TS_MS, epoch_ms, floor_ms, ms_to_ts
 
 
 def _ms(ts: Column | str) -> Column:
@@ -34,8 +34,13 @@ def with_tumbling(df: DataFrame, ts: Column | str, size_ms: int, ms: bool = Fals
 
 def tumbling_agg(df: DataFrame, ts: Column | str, size_ms: int, keys: Sequence[str],
                  aggs: Sequence[Column], ms: bool = False) -> DataFrame:
-    """Group rows by ``keys`` and tumbling window; one row per non-empty window and key."""
+    """Group rows by ``keys`` and tumbling window; one row per non-empty window and key.
+
+    Rows whose window no TIMESTAMP can hold (with ``ms=True``) belong to no window.
+    """
     w = with_tumbling(df, ts, size_ms, ms)
+    if ms:
+        w = w.where("window_start IS NOT NULL AND window_end IS NOT NULL")
     return w.groupBy(*keys, "window_start", "window_end").agg(*aggs)
 
 
@@ -50,6 +55,8 @@ def pane_sums(df: DataFrame, ts: Column | str, slide_ms: int, size_ms: int, keys
     v = F.lit(1).cast("bigint") if value is None else value
     n_win = F.lit(per_row) if windows is None else F.least(F.greatest(windows, F.lit(0)), F.lit(per_row))
     rows = df.select(*keys, floor_ms(t, slide_ms).alias("_pane"), n_win.cast("int").alias("_n_win"), v.alias("_v"))
+    if ms:
+        rows = rows.where(F.col("_pane").between(MIN_TS_MS - size_ms, MAX_TS_MS))
     if windows is not None:
         rows = rows.where(F.col("_n_win") > 0)
     return rows.groupBy(*keys, "_pane", "_n_win").agg(F.sum("_v").alias("_v"))
@@ -74,7 +81,7 @@ def fan_out(panes: DataFrame, keys: Sequence[str], size_ms: int, slide_ms: int,
     fanned = (panes.repartition(n, *keys, block)
               .select(*keys, "_v", "_pane", F.explode(F.sequence(F.lit(0), F.col("_n_win") - 1)).alias("_i"))
               .select(*keys, "_v", (F.col("_pane") - F.col("_i") * F.lit(slide_ms)).alias("_start")))
-    sums = fanned.groupBy(*keys, "_start").agg(F.sum("_v").alias(out))
+    sums = fanned.where(holds_window("_start", size_ms)).groupBy(*keys, "_start").agg(F.sum("_v").alias(out))
     return sums.select(*keys, ms_to_ts("_start").alias("window_start"),
                        ms_to_ts(F.col("_start") + F.lit(size_ms)).alias("window_end"), out)
 
@@ -94,15 +101,20 @@ def sliding_sums(df: DataFrame, ts: Column | str, size_ms: int, slide_ms: int, k
     return fan_out(panes, keys, size_ms, slide_ms, out)
 
 
-def sliding_agg(df: DataFrame, ts: Column | str, size: str, slide: str, keys: Sequence[str],
-                aggs: Sequence[Column]) -> DataFrame:
-    """Sliding windows for aggregates that do not decompose into pane sums (max, min, sets).
+def holds_window(start_ms: Column | str, size_ms: int) -> Column:
+    """True when TIMESTAMPs can hold the start and end of the window that begins at ``start_ms``."""
+    start = F.col(start_ms) if isinstance(start_ms, str) else start_ms
+    return start.between(MIN_TS_MS, MAX_TS_MS - size_ms)
+
 
-    Uses Spark's own window assignment (each row expanded into its size/slide windows), which
-    aggregates partially before the shuffle.
+def with_sliding(df: DataFrame, event_ms: str, size_ms: int, slide_ms: int) -> DataFrame:
+    """One row per sliding window that holds a row's ``event_ms``, with its start as ``_start`` (ms).
+
+    For aggregates that do not decompose into pane sums, or rules that look at row and window.
     """
-    c = F.col(ts) if isinstance(ts, str) else ts
-    grouped = df.groupBy(*keys, F.window(c, size, slide).alias("_w")).agg(*aggs)
-    rest = [n for n in grouped.columns if n not in keys and n != "_w"]
-    return grouped.select(*keys, F.col("_w.start").alias("window_start"),
-                          F.col("_w.end").alias("window_end"), *rest)
+    if size_ms % slide_ms:
+        raise ValueError("window size must be a multiple of the slide")
+    near = df.where(F.col(event_ms).between(MIN_TS_MS, MAX_TS_MS))
+    steps = F.explode(F.sequence(F.lit(0), F.lit(size_ms - slide_ms), F.lit(slide_ms)))
+    return (near.withColumn("_back", steps).withColumn("_start", floor_ms(event_ms, slide_ms) - F.col("_back"))
+            .drop("_back").where(holds_window("_start", size_ms)))

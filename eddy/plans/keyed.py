@@ -6,11 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddy.functions.time import epoch_ms
+from eddy.functions.time import epoch_ms, ms_to_ts, window_end_ms
 from eddy.operators.lateness import is_late, with_watermark_before
 from eddy.operators.parse import keyed, keyed_with_status
 from eddy.operators.scan import prefix_scan
-from eddy.operators.windows import sliding_sums, tumbling_agg
+from eddy.operators.windows import sliding_sums, tumbling_agg, with_sliding
 from eddy.sources.tables import read_table
 
 DELAY_MS = 10_000
@@ -30,10 +30,6 @@ def keyed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return s.where(F.col("is_malformed")).select("arrival_seq", "arrival_ts")
 
 
-def _window_end(event_ms, size_ms: int):
-    return event_ms - F.pmod(event_ms, F.lit(size_ms)) + F.lit(size_ms)
-
-
 def keyed_window_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                          flush_at_end: bool = True) -> DataFrame:
     """Count, first and last event time per key in 3 s windows, from the lines read as a stream
@@ -43,26 +39,28 @@ def keyed_window_summary(spark: SparkSession, data_dir: str, out_dir: str | None
     from eddy.session import run_dir
     from eddy.sources.tables import stream_table
     from eddy.streaming.jobs import for_each_batch, run_until_done, with_quarantine
-    from eddy.streaming.row_watermark import flush, read_windows, row_watermark_writer
+    from eddy.streaming.row_watermark import TumblingWindows
 
     out = out_dir or run_dir(spark, "keyed-summary")
-    rows = keyed_with_status(stream_table(spark, data_dir, "keyed_lines"))
     aggs = {"n": ("count", "event_ms"), "first_ms": ("min", "event_ms"), "last_ms": ("max", "event_ms")}
-    writer = row_watermark_writer("event_ms", ["arrival_seq"], DELAY_MS, SUMMARY_WINDOW_MS, ["key"], aggs,
-                                  f"{out}/state", f"{out}/windows")
-    run_until_done(for_each_batch(rows, with_quarantine(writer, f"{out}/quarantine", ["arrival_seq", "arrival_ts"]),
+    job = TumblingWindows("event_ms", ["arrival_seq"], DELAY_MS, SUMMARY_WINDOW_MS, "key STRING", aggs, out)
+    rows = keyed_with_status(stream_table(spark, data_dir, "keyed_lines"))
+    run_until_done(for_each_batch(rows, with_quarantine(job, f"{out}/quarantine", ["arrival_seq", "arrival_ts"]),
                                   f"{out}/checkpoint", available_now=True))
-    if flush_at_end:
-        flush(spark, f"{out}/state", f"{out}/windows")
-    return read_windows(spark, f"{out}/windows", ["key"], SUMMARY_WINDOW_MS,
-                        "key STRING, _start BIGINT, n BIGINT, first_ms BIGINT, last_ms BIGINT")
+    return job.results(spark, flush_at_end)
+
+
+def keyed_window_summary_emitted(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The windows that the keyed-line stream has written while reading: those the watermark had
+    passed by the last line.  Windows still open then are left out."""
+    return keyed_window_summary(spark, data_dir, out_dir, flush_at_end=False)
 
 
 def keyed_window_summary_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same summary computed offline in one batch plan."""
     k = keyed_rows(spark, data_dir)
     marked = with_watermark_before(k, "event_ms", ["arrival_seq"], DELAY_MS)
-    kept = marked.where(~is_late(_window_end(F.col("event_ms"), SUMMARY_WINDOW_MS), F.col("watermark")))
+    kept = marked.where(~is_late(window_end_ms("event_ms", SUMMARY_WINDOW_MS), F.col("watermark")))
     return tumbling_agg(kept, "event_ms", SUMMARY_WINDOW_MS, ["key"],
                         [F.count(F.lit(1)).alias("n"), F.min("event_ms").alias("first_ms"),
                          F.max("event_ms").alias("last_ms")], ms=True)
@@ -73,21 +71,20 @@ def keyed_lateness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     k = keyed_rows(spark, data_dir).select("arrival_seq", "key", "event_ms")
     scanned = prefix_scan(k, ["arrival_seq"], "event_ms", "max", "_before")
     max_ts = F.greatest("_before", "event_ms")
-    end = _window_end(F.col("event_ms"), SUMMARY_WINDOW_MS)
+    end = window_end_ms("event_ms", SUMMARY_WINDOW_MS)
     return scanned.select(
-        "arrival_seq", "key", "event_ms", max_ts.alias("max_ts"), (max_ts - F.lit(DELAY_MS)).alias("watermark"),
-        end.alias("window_end"), is_late(end, F.col("_before") - F.lit(DELAY_MS)).alias("is_late"))
+        "arrival_seq", "key", "event_ms", max_ts.alias("max_ts"), F.try_subtract(max_ts, F.lit(DELAY_MS)).alias("watermark"),
+        end.alias("window_end"), is_late(end, F.try_subtract("_before", F.lit(DELAY_MS))).alias("is_late"))
 
 
 def keyed_slide_max_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Largest event time per key in 10 s / 5 s windows; a window stops accepting rows once the
     arrival clock is 5 s past its end."""
-    k = keyed_rows(spark, data_dir).withColumn("_et", F.timestamp_millis("event_ms"))
-    per_window = (k.select("key", "event_ms", "arrival_ts",
-                           F.window("_et", "10 seconds", "5 seconds").alias("_w"))
-                  .where(epoch_ms("_w.end") - F.lit(1) > epoch_ms("arrival_ts") - F.lit(CUTOFF_MS)))
-    out = per_window.groupBy("key", "_w").agg(F.max("event_ms").alias("max_ms"))
-    return out.select("key", F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), "max_ms")
+    rows = with_sliding(keyed_rows(spark, data_dir), "event_ms", SLIDE_SIZE_MS, SLIDE_MS)
+    end = F.col("_start") + F.lit(SLIDE_SIZE_MS)
+    accepted = rows.where(end - F.lit(1) > epoch_ms("arrival_ts") - F.lit(CUTOFF_MS))
+    out = accepted.groupBy("key", "_start").agg(F.max("event_ms").alias("max_ms"))
+    return out.select("key", ms_to_ts("_start").alias("window_start"), ms_to_ts(end).alias("window_end"), "max_ms")
 
 
 def keyed_slide_sum(spark: SparkSession, data_dir: str) -> DataFrame:

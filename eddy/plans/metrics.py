@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eddy.functions.time import ms_to_ts, window_end_ms
 from eddy.operators.lateness import is_late, with_watermark_before
 from eddy.operators.parse import metrics_lenient
 from eddy.operators.windows import tumbling_agg
@@ -13,6 +14,9 @@ from eddy.sources.tables import read_table
 
 MINUTE_MS = 60_000
 SINK_DELAY_MS = 3_500
+# Partitions of the topic, and how much later than its first copy a record can be delivered again.
+PARTITIONS = 4
+ARRIVAL_LAG_MS = 900_000
 
 
 def metric_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,8 +56,7 @@ def metric_minute_min_on_time(spark: SparkSession, data_dir: str) -> DataFrame:
     arrival order (broker time, partition, offset)."""
     rows = metric_rows(spark, data_dir)
     marked = with_watermark_before(rows, "etime", ["broker_ts", "kafka_partition", "kafka_offset"], SINK_DELAY_MS)
-    end = F.col("etime") - F.pmod("etime", F.lit(MINUTE_MS)) + F.lit(MINUTE_MS)
-    kept = marked.where(~is_late(end, F.col("watermark")))
+    kept = marked.where(~is_late(window_end_ms("etime", MINUTE_MS), F.col("watermark")))
     return _per_minute(kept, F.min("num").alias("min_num"))
 
 
@@ -80,7 +83,7 @@ def minute_min_stream(metric_stream: DataFrame, delay: str = "3500 milliseconds"
     """Streaming per-minute minimum under a watermark: append mode emits each minute once,
     after the watermark passes its end.  Structured Streaming advances the watermark between
     micro-batches; :func:`metric_minute_min_on_time` gives the per-row answer."""
-    rows = metrics_lenient(metric_stream).withColumn("_et", F.timestamp_millis("etime"))
+    rows = metrics_lenient(metric_stream).withColumn("_et", ms_to_ts("etime"))
     out = (rows.withWatermark("_et", delay).groupBy(F.window("_et", "1 minute").alias("_w"))
            .agg(F.min("num").alias("min_num")))
     return out.select(F.col("_w.end").alias("w_end"), "min_num")
@@ -96,14 +99,14 @@ def metric_minute_min_sink(spark: SparkSession, data_dir: str, out_dir: str | No
     from eddy.session import run_dir
     from eddy.sources.tables import stream_table
     from eddy.streaming.jobs import for_each_batch, run_until_done
-    from eddy.streaming.row_watermark import flush, read_windows, row_watermark_writer
+    from eddy.streaming.row_watermark import TumblingWindows
+    from eddy.streaming.state import ArrivalOrder
 
     out = out_dir or run_dir(spark, "metric-minute-min")
-    rows = metrics_lenient(stream_table(spark, data_dir, "metric_lines"))
-    writer = row_watermark_writer("etime", ["broker_ts", "kafka_partition", "kafka_offset"], SINK_DELAY_MS,
-                                  MINUTE_MS, [], {"min_num": ("min", "num")}, f"{out}/state", f"{out}/windows")
-    run_until_done(for_each_batch(rows, writer, f"{out}/checkpoint", available_now=True))
-    if flush_at_end:
-        flush(spark, f"{out}/state", f"{out}/windows")
-    w = read_windows(spark, f"{out}/windows", [], MINUTE_MS, "_start BIGINT, min_num BIGINT")
-    return w.select(F.col("window_end").alias("w_end"), "min_num")
+    arrival = ["broker_ts", "kafka_partition", "kafka_offset"]
+    order = ArrivalOrder("broker_ts", "kafka_partition", PARTITIONS, ARRIVAL_LAG_MS, f"{out}/order",
+                         "etime BIGINT, num BIGINT, broker_ts TIMESTAMP, kafka_partition INT, kafka_offset BIGINT")
+    job = TumblingWindows("etime", arrival, SINK_DELAY_MS, MINUTE_MS, "", {"min_num": ("min", "num")}, out, order)
+    rows = metrics_lenient(stream_table(spark, data_dir, "metric_lines")).select("etime", "num", *arrival)
+    run_until_done(for_each_batch(rows, job, f"{out}/checkpoint", available_now=True))
+    return job.results(spark, flush_at_end).select(F.col("window_end").alias("w_end"), "min_num")

@@ -6,8 +6,7 @@ the time the consumer read the record (the processing clock).
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddy.functions.time import epoch_ms
@@ -17,7 +16,10 @@ from eddy.operators.lateness import open_sliding_windows, with_watermark_before
 from eddy.operators.sketches import distinct_estimate
 from eddy.operators.windows import with_tumbling
 from eddy.session import run_dir
-from eddy.sources.tables import read_table
+from eddy.sources.tables import read_table, stream_table
+from eddy.streaming.jobs import for_each_batch, run_until_done
+from eddy.streaming.row_watermark import RankedWindows
+from eddy.streaming.state import ArrivalOrder
 
 WINDOW_MS = 600_000
 SLIDE_MS = 5_000
@@ -26,6 +28,9 @@ WATERMARK_DELAY_MS = 10_000
 HOUR_MS = 3_600_000
 # Arrival order of sale records: consumer time, then partition, then offset.
 ARRIVAL = ["ingest_ts", "kafka_partition", "kafka_offset"]
+# Partitions of the topic, and how far apart records of one partition can come out of order.
+PARTITIONS = 6
+ARRIVAL_LAG_MS = 5_000
 
 
 def sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,23 +76,8 @@ def hot_titles_event_time(spark: SparkSession, data_dir: str, out_dir: str | Non
     row counts only in the windows still open under the 10 s watermark of the rows that arrived
     before it, and each window is ranked once, when the watermark passes its end (with
     ``flush_at_end``, windows still open when the input ends are ranked too)."""
-    from eddy.sources.tables import stream_table
-    from eddy.streaming.jobs import for_each_batch, run_until_done
-    from eddy.streaming.windowed import flush_ranked, ranked_event_panes_writer
-
-    out = out_dir or run_dir(spark, "hot-titles-event")
-    stream = stream_table(spark, data_dir, "title_messages").select(
-        F.col("msg_value").alias("title"), "broker_ts", *ARRIVAL)
-    writer = ranked_event_panes_writer("broker_ts", ARRIVAL, WATERMARK_DELAY_MS, "title", WINDOW_MS, SLIDE_MS,
-                                       TOP_N, f"{out}/state", f"{out}/ranked")
-    run_until_done(for_each_batch(stream, writer, f"{out}/checkpoint", available_now=True))
-    if flush_at_end:
-        flush_ranked(spark, f"{out}/state", f"{out}/ranked", "title", WINDOW_MS, SLIDE_MS, TOP_N, WATERMARK_DELAY_MS)
-    try:
-        ranked = spark.read.parquet(f"{out}/ranked").drop("batch_id")
-    except AnalysisException:
-        ranked = spark.createDataFrame([], "window_start TIMESTAMP, window_end TIMESTAMP, title STRING, cnt BIGINT, rnk INT")
-    return ranked.select("window_start", "window_end", "title", "cnt", "rnk")
+    return _ranked_stream(spark, data_dir, out_dir or run_dir(spark, "hot-titles-event"), epoch_ms("broker_ts"),
+                          WATERMARK_DELAY_MS, late=True, flush_at_end=flush_at_end)
 
 
 def title_distinct_approx_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,21 +95,21 @@ def titles_control_total(spark: SparkSession, data_dir: str) -> DataFrame:
     return asof_running_total(data, "broker_ts", control, "ctrl_ts", "ctrl_value", "ctrl_total")
 
 
+def _ranked_stream(spark: SparkSession, data_dir: str, out: str, event_ms: Column, delay_ms: int, late: bool,
+                   flush_at_end: bool) -> DataFrame:
+    """Run the topic through a ranking of its sliding windows, and return the windows ranked so far."""
+    rows = stream_table(spark, data_dir, "title_messages").where("msg_value IS NOT NULL").select(
+        F.col("msg_value").alias("title"), event_ms.alias("event_ms"), *ARRIVAL)
+    order = ArrivalOrder("ingest_ts", "kafka_partition", PARTITIONS, ARRIVAL_LAG_MS, f"{out}/order",
+                         "title STRING, event_ms BIGINT, ingest_ts TIMESTAMP, kafka_partition INT, kafka_offset BIGINT")
+    job = RankedWindows("event_ms", ARRIVAL, delay_ms, "title", WINDOW_MS, SLIDE_MS, TOP_N, out, order, late)
+    run_until_done(for_each_batch(rows, job, f"{out}/checkpoint", available_now=True))
+    return job.results(spark, flush_at_end)
+
+
 def _hot_titles_stream(spark: SparkSession, data_dir: str, out: str, flush_at_end: bool) -> DataFrame:
-    from eddy.sources.tables import stream_table
-    from eddy.streaming.jobs import for_each_batch, run_until_done
-    from eddy.streaming.windowed import flush_ranked, ranked_panes_writer
-
-    stream = stream_table(spark, data_dir, "title_messages").select(F.col("msg_value").alias("title"), "ingest_ts")
-    writer = ranked_panes_writer("ingest_ts", "title", WINDOW_MS, SLIDE_MS, TOP_N, f"{out}/state", f"{out}/ranked")
-    run_until_done(for_each_batch(stream, writer, f"{out}/checkpoint", available_now=True))
-    if flush_at_end:
-        flush_ranked(spark, f"{out}/state", f"{out}/ranked", "title", WINDOW_MS, SLIDE_MS, TOP_N, delay_ms=1)
-    try:
-        ranked = spark.read.parquet(f"{out}/ranked").drop("batch_id")
-    except AnalysisException:
-        ranked = spark.createDataFrame([], "window_start TIMESTAMP, window_end TIMESTAMP, title STRING, cnt BIGINT, rnk INT")
-    return ranked.select("window_start", "window_end", "title", "cnt", "rnk")
+    # A window is complete once the clock reaches its end: a delay of 1 ms after its last one.
+    return _ranked_stream(spark, data_dir, out, epoch_ms("ingest_ts"), 1, late=False, flush_at_end=flush_at_end)
 
 
 def hot_titles_stream_closed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

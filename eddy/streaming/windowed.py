@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,112 +63,3 @@ def windowed_upsert(stream: DataFrame, ts: str, size_ms: int, keys: Sequence[str
 
     agg = tumbling_agg(stream, ts, size_ms, keys, aggs)
     return upsert_keyed(agg, path, checkpoint, available_now=available_now)
-
-
-def _read_clock(spark, state_path: str, batch_id: int):
-    try:
-        return (spark.read.parquet(f"{state_path}/clock").where(F.col("batch_id") < batch_id)
-                .agg(F.max("max_ms")).first()[0])
-    except AnalysisException:
-        return None
-
-
-def _rank_closing(spark, state_path: str, batch_id: int, item: str, size_ms: int, slide_ms: int, n: int,
-                  low_end: int | None, high_end: int | None):
-    """Top ``n`` per window with ``low_end < end - 1 <= high_end`` (None: unbounded), from the
-    pane state of batches up to ``batch_id``."""
-    from eddy.functions.time import epoch_ms
-    from eddy.operators.hot_items import pruned_window_counts
-
-    panes = spark.read.parquet(f"{state_path}/panes").where(F.col("batch_id") <= batch_id).drop("batch_id")
-    if low_end is not None:
-        panes = panes.where(F.col("_pane") >= F.lit(low_end - size_ms))
-    panes = panes.groupBy(item, "_pane", "_n_win").agg(F.sum("_v").alias("_v"))
-    counts = pruned_window_counts(panes, item, size_ms, slide_ms, n)
-    last_ms = epoch_ms("window_end") - F.lit(1)
-    closing = F.lit(True)
-    if high_end is not None:
-        closing = closing & (last_ms <= F.lit(high_end))
-    if low_end is not None:
-        closing = closing & (last_ms > F.lit(low_end))
-    ranked = top_n_per_group(counts.where(closing), ["window_start"], [F.col("cnt").desc(), F.col(item).asc()], n)
-    return ranked.select("window_start", "window_end", item, "cnt", F.col("rnk").cast("int"))
-
-
-def ranked_panes_writer(clock: str, item: str, size_ms: int, slide_ms: int, n: int, state_path: str,
-                        out_path: str):
-    """A ``foreachBatch`` function ranking sliding windows from pane counts kept as state.
-
-    Each micro-batch adds its rows' per-pane counts to ``state_path/panes`` and advances the
-    clock (the largest ``clock`` value seen, in epoch ms).  Windows whose end the clock has
-    now reached are ranked once, from the panes they cover (top ``n`` items, ties by item, with
-    the exact pruning of ``eddy.operators.hot_items``), and written to
-    ``out_path/batch_id=<n>``.  State holds one row per item and pane instead of one per item
-    and window, and each batch reads only the panes of the windows it closes.  A row whose
-    windows have all been emitted no longer changes any output (it arrived late).
-    :func:`flush_ranked` with ``delay_ms=1`` ranks the windows still open at the end.
-    """
-    from eddy.functions.time import epoch_ms
-    from eddy.operators.windows import pane_sums
-
-    def _process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.where(F.col(item).isNotNull()).select(item, epoch_ms(clock).alias("_ms"))
-        pane_sums(rows, "_ms", slide_ms, size_ms, [item], ms=True).write.mode("overwrite").parquet(
-            f"{state_path}/panes/batch_id={batch_id}")
-        prev = _read_clock(spark, state_path, batch_id)
-        now = rows.agg(F.max("_ms")).first()[0]
-        new = max(v for v in (prev, now) if v is not None) if (prev, now) != (None, None) else None
-        spark.createDataFrame([(new,)], "max_ms bigint").write.mode("overwrite").parquet(
-            f"{state_path}/clock/batch_id={batch_id}")
-        if new is None:
-            return
-        # A window is complete once the clock reaches its end: end - 1 <= clock - 1.
-        low = None if prev is None else prev - 1
-        _rank_closing(spark, state_path, batch_id, item, size_ms, slide_ms, n, low, new - 1).write.mode(
-            "overwrite").parquet(f"{out_path}/batch_id={batch_id}")
-    return _process
-
-
-def ranked_event_panes_writer(event_ts: str, arrival: list[str], delay_ms: int, item: str, size_ms: int,
-                              slide_ms: int, n: int, state_path: str, out_path: str):
-    """A ``foreachBatch`` function ranking event-time sliding windows under the exact per-row
-    watermark: each row counts only in the windows still open under the watermark of the rows
-    that arrived before it (earlier batches, then earlier rows of its batch in ``arrival``
-    order), and each window is ranked once, when the watermark passes its end.  Pane counts,
-    with how many of each pane's windows the rows still count in, are the state.
-    """
-    from eddy.functions.time import epoch_ms
-    from eddy.operators.lateness import open_sliding_windows
-    from eddy.operators.scan import prefix_scan
-    from eddy.operators.windows import pane_sums
-
-    def _process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        prev = _read_clock(spark, state_path, batch_id)
-        rows = batch.where(F.col(item).isNotNull()).select(item, *arrival, epoch_ms(event_ts).alias("_ms"))
-        scanned = prefix_scan(rows, arrival, "_ms", "max", "_before")
-        before = F.col("_before") if prev is None else F.greatest(F.col("_before"), F.lit(prev))
-        n_open = open_sliding_windows(F.col("_ms"), before - F.lit(delay_ms), size_ms, slide_ms)
-        pane_sums(scanned, "_ms", slide_ms, size_ms, [item], n_open, ms=True).write.mode("overwrite").parquet(
-            f"{state_path}/panes/batch_id={batch_id}")
-        now = rows.agg(F.max("_ms")).first()[0]
-        new = max(v for v in (prev, now) if v is not None) if (prev, now) != (None, None) else None
-        spark.createDataFrame([(new,)], "max_ms bigint").write.mode("overwrite").parquet(
-            f"{state_path}/clock/batch_id={batch_id}")
-        if new is None:
-            return
-        low = None if prev is None else prev - delay_ms
-        _rank_closing(spark, state_path, batch_id, item, size_ms, slide_ms, n, low, new - delay_ms).write.mode(
-            "overwrite").parquet(f"{out_path}/batch_id={batch_id}")
-    return _process
-
-
-def flush_ranked(spark, state_path: str, out_path: str, item: str, size_ms: int, slide_ms: int, n: int,
-                 delay_ms: int = 0, final_id: int = 2**62) -> None:
-    """Rank the windows the watermark has not passed yet, once the bounded input has ended."""
-    last = _read_clock(spark, state_path, final_id)
-    if last is None:
-        return
-    _rank_closing(spark, state_path, final_id, item, size_ms, slide_ms, n, last - delay_ms, None).write.mode(
-        "overwrite").parquet(f"{out_path}/batch_id={final_id}")
