@@ -74,6 +74,5 @@ def last_n_buckets(sketches: DataFrame, key: str, n: int, width_ms: int,
 
 
 def lookup_keys(result: DataFrame, key: str, requested: DataFrame, out: str = "approx_distinct") -> DataFrame:
-    """Answer for a list of requested keys: unknown keys get 0."""
-    j = requested.select(key).join(result, key, "left")
-    return j.withColumn(out, F.coalesce(out, F.lit(0.0)))
+    """The result for each row of ``requested``, repeated and NULL keys included; unknown keys get 0."""
+    return requested.join(result, key, "left").select(*requested.columns, F.coalesce(out, F.lit(0.0)).alias(out))

@@ -28,20 +28,19 @@ def editor_bytes_5s_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def editor_bytes_5s(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Net signed byte change per editor in 5 s event-time windows, from the edit feed read as a
-    stream; late edits update their window in a keyed table, so none is dropped."""
+    stream; late edits add to their window's total, so none is dropped."""
     from eddy.session import run_dir
-    from eddy.sources.keyed import read_latest
+    from eddy.sources.keyed import PartsTable, merged_by
     from eddy.sources.tables import stream_table
-    from eddy.streaming.jobs import run_until_done
-    from eddy.streaming.windowed import windowed_upsert
+    from eddy.streaming.jobs import merge_into, run_until_done
 
     out = out_dir or run_dir(spark, "editor-bytes")
     e, keys, aggs = editor_totals(stream_table(spark, data_dir, "edit_events"))
-    run_until_done(windowed_upsert(e, "edit_ts", 5_000, keys, aggs, f"{out}/table", f"{out}/checkpoint",
-                                   available_now=True))
-    t = read_latest(spark, f"{out}/table", ["editor", "window_start", "window_end"],
-                    "editor STRING, window_start TIMESTAMP, window_end TIMESTAMP, total BIGINT")
-    return t.select("editor", "window_start", "window_end", F.col("total").cast("bigint"))
+    table = PartsTable(f"{out}/table", "editor STRING, window_start TIMESTAMP, window_end TIMESTAMP, total BIGINT",
+                       merged_by([*keys, "window_start", "window_end"], {"total": F.sum}))
+    run_until_done(merge_into(e, lambda rows: tumbling_agg(rows, "edit_ts", 5_000, keys, aggs), table,
+                              f"{out}/checkpoint", available_now=True))
+    return table.read(spark)
 
 
 def edit_even_diff_2s(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -162,12 +162,12 @@ def member_latest_upsert(spark: SparkSession, data_dir: str, out_dir: str | None
     """Stream the member topic and upsert each member's latest row into a keyed table; returns
     the table's state.  Restarting with the same ``out_dir`` resumes from its checkpoint."""
     from eddy.session import run_dir
-    from eddy.sources.keyed import read_latest
+    from eddy.sources.keyed import PartsTable
     from eddy.sources.tables import stream_table
-    from eddy.streaming.jobs import run_until_done, upsert_keyed
+    from eddy.streaming.jobs import merge_into, run_until_done
 
     out = out_dir or run_dir(spark, "member-latest")
-    latest = latest_members(members(stream_table(spark, data_dir, "member_lines")))
-    run_until_done(upsert_keyed(latest, f"{out}/table", f"{out}/checkpoint", available_now=True))
-    return read_latest(spark, f"{out}/table", ["member_id"],
-                       "member_id STRING, name STRING, dept_id STRING, kafka_offset BIGINT")
+    table = PartsTable(f"{out}/table", "member_id STRING, name STRING, dept_id STRING, kafka_offset BIGINT", latest_members)
+    run_until_done(merge_into(members(stream_table(spark, data_dir, "member_lines")), latest_members, table,
+                              f"{out}/checkpoint", available_now=True))
+    return table.read(spark)

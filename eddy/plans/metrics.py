@@ -69,14 +69,16 @@ def metric_name_totals_upsert(spark: SparkSession, data_dir: str, out_dir: str |
     """Stream the metric topic and keep each name's running total and row count in a keyed
     table; returns the table's state.  Restarting with the same ``out_dir`` resumes."""
     from eddy.session import run_dir
-    from eddy.sources.keyed import read_latest
+    from eddy.sources.keyed import PartsTable, merged_by
     from eddy.sources.tables import stream_table
-    from eddy.streaming.jobs import run_until_done, upsert_keyed
+    from eddy.streaming.jobs import merge_into, run_until_done
 
     out = out_dir or run_dir(spark, "metric-totals")
-    totals = name_totals(metrics_lenient(stream_table(spark, data_dir, "metric_lines")))
-    run_until_done(upsert_keyed(totals, f"{out}/table", f"{out}/checkpoint", available_now=True))
-    return read_latest(spark, f"{out}/table", ["name"], "name STRING, total BIGINT, n_rows BIGINT")
+    table = PartsTable(f"{out}/table", "name STRING, total BIGINT, n_rows BIGINT",
+                       merged_by(["name"], {"total": F.sum, "n_rows": F.sum}))
+    run_until_done(merge_into(metrics_lenient(stream_table(spark, data_dir, "metric_lines")), name_totals, table,
+                              f"{out}/checkpoint", available_now=True))
+    return table.read(spark)
 
 
 def minute_min_stream(metric_stream: DataFrame, delay: str = "3500 milliseconds") -> DataFrame:

@@ -13,10 +13,10 @@ from eddy.functions.text import is_blank, word_tokens
 from eddy.operators.joins import enrich_with_list
 from eddy.operators.words import line_stats, stop_word_hits, stop_words, tokens, vocabulary, word_count, word_count_without
 from eddy.session import run_dir
-from eddy.sources.keyed import read_latest
+from eddy.sources.keyed import PartsTable, merged_by
 from eddy.sources.sinks import write_pair_lines
 from eddy.sources.tables import read_table, stream_table
-from eddy.streaming.jobs import append_files, run_until_done, upsert_keyed
+from eddy.streaming.jobs import append_files, merge_into, run_until_done
 
 SIDE_FILE = "stopwords.txt"
 
@@ -104,9 +104,14 @@ def line_token_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------------------------
 # Streaming jobs.
 
-def running_counts(line_stream: DataFrame) -> DataFrame:
-    """A never-expiring running word count over a stream of lines (emit in update mode)."""
-    toks = line_stream.select(F.explode(word_tokens("line")).alias("word"))
+def count_table(path: str) -> PartsTable:
+    """A table of running word counts, to which micro-batches add theirs."""
+    return PartsTable(path, "word STRING, cnt BIGINT", merged_by(["word"], {"cnt": F.sum}))
+
+
+def running_counts(lines: DataFrame) -> DataFrame:
+    """Word counts of some lines, to be added to those of earlier ones."""
+    toks = lines.select(F.explode(word_tokens("line")).alias("word"))
     return toks.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
 
 
@@ -116,9 +121,10 @@ def running_word_count_upsert(spark: SparkSession, data_dir: str, out_dir: str |
     Restarting with the same ``out_dir`` resumes from its checkpoint without recounting.
     """
     out = out_dir or run_dir(spark, "running-word-count")
-    counts = running_counts(stream_table(spark, data_dir, "text_lines"))
-    run_until_done(upsert_keyed(counts, f"{out}/table", f"{out}/checkpoint", available_now=True))
-    return read_latest(spark, f"{out}/table", ["word"], "word STRING, cnt BIGINT")
+    table = count_table(f"{out}/table")
+    run_until_done(merge_into(stream_table(spark, data_dir, "text_lines"), running_counts, table, f"{out}/checkpoint",
+                              available_now=True))
+    return table.read(spark)
 
 
 def text_lines_nonblank_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -12,12 +12,20 @@ from eddy.functions.time import epoch_ms
 from eddy.operators.hot_items import top_items
 from eddy.operators.lateness import is_late, with_watermark_before
 from eddy.operators.parse import payload_fields, visits, visits_with_status
-from eddy.operators.sketches import bucket_sketch_agg, bucket_sketches, distinct_estimate, last_n_buckets, with_estimate
+from eddy.operators.joins import maybe_broadcast
+from eddy.operators.sketches import (
+    bucket_sketch_agg,
+    bucket_sketches,
+    distinct_estimate,
+    last_n_buckets,
+    lookup_keys,
+    with_estimate,
+)
 from eddy.session import run_dir
-from eddy.sources.keyed import read_latest
+from eddy.sources.keyed import PartsTable, merged_by
 from eddy.operators.windows import tumbling_agg
 from eddy.sources.tables import read_table, stream_table
-from eddy.streaming.jobs import append_files, run_until_done, upsert_keyed
+from eddy.streaming.jobs import append_files, merge_into, run_until_done
 from eddy.sources.topics import to_topic_records
 
 RECORD_ID = ["topic", "kafka_partition", "kafka_offset"]
@@ -78,17 +86,17 @@ def visit_distinct_hotels_batch(spark: SparkSession, data_dir: str) -> DataFrame
 
 def visit_distinct_hotels(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Exact sorted set and count of distinct payloads per user and 20 s event-time window, from
-    the visit topic read as a stream.  ``collect_set`` keeps one copy of each payload in the
-    window state; late visits update their window in a keyed table."""
-    from eddy.streaming.windowed import windowed_upsert
-
+    the visit topic read as a stream.  Each micro-batch stores the sets of its own visits, and
+    reading the table unites them, so late visits count like any other."""
     out = out_dir or run_dir(spark, "visit-sets")
     v = visits(stream_table(spark, data_dir, "visit_messages"))
-    run_until_done(windowed_upsert(v, "broker_ts", BUCKET_MS, ["user"], [F.collect_set("payload").alias("items")],
-                                   f"{out}/table", f"{out}/checkpoint", available_now=True))
-    t = read_latest(spark, f"{out}/table", ["user", "window_start", "window_end"],
-                    "user STRING, window_start TIMESTAMP, window_end TIMESTAMP, items ARRAY<STRING>")
-    return t.select("user", "window_start", "window_end", F.size("items").cast("bigint").alias("n_items"),
+    table = PartsTable(f"{out}/table", "user STRING, window_start TIMESTAMP, window_end TIMESTAMP, items ARRAY<STRING>",
+                       merged_by(["user", "window_start", "window_end"],
+                                 {"items": lambda c: F.array_distinct(F.flatten(F.collect_list(c)))}))
+    sets = [F.collect_set("payload").alias("items")]
+    run_until_done(merge_into(v, lambda rows: tumbling_agg(rows, "broker_ts", BUCKET_MS, ["user"], sets), table,
+                              f"{out}/checkpoint", available_now=True))
+    return table.read(spark).select("user", "window_start", "window_end", F.size("items").cast("bigint").alias("n_items"),
                     F.array_sort("items").alias("items"))
 
 
@@ -100,29 +108,30 @@ def visit_sketch_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return bucket_sketches(visits(records(spark, data_dir)), ["user"], "payload", "broker_ts", BUCKET_MS)
 
 
-def write_sketch_table(spark: SparkSession, data_dir: str, out_dir: str) -> str:
-    """Stream the visit topic into a sketch table keyed by (user, bucket_start); returns its path.
+def sketch_table(path: str) -> PartsTable:
+    """The table of sketches per user and bucket, stored by hash bucket of the user."""
+    return PartsTable(path, SKETCH_SCHEMA, merged_by(["user", "bucket_start"], {"sketch": lambda c: F.hll_union_agg(c, True)}),
+                      bucket="user")
 
-    Update mode re-emits a bucket's merged sketch whenever late rows change it, and the keyed
-    table keeps the latest, so late visits count like any other.  Restarting with the same
-    ``out_dir`` resumes from the checkpoint.
-    """
-    v = visits(stream_table(spark, data_dir, "visit_messages"))
-    agg = bucket_sketch_agg(v, ["user"], "payload", "broker_ts", BUCKET_MS)
-    run_until_done(upsert_keyed(agg, f"{out_dir}/sketches", f"{out_dir}/checkpoint", available_now=True))
-    return f"{out_dir}/sketches"
 
+def write_sketch_table(spark: SparkSession, data_dir: str, out_dir: str) -> PartsTable:
+    """Stream the visit topic into the sketch table and return it.
 
-def read_sketch_table(spark: SparkSession, path: str) -> DataFrame:
-    """The stored sketches: user, bucket_start, sketch, est."""
-    return with_estimate(read_latest(spark, path, ["user", "bucket_start"], SKETCH_SCHEMA))
+    Each micro-batch stores sketches of its own visits; reading merges them, which is exact, so late
+    visits count like any other.  Restarting with the same ``out_dir`` resumes from the checkpoint.
+    """
+    table = sketch_table(f"{out_dir}/sketches")
+    v = visits(stream_table(spark, data_dir, "visit_messages"))
+    run_until_done(merge_into(v, lambda rows: bucket_sketch_agg(rows, ["user"], "payload", "broker_ts", BUCKET_MS),
+                              table, f"{out_dir}/checkpoint", available_now=True))
+    return table
 
 
 def visit_sketch_buckets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One HLL sketch of visited payloads per user and 20 s bucket, written by the streaming job
     and read back with its estimate."""
     out = out_dir or run_dir(spark, "visit-sketches")
-    return read_sketch_table(spark, write_sketch_table(spark, data_dir, out))
+    return with_estimate(write_sketch_table(spark, data_dir, out).read(spark))
 
 
 def recent_distinct(sketches: DataFrame) -> DataFrame:
@@ -136,6 +145,25 @@ def visit_recent_distinct(spark: SparkSession, data_dir: str, out_dir: str | Non
     return recent_distinct(visit_sketch_buckets(spark, data_dir, out_dir))
 
 
+def visit_recent_distinct_for_users(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The same estimate for each request of the ``user_lookups`` table; 0 for users without visits.
+
+    Only the stored buckets of requested users are opened and merged.
+    """
+    table = write_sketch_table(spark, data_dir, out_dir or run_dir(spark, "visit-sketches"))
+    requests = read_table(spark, data_dir, "user_lookups").select("request_id", "user_id")
+    return lookup_recent(spark, table, requests)
+
+
+def lookup_recent(spark: SparkSession, table: PartsTable, requests: DataFrame) -> DataFrame:
+    """request_id, user_id and approx_distinct for each request, from the stored sketches."""
+    users = requests.where("user_id IS NOT NULL").select(F.col("user_id").alias("user")).distinct()
+    stored = table.rows(spark, values=users).join(maybe_broadcast(users), "user", "left_semi")
+    # The union over the last slots merges the parts of a bucket too.
+    found = recent_distinct(stored).select(F.col("user").alias("user_id"), "approx_distinct")
+    return lookup_keys(found, "user_id", requests)
+
+
 def visit_hot_hotels_top3(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three most visited payloads per 600 s event-time window sliding every 5 s."""
     v = visits(records(spark, data_dir))

@@ -2,15 +2,15 @@
 
 Left and right rows arrive through one stream (tagged by side).  Every micro-batch:
 
-1. reads the rows of earlier batches kept in the state tables, only for the join keys the
-   batch touches (a semi-join, so work follows the batch, not the history);
+1. reads the rows of earlier batches kept in the state tables, which are stored by hash bucket of
+   the join key: only the buckets of the keys that the batch touches are opened;
 2. treats its own rows as arriving after everything earlier (the order is batch, then time),
    and, within the batch, in time order with right rows first; a change reports the time of
    the row that caused it;
 3. derives the changes caused by its own rows (see ``changelog_left_join``) and writes them,
    then adds its rows to the state tables.
 
-Each batch writes into ``batch_id=<n>`` folders that a replay replaces and reads only batches
+Each batch writes into folders of its own that a replay replaces and reads only batches
 before its own, so a restart from the checkpoint neither loses nor repeats a change.  The state
 tables grow with the inputs, as a left join without a time bound must.
 """
@@ -22,22 +22,14 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from eddy.operators.changelog import changelog_left_join
 from eddy.operators.joins import maybe_broadcast
+from eddy.sources.keyed import PartsTable
 
 SIDE = "_side"
 
 
-def _seen(spark: SparkSession, path: str, schema, batch_id: int) -> DataFrame:
-    """Rows kept by earlier batches, with the batch that brought them."""
-    try:
-        return spark.read.schema(schema).parquet(path).where(F.col("batch_id") < batch_id)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 def changelog_writer(key: str, left_id: str, ts: str, left_cols: Sequence[str], right_cols: Sequence[str],
                      state_path: str, out_path: str):
     """A ``foreachBatch`` function turning tagged rows (``_side`` 'L' or 'R') into changes."""
@@ -49,28 +41,33 @@ def changelog_writer(key: str, left_id: str, ts: str, left_cols: Sequence[str],
         finally:
             batch.unpersist()
 
+    kept: dict[str, PartsTable] = {}
+
+    def _state(side: str, rows: DataFrame) -> PartsTable:
+        if side not in kept:
+            columns = [f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields]
+            kept[side] = PartsTable(f"{state_path}/{side}", ", ".join([*columns, "arrived bigint"]), bucket=key)
+        return kept[side]
+
     def _apply(spark: SparkSession, batch: DataFrame, batch_id: int) -> None:
         left_new = batch.where(F.col(SIDE) == "L").select(left_id, key, ts, *[c for c in left_cols if c not in (left_id, key)])
         right_new = batch.where(F.col(SIDE) == "R").select(key, ts, *right_cols)
-        schema_l = StructType(left_new.schema.fields + [StructField("batch_id", LongType())])
-        schema_r = StructType(right_new.schema.fields + [StructField("batch_id", LongType())])
-        seen_l = _seen(spark, f"{state_path}/left", schema_l, batch_id)
-        seen_r = _seen(spark, f"{state_path}/right", schema_r, batch_id)
-        touched = maybe_broadcast(left_new.select(key).unionByName(right_new.select(key)).distinct())
+        touched = left_new.select(key).unionByName(right_new.select(key)).distinct()
 
-        def tagged(seen: DataFrame, new: DataFrame) -> DataFrame:
+        def tagged(side: str, new: DataFrame) -> DataFrame:
             # Arrival order: earlier batches first, then time; the struct compares in that order.
-            old = seen.join(touched, key, "left_semi").withColumn("_new", F.lit(False))
-            fresh = new.withColumn("_new", F.lit(True)).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            seen = _state(side, new).rows(spark, batch_id - 1, touched)
+            old = seen.join(maybe_broadcast(touched), key, "left_semi").withColumn("_new", F.lit(False))
+            fresh = new.withColumn("_new", F.lit(True)).withColumn("arrived", F.lit(batch_id).cast("bigint"))
             both = old.unionByName(fresh)
-            return both.withColumn("_order", F.struct(F.col("batch_id").alias("b"), F.col(ts).alias("t")))
+            return both.withColumn("_order", F.struct(F.col("arrived").alias("b"), F.col(ts).alias("t")))
 
-        changes = changelog_left_join(tagged(seen_l, left_new), tagged(seen_r, right_new), key, left_id,
-                                      "_order", "_order", left_cols, right_cols, "_new")
+        left, right = tagged("left", left_new), tagged("right", right_new)
+        changes = changelog_left_join(left, right, key, left_id, "_order", "_order", left_cols, right_cols, "_new")
         changes = changes.withColumn("change_ts", F.col("change_ts.t"))
         changes.orderBy("change_ts", "is_add").write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
-        left_new.write.mode("overwrite").parquet(f"{state_path}/left/batch_id={batch_id}")
-        right_new.write.mode("overwrite").parquet(f"{state_path}/right/batch_id={batch_id}")
+        for side, rows in (("left", left_new), ("right", right_new)):
+            _state(side, rows).add(rows.withColumn("arrived", F.lit(batch_id).cast("bigint")), batch_id)
     return _process
 
 

@@ -1,6 +1,6 @@
 """Start, run and restart streaming queries with checkpointed, exactly-once outputs.
 
-Every writer here takes a checkpoint folder.  File sinks and the keyed upsert table record
+Every writer here takes a checkpoint folder.  File sinks and merged tables record
 which batches they hold, so a query stopped at any point and started again from the same
 checkpoint neither loses nor repeats input rows.
 """
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eddy.sources.keyed import upsert_writer
+from eddy.sources.keyed import PartsTable
 
 
 def _trigger(writer, available_now: bool, interval: str | None):
@@ -32,12 +32,14 @@ def append_files(stream: DataFrame, path: str, checkpoint: str, available_now: b
     return _trigger(w, available_now, interval).start()
 
 
-def upsert_keyed(stream: DataFrame, path: str, checkpoint: str, available_now: bool = False,
-                 interval: str | None = None) -> StreamingQuery:
-    """Write a running aggregate (update mode) into a keyed table, latest value per key."""
-    w = (stream.writeStream.outputMode("update").foreachBatch(upsert_writer(path))
-         .option("checkpointLocation", checkpoint))
-    return _trigger(w, available_now, interval).start()
+def merge_into(stream: DataFrame, summary: Callable[[DataFrame], DataFrame], table: PartsTable, checkpoint: str,
+               available_now: bool = False, interval: str | None = None) -> StreamingQuery:
+    """Add a summary of each micro-batch to a table that merges them on reading.
+
+    The stream itself keeps no state, and a row counts however late it comes.
+    """
+    return for_each_batch(stream, lambda batch, batch_id: table.add(summary(batch), batch_id), checkpoint,
+                          available_now=available_now, interval=interval)
 
 
 def for_each_batch(stream: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str,

@@ -48,18 +48,3 @@ def hot_items_stream(stream: DataFrame, clock: str, item: str, size: str = "600
     """Counts per item and sliding window of ``clock``, ready for :func:`ranked_window_writer`."""
     rows = stream.where(F.col(item).isNotNull())
     return windowed(rows, clock, delay, [item], size, [F.count(F.lit(1)).alias("cnt")], slide)
-
-
-def windowed_upsert(stream: DataFrame, ts: str, size_ms: int, keys: Sequence[str], aggs: Sequence[Column],
-                    path: str, checkpoint: str, available_now: bool = False):
-    """Tumbling-window aggregates that never drop a late row: update mode re-emits a window's
-    result whenever a row (however late) changes it, and the keyed table keeps the latest.
-
-    Window state is kept for every window ever seen; use :func:`windowed` with a watermark when
-    late rows may be dropped and state must stay bounded.
-    """
-    from eddy.operators.windows import tumbling_agg
-    from eddy.streaming.jobs import upsert_keyed
-
-    agg = tumbling_agg(stream, ts, size_ms, keys, aggs)
-    return upsert_keyed(agg, path, checkpoint, available_now=available_now)

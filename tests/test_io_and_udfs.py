@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from eddy.operators.joins import cogroup_summary
 from eddy.operators.udfs import cogroup, map_partitions
-from eddy.sources.keyed import compact, read_latest, write_batch
+from eddy.sources.keyed import PartsTable, merged_by
 from eddy.sources.sinks import declare_table, insert_into, read_delimited, write_delimited, write_pair_lines
 from eddy.sources.text_files import read_side_file
 from eddy.sources.topics import to_topic_records
@@ -53,14 +53,24 @@ def test_side_file_keeps_order_repeats_and_empty_lines(spark):
     assert read_side_file(spark, os.path.join(folder, "side.txt")).first()[0] == ["hello", "world", "", "hello", "WORLD"]
 
 
-def test_keyed_table_latest_and_compaction(spark):
+def test_parts_table_merges_replays_and_folds(spark):
     path = tempfile.mkdtemp(prefix="eddy-keyed-")
-    write_batch(spark.createDataFrame([("a", 1), ("b", 2)], "k string, v bigint"), 0, path)
-    write_batch(spark.createDataFrame([("a", 5)], "k string, v bigint"), 1, path)
-    write_batch(spark.createDataFrame([("a", 7)], "k string, v bigint"), 1, path)
-    assert sorted(tuple(r) for r in read_latest(spark, path, ["k"]).collect()) == [("a", 7), ("b", 2)]
-    snap = compact(spark, path, ["k"], os.path.join(tempfile.mkdtemp(prefix="eddy-snap-"), "s"))
-    assert sorted(tuple(r) for r in snap.collect()) == [("a", 7), ("b", 2)]
+    table = PartsTable(path, "k string, v bigint", merged_by(["k"], {"v": F.sum}), bucket="k", every=4)
+    files = []
+    for n in range(14):
+        for _ in range(2 if n in (3, 7, 13) else 1):  # some batches are replayed, folding ones too
+            table.add(spark.createDataFrame([("a", 1), (f"k{n}", n)], "k string, v bigint"), n)
+        files.append(len(table.rows(spark).inputFiles()))
+    want = [("a", 14)] + [(f"k{n}", n) for n in range(14)]
+    assert sorted(tuple(r) for r in table.read(spark).collect()) == sorted(want)
+    assert max(files[8:]) <= 16 + 3 * 2
+    # A new process goes on with the same folder.
+    again = PartsTable(path, "k string, v bigint", merged_by(["k"], {"v": F.sum}), bucket="k", every=4)
+    again.add(spark.createDataFrame([("a", 5)], "k string, v bigint"), 14)
+    assert dict(tuple(r) for r in again.read(spark).collect())["a"] == 19
+    # Only the bucket of the wanted key is opened.
+    wanted = again.rows(spark, values=spark.createDataFrame([("a",)], "k string"))
+    assert "a" in {r.k for r in wanted.collect()} and wanted.count() < again.rows(spark).count()
 
 
 def test_topic_records_use_big_endian_long_keys(spark):

@@ -191,15 +191,13 @@ def test_text_files_stream_line_by_line(spark, src):
         with open(os.path.join(folder, name), "w", encoding="utf-8") as f:
             f.write("\n".join(lines) + "\n")
     from eddy.sources.text_files import scan_text_numbered, stream_lines
-    from eddy.streaming.jobs import run_until_done, upsert_keyed
+    from eddy.streaming.jobs import merge_into, run_until_done
     numbered = scan_text_numbered(spark, folder)
     assert_same_rows(spark_rows(numbered), spark_rows(rows.select("file_name", "line_no", "line")))
     out = tempfile.mkdtemp(prefix="eddy-out-")
-    run_until_done(upsert_keyed(text.running_counts(stream_lines(spark, folder)), f"{out}/t", f"{out}/c",
-                                available_now=True))
-    from eddy.sources.keyed import read_latest
-    got = read_latest(spark, f"{out}/t", ["word"], "word STRING, cnt BIGINT")
-    assert_same_rows(spark_rows(got), spark_rows(word_count(rows)))
+    table = text.count_table(f"{out}/t")
+    run_until_done(merge_into(stream_lines(spark, folder), text.running_counts, table, f"{out}/c", available_now=True))
+    assert_same_rows(spark_rows(table.read(spark)), spark_rows(word_count(rows)))
 
 
 def test_changelog_stream_orders_by_batch_then_time(spark):

@@ -195,3 +195,14 @@ def test_quarantine_is_the_rest(spark, scale):
     every = Counter((r["kafka_partition"], r["kafka_offset"]) for r in rows)
     got = Counter((r.kafka_partition, r.kafka_offset) for r in visits.visit_quarantine(spark, scale).collect())
     assert got == every - good
+
+
+def test_recent_distinct_for_requested_users(spark, data_root):
+    """Every request gets its answer: repeated, unknown, NULL and badly written users too."""
+    for scale in ("sf0.001", "odd"):
+        src = os.path.join(data_root, scale)
+        all_users = {r.user: r.approx_distinct for r in visits.visit_recent_distinct(spark, src).collect()}
+        requests = [tuple(r) for r in spark.read.parquet(f"{src}/user_lookups.parquet").select("request_id", "user_id").collect()]
+        got = visits.visit_recent_distinct_for_users(spark, src)
+        assert got.columns == ["request_id", "user_id", "approx_distinct"]
+        assert_same_rows([tuple(r) for r in got.collect()], [(i, u, all_users.get(u, 0.0)) for i, u in requests])
