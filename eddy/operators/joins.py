@@ -15,8 +15,6 @@ from eddy.operators.scan import prefix_scan
 
 # Largest row count shipped to every task by the enrichment joins.
 BROADCAST_ROW_LIMIT = 1_000_000
-# Largest control side matched by time range (each data row is tested against every range).
-ASOF_BROADCAST_LIMIT = 10_000
 
 
 def fits_broadcast(df: DataFrame, limit: int | None = None) -> bool:
@@ -110,28 +108,36 @@ def asof_running_total(data: DataFrame, data_ts: str, control: DataFrame, ctrl_t
                        ctrl_value: str, out: str = "ctrl_total") -> DataFrame:
     """Tag each data row with the sum of control values whose time is at or before its own.
 
-    A small control side becomes a table of [from, until) time ranges with their running
-    totals, broadcast and matched by range; a large one is merged with the data in one time
-    order and summed with a parallel prefix scan.  Rows before the first control value get 0.
+    The control side becomes time ranges with their running totals, listed under each time bucket that
+    they touch; a data row looks at the ranges of its own bucket only.  There are at most nine times as
+    many entries as control times.  Only the control side is ordered, so ``data`` can be a stream.
+    Rows before the first control value get 0.  Rows without a time get 0 too.
     """
-    if fits_broadcast(control, ASOF_BROADCAST_LIMIT):
-        totals = control.groupBy(ctrl_ts).agg(F.sum(ctrl_value).alias("_v"))
-        w = Window.orderBy(ctrl_ts)
-        ranges = totals.select(
-            F.col(ctrl_ts).alias("_from"),
-            F.lead(ctrl_ts).over(w).alias("_until"),
-            F.sum("_v").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_total"))
-        cond = (F.col(data_ts) >= F.col("_from")) & (F.col("_until").isNull() | (F.col(data_ts) < F.col("_until")))
-        joined = data.join(F.broadcast(ranges), cond, "left")
-        return joined.withColumn(out, F.coalesce("_total", F.lit(0)).cast("bigint")).drop("_from", "_until", "_total")
-    cols = data.columns
-    tagged = data.select(*[F.col(c) for c in cols], F.col(data_ts).alias("_t"), F.lit(1).alias("_side"),
-                         F.lit(None).cast("bigint").alias("_v"), F.monotonically_increasing_id().alias("_id"))
-    ctrl = control.select(*[F.lit(None).cast(data.schema[c].dataType).alias(c) for c in cols],
-                          F.col(ctrl_ts).alias("_t"), F.lit(0).alias("_side"),
-                          F.col(ctrl_value).cast("bigint").alias("_v"), F.lit(None).cast("bigint").alias("_id"))
-    scanned = prefix_scan(tagged.unionByName(ctrl), ["_t", "_side", "_id"], "_v", "sum", out, inclusive=True)
-    return scanned.where(F.col("_side") == 1).select(*cols, F.col(out).cast("bigint").alias(out))
+    totals = control.where(F.col(ctrl_ts).isNotNull()).groupBy(F.unix_micros(ctrl_ts).alias("_from")).agg(
+        F.sum(ctrl_value).cast("bigint").alias("_v"))
+    if fits_broadcast(totals):
+        w = Window.orderBy("_from")
+        ranges = totals.select("_from", F.lead("_from").over(w).alias("_until"),
+                               F.sum("_v").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_total"))
+    else:
+        summed = prefix_scan(totals, ["_from"], "_v", "sum", "_total", inclusive=True)
+        ranges = prefix_scan(summed, [F.col("_from").desc()], "_from", "min", "_until")
+    first, last, n, total = totals.agg(F.min("_from"), F.max("_from"), F.count("*"), F.sum("_v")).first()
+    if not n:
+        return data.withColumn(out, F.lit(0).cast("bigint"))
+    width = F.lit(max((last - first) // (8 * n), 1))
+
+    def bucket(t: Column) -> Column:
+        return F.floor((t - F.lit(first)) / width).cast("bigint")
+
+    # The last range has no end; its rows are told by their time alone.
+    listed = ranges.where("_until IS NOT NULL").select(
+        "_from", "_until", "_total", F.explode(F.sequence(bucket(F.col("_from")), bucket(F.col("_until")))).alias("_bucket"))
+    time = F.unix_micros(data_ts)
+    here = (bucket(time) == F.col("_bucket")) & (time >= F.col("_from")) & (time < F.col("_until"))
+    joined = data.join(maybe_broadcast(listed), here, "left")
+    value = F.when(time >= F.lit(last), F.lit(total)).otherwise(F.coalesce("_total", F.lit(0))).cast("bigint")
+    return joined.withColumn(out, value).drop("_from", "_until", "_total", "_bucket")
 
 
 def cogroup_summary(left: DataFrame, right: DataFrame, key: str, right_value: str,

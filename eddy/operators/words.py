@@ -30,6 +30,21 @@ def word_count(lines: DataFrame, text: str = "line", lower: bool = True, keep_em
     return tokens(lines, text, lower, keep_empty).groupBy("word").agg(F.count(F.lit(1)).alias(out))
 
 
+def line_index(lines: DataFrame, file: str, line_no: str, text: str = "line", block: int = 100_000) -> DataFrame:
+    """word, file, cnt, line_nos: for each word and file, its occurrences and the lines that hold it, in order.
+
+    Words are lower-cased.  Occurrences combine map-side, and the numbers of a very frequent word are put in
+    order by blocks of ``block`` lines in separate tasks; only finished lists meet in the last step.
+    """
+    found = lines.select(file, line_no, F.explode(word_tokens(text)).alias("word"))
+    per_line = found.groupBy("word", file, line_no).agg(F.count(F.lit(1)).alias("_n"))
+    per_block = per_line.groupBy("word", file, F.floor(F.col(line_no) / block).alias("_block")).agg(
+        F.sum("_n").alias("_n"), F.array_sort(F.collect_list(line_no)).alias("_lines"))
+    whole = per_block.groupBy("word", file).agg(
+        F.sum("_n").alias("cnt"), F.array_sort(F.collect_list(F.struct("_block", "_lines"))).alias("_blocks"))
+    return whole.select("word", file, "cnt", F.flatten("_blocks._lines").alias("line_nos"))
+
+
 def vocabulary(lines: DataFrame, text: str = "line", lower: bool = False, keep_empty: bool = True) -> DataFrame:
     """Distinct tokens."""
     return tokens(lines, text, lower, keep_empty).distinct()

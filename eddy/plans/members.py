@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from eddy.operators.changelog import changelog_left_join
 from eddy.operators.joins import all_pairs, cogroup_summary, enrich_with_list, maybe_broadcast, padded_join
 from eddy.operators.parse import members, members_with_status
+from eddy.operators.sessions import periods
 from eddy.sources.tables import read_table
 
 MEMBER_COLS = ["kafka_offset", "member_id", "name", "dept_id"]
@@ -137,6 +138,12 @@ def latest_members(m: DataFrame) -> DataFrame:
         F.col("_l.kafka_offset").alias("kafka_offset"))
 
 
+def member_dept_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods during which each member kept the same name and department."""
+    found = periods(member_rows(spark, data_dir), "member_id", "kafka_offset", "broker_ts", ["name", "dept_id"])
+    return found.withColumnsRenamed({"from_order": "from_offset", "n_rows": "n_lines"})
+
+
 def dept_cogroup_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per dept_id on either side: member row count and sorted department names."""
     m = member_rows(spark, data_dir).select("dept_id")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from eddy.functions.text import is_blank, word_tokens
 from eddy.operators.joins import enrich_with_list
-from eddy.operators.words import line_stats, stop_word_hits, stop_words, tokens, vocabulary, word_count, word_count_without
+from eddy.operators.words import line_index, line_stats, stop_word_hits, stop_words, tokens, vocabulary, word_count, word_count_without
 from eddy.session import run_dir
 from eddy.sources.keyed import PartsTable, merged_by
 from eddy.sources.sinks import write_pair_lines
@@ -101,6 +101,11 @@ def line_token_stats(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.col("n_tokens").cast("int"), "tokens", "first_token", "last_token")
 
 
+def word_line_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search index of the text files: for every word and file, its count and the lines that hold it."""
+    return line_index(read_table(spark, data_dir, "text_lines"), "file_name", "line_no")
+
+
 # ---------------------------------------------------------------------------------------------
 # Streaming jobs.
 

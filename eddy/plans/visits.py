@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddy.functions.time import epoch_ms
+from eddy.operators.companions import companions
 from eddy.operators.hot_items import top_items
 from eddy.operators.lateness import is_late, with_watermark_before
 from eddy.operators.parse import payload_fields, visits, visits_with_status
 from eddy.operators.joins import maybe_broadcast
+from eddy.operators.sessions import sessions
 from eddy.operators.sketches import (
     bucket_sketch_agg,
     bucket_sketches,
@@ -32,6 +34,7 @@ RECORD_ID = ["topic", "kafka_partition", "kafka_offset"]
 BUCKET_MS = 20_000
 RECENT_BUCKETS = 180
 LATENESS_DELAY_MS = 10_000
+SESSION_GAP_MS = 1_800_000
 OUTPUT_TOPIC = "visits-clean"
 
 
@@ -185,6 +188,21 @@ def visit_dedup_redeliveries(spark: SparkSession, data_dir: str, out_dir: str |
     return spark.read.schema(read_table(spark, data_dir, "visit_messages").schema).parquet(f"{out}/records")
 
 
+def visit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's visits split into sessions, with more than 30 minutes between them.  Redelivered
+    records count once."""
+    v = visits(dedup_records(records(spark, data_dir)))
+    found = sessions(v, "user", "broker_ts", "payload", SESSION_GAP_MS)
+    return found.withColumnsRenamed({"n_rows": "n_visits", "n_items": "n_payloads"})
+
+
+def hotel_companions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each hotel, the five other hotels that most of its visitors also visited."""
+    v = visits(records(spark, data_dir), keep=()).distinct()
+    hotel, _, _ = payload_fields(F.col("payload"))
+    return companions(v.select("user", hotel.alias("hotel")), "user", "hotel", 5)
+
+
 def visit_lateness_by_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic partition: distinct records, and how many would be late for 20 s windows under
     a 10 s watermark advanced in offset order within the partition."""

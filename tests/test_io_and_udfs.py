@@ -74,9 +74,9 @@ def test_parts_table_merges_replays_and_folds(spark):
 
 
 def test_topic_records_use_big_endian_long_keys(spark):
-    df = spark.createDataFrame([(1538359882000, "7_4187"), (-5, "x")], "ms bigint, v string")
+    df = spark.createDataFrame([(1771200301250, "7_4187"), (-5, "x")], "ms bigint, v string")
     got = [tuple(r) for r in to_topic_records(df, "v", "out", key_ms="ms").collect()]
-    assert got == [(struct.pack(">q", 1538359882000), "7_4187", "out"), (struct.pack(">q", -5), "x", "out")]
+    assert got == [(struct.pack(">q", 1771200301250), "7_4187", "out"), (struct.pack(">q", -5), "x", "out")]
 
 
 def test_map_partitions_sets_up_once_per_task(spark):

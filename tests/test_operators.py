@@ -58,17 +58,17 @@ def test_blank_lines(spark):
 
 
 def test_metric_lines_lenient(spark):
-    base = 1538359882000
-    rows = [("(ann,5,1538359882000)", 0, 1), ("( bob ,-12,1538359886000)", 0, 2), ("(cat,x,1538359887000)", 0, 3),
-            ("(dan, 5,1538359888000)", 0, 4), (" \t ", 0, 5), (",,", 0, 6), (None, 0, 7), ("(eve,1)", 0, 8),
-            ("(fay,1,9223372036854775807)", 0, 9)]
+    base = 1771200345600
+    rows = [("(ann,5,1771200301250)", 0, 1), ("( bob ,-12,1771200399999)", 0, 2), ("(cat,x,1771200310000)", 0, 3),
+            ("(dan, 5,1771200320000)", 0, 4), (" \t ", 0, 5), (",,", 0, 6), (None, 0, 7), ("(eve,1)", 0, 8),
+            ("(fay,1,9223372036854775807)", 0, 9), ("(lin \u0085,1,7)", 0, 10), ("(gus,1,9223372036854775808)", 0, 11)]
     df = spark.createDataFrame(rows, "line string, kafka_partition int, kafka_offset bigint").withColumn(
         "broker_ts", F.timestamp_millis(F.lit(base + 60000)))
     got = {r.kafka_offset: (r.etime, r.name, r.num, r.is_malformed) for r in metrics_lenient(df).collect()}
     fb = base + 60000
-    assert got == {1: (1538359882000, "ann", 5, False), 2: (1538359886000, "bob", -12, False),
+    assert got == {1: (1771200301250, "ann", 5, False), 2: (1771200399999, "bob", -12, False),
                    3: (fb, "cat", 0, True), 4: (fb, "dan", 0, True), 6: (fb, "", 0, True), 8: (fb, "eve", 0, True),
-                   9: (fb, "fay", 0, True)}
+                   9: (9223372036854775807, "fay", 1, False), 10: (7, "lin \u0085", 1, False), 11: (fb, "gus", 0, True)}
 
 
 @pytest.mark.parametrize("how", ["max", "sum"])
@@ -153,9 +153,10 @@ def test_padded_joins(spark, monkeypatch, bound):
 
 @pytest.mark.parametrize("limit", [None, 0])
 def test_asof_running_total(spark, monkeypatch, limit):
+    """Control values of any number: with a limit of 0, no side table counts as small."""
     if limit is not None:
         import eddy.operators.joins as joins
-        monkeypatch.setattr(joins, "ASOF_BROADCAST_LIMIT", limit)
+        monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", limit)
     data = spark.createDataFrame([(i, i * 10) for i in range(12)], "id int, t bigint").withColumn(
         "ts", F.timestamp_millis("t"))
     ctrl = spark.createDataFrame([(15, 1), (30, 2), (30, 3), (70, -4)], "c bigint, v bigint").withColumn(
