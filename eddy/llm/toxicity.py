@@ -35,7 +35,8 @@ DISCOUNT = 0.75
 SHARE = 50
 #: Log-likelihood difference from which a word of a toxic document is learned from.
 TELLING = 1.0
-#: Largest number of labelled documents that the logistic curve is fitted on.
+#: About how many labelled documents the models learn from, and the logistic curve is fitted on, at most.
+MAX_LEARNT = 500_000
 MAX_FITTED = 50_000
 
 #: Symbols: 0 before the word, 1-26 letters, 27 digits, 28 other ASCII, 29-31 bytes of other letters.
@@ -176,6 +177,13 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, steps: int = 50) -> tuple[float,
     return float(w[0]), float(w[1])
 
 
+def _bounded(known: DataFrame, chosen: Column, most: int) -> DataFrame:
+    """The labelled ids that fit a condition, or about ``most`` of them, spread by hash."""
+    found = known.where(chosen)
+    share = int(min(most / max(found.count(), 1), 1) * 1_000_000)
+    return found.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share)
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, calibrate: Column, id_col: str = "doc_id",
                    text_col: str = "text", label_col: str = "toxic", threshold: float = 0.3) -> DataFrame:
     """One row per row of ``docs``: ``id_col``, ``score`` from 0 to 1, and ``predicted``.
@@ -183,7 +191,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, calibrate:
     ``labels`` has ``id_col`` and ``label_col`` (1 toxic, 0 ordinary).  ``learn`` and ``calibrate``
     are conditions on the id, here named ``id``, that choose the labelled rows for the models and
     for the curve; they should not overlap.  Ids with several labels count as toxic if one says so;
-    null labels are ignored.  Null, empty and blank texts give no evidence and get the curve's value
+    null labels are ignored.  Of many labelled documents, about ``MAX_LEARNT`` and ``MAX_FITTED`` are used.
+    Null, empty and blank texts give no evidence and get the curve's value
     for that.  Without labels of both classes the evidence is 0 or uncalibrated.  Repeated rows stay
     repeated; other columns are ignored.
     """
@@ -192,7 +201,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, calibrate:
     known = (labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic"))
              .where("toxic IS NOT NULL").groupBy("id").agg(F.max("toxic").alias("toxic")))
     path = run_dir(spark, "labelled-texts")
-    (source.where(learn | calibrate).join(known.where(learn | calibrate), "id")
+    known = known.checkpoint()
+    known = _bounded(known, learn, MAX_LEARNT).unionByName(_bounded(known, calibrate & ~learn, MAX_FITTED))
+    # The bounds above keep this broadcast within some 10 MB.
+    (source.join(F.broadcast(known), "id")
      .withColumn("part", F.when(~learn, "calibrate").when(F.col("toxic") == 1, "toxic").otherwise("ordinary"))
      .write.partitionBy("part").parquet(path))
     labelled = spark.read.schema("id long, text string, toxic int, part string").parquet(path)
@@ -206,8 +218,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, calibrate:
     counts[1, np.searchsorted(codes, kept)] = again[1]
     table = spark.sparkContext.broadcast(Differences(codes, counts, backoff))
 
-    sample = (labelled.where("part = 'calibrate'").orderBy(F.xxhash64("id"), "id").limit(MAX_FITTED)
-              .select(F.col("toxic").cast("long").alias("id"), "text")
+    sample = (labelled.where("part = 'calibrate'").select(F.col("toxic").cast("long").alias("id"), "text")
               .mapInArrow(_judge(table), "id long, evidence double").toArrow())
     slope, offset = fit_logistic(sample["evidence"].to_numpy(), sample["id"].to_numpy().astype(float))
     score = 1 / (1 + F.exp(-(F.col("evidence") * slope + offset)))
