@@ -101,21 +101,22 @@ class WindowStream:
         batch.unpersist()
 
     def results(self, spark: SparkSession, at_end: bool = True) -> DataFrame:
-        """All windows written so far; with ``at_end``, also those open or held back if the input ends here."""
+        """All windows that the watermark of the rows read so far has passed, rows held back included; with
+        ``at_end``, also the windows still open, as if the input ended here."""
         try:
             found = spark.read.schema(self.window_schema).parquet(f"{self.path}/windows").drop("batch_id")
         except AnalysisException:
             found = spark.createDataFrame([], self.window_schema)
         version = self.clock.latest(spark)
-        if not at_end or version < 0:
+        if version < 0 or (self.order is None and not at_end):
             return found
         if self.order is None:
-            partials, before = self.open.read(spark, version), self.clock.read(spark, version).first()["max_ms"]
+            partials, before, after = self.open.read(spark, version), self.clock.read(spark, version).first()["max_ms"], None
         else:
-            partials, before, _ = self._advance(self.order.waiting(spark, version), version)
+            partials, before, after = self._advance(self.order.waiting(spark, version), version)
             partials = partials.checkpoint()
         last = run_dir(spark, "open-windows")
-        self.windows(partials, self._watermark(before), None).write.parquet(last)
+        self.windows(partials, self._watermark(before), None if at_end else self._watermark(after)).write.parquet(last)
         return found.unionByName(spark.read.schema(self.window_schema).parquet(last))
 
 
