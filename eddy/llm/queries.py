@@ -19,7 +19,7 @@ from eddy.llm.repeated_passages import remove_repeated_passages
 from eddy.llm.toxicity import score_toxicity
 from eddy.llm.url_filter import filter_urls
 from eddy.llm.vector_codes import codebook_digest, encode_vectors, label_errors
-from eddy.llm.warc import read_archives, write_archives
+from eddy.llm.warc import store_records, write_archives
 from eddy.session import run_dir
 
 URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
@@ -46,9 +46,12 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_archive_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every page written to WARC archives and read back, with payload digests."""
+    """Every page written to WARC archives and read back, with payload digests.
+
+    Damaged parts are logged in the partition ``quarantined=true`` of the table of records.
+    """
     archives = write_archives(_table(spark, data_dir, "pages"), run_dir(spark, "archives"))
-    return read_archives(archives, payloads=False).where("reason IS NULL").select(
+    return store_records(archives, run_dir(spark, "archive-records"), payloads=False).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 

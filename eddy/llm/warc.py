@@ -22,11 +22,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eddy.llm.native_text import broadcast_if_small
 from eddy.session import run_dir
 
 #: Payloads of fewer bytes are always stored whole.
 LEAST_SHARED = 100
 CHUNK = 1 << 20
+#: Archives are dealt to as many tasks as there are archives, up to this number.
+MOST_TASKS = 20_000
 
 _MEMBER, _VERSION = b"\x1f\x8b\x08", b"WARC/1."
 _START = re.compile(rb"\x1f\x8b\x08|WARC/1\.")
@@ -203,7 +206,7 @@ def _write(folder: str, date: str):
             for batch in batches:
                 for page_id, url, html, digest, least in zip(*(batch[c] for c in ("id", "url", "html", "digest", "least")), strict=True):
                     payload, page_id, least, url = html.as_py().encode(), page_id.as_py(), least.as_py(), url.as_py()
-                    whole = len(payload) < LEAST_SHARED or page_id == least
+                    whole = least is None or page_id == least
                     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
                     record = record_bytes({
                         "WARC-Type": "response" if whole else "revisit", "WARC-Record-ID": _uri(page_id), "WARC-Date": date,
@@ -226,14 +229,16 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2000-01-01T00:00:
 
     ``folder`` is a URI or path that all executors share.  Of records with equal payloads of at
     least ``LEAST_SHARED`` bytes, those with the smallest id are responses, the others revisits.
-    Null pages have an empty payload.  A task that is repeated writes a new file, and only the
+    Null pages have an empty payload.  Pages stay where they are read: only digests are shuffled, unless
+    more than a million payloads repeat.  A task that is repeated writes a new file, and only the
     files of successful tasks are returned (``archive``, ``n_records``).
     """
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.coalesce(html_col, F.lit("")).alias("html"))
     rows = rows.withColumn("digest", F.sha2("html", 256))
-    least = rows.groupBy("digest").agg(F.min("id").alias("least"))
-    manifest = run_dir(pages.sparkSession, "archives-written")
-    (rows.join(least, "digest").select("id", "url", "html", "digest", "least")
+    manifest, equal = run_dir(pages.sparkSession, "archives-written"), run_dir(pages.sparkSession, "equal-payloads")
+    (rows.where(F.octet_length("html") >= LEAST_SHARED).groupBy("digest").agg(F.min("id").alias("least"), F.count("*").alias("n"))
+     .where("n > 1").drop("n").write.parquet(equal))
+    (rows.join(broadcast_if_small(pages.sparkSession.read.parquet(equal)), "digest", "left").select("id", "url", "html", "digest", "least")
      .mapInArrow(_write(folder, date), "archive string, n_records long").write.parquet(manifest))
     return pages.sparkSession.read.parquet(manifest)
 
@@ -272,7 +277,18 @@ def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
                 rows, size = [], 0
         if rows:
             yield pa.RecordBatch.from_pylist(rows, schema)
-    return archives.select("archive").repartition("archive").mapInArrow(run, _RECORD)
+    return archives.select("archive").repartition(max(1, min(archives.count(), MOST_TASKS))).mapInArrow(run, _RECORD)
+
+
+def store_records(archives: DataFrame, folder: str, payloads: bool = True) -> DataFrame:
+    """Read archives once into a table in the new ``folder``; return its valid records.
+
+    The table's partition ``quarantined=true`` logs the gaps: archive, bytes ``begin`` to ``end`` and ``reason``.
+    """
+    found = read_archives(archives, payloads)
+    found.withColumn("quarantined", F.col("reason").isNotNull()).write.partitionBy("quarantined").parquet(folder)
+    stored = archives.sparkSession.read.schema(f"{_RECORD}, quarantined boolean").parquet(folder)
+    return stored.where("NOT quarantined").drop("quarantined", "reason")
 
 
 def _arrow_schema() -> pa.Schema:
