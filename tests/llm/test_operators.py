@@ -178,6 +178,19 @@ def test_fuzzy_lines_find_replaced_words(spark):
     assert sum(got[2 * k + 1] for k in range(400)) >= 390
 
 
+def test_near_lines_are_found_if_all_they_share_is_a_crowded_phrase(spark):
+    rows = []
+    for k in range(90):
+        line = "scih tcih ucih vcih".split() + [letters(f"w{k}x{i}") for i in range(12)]
+        rows.append((k, " ".join(line)))
+        for at in (4, 8, 12):
+            line[at] = letters(f"y{k}x{at}")
+        if k % 3 == 0:
+            rows.append((1000 + k, " ".join(line)))
+    got = {r.doc_id: r.lines_removed for r in remove_fuzzy_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {k for k, n in got.items() if n} == {1000 + k for k in range(0, 90, 3)}
+
+
 def test_archives_round_trip(spark):
     page = "<p>" + "é" * 90
     rows = [(3, "http://a.example/", page), (1, None, page), (2, "u", "x"), (4, "u", "x"), (5, "u", None), (None, "u", page)]
