@@ -18,6 +18,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import line_dedup
 from eddy.llm.components import connected_components
 from eddy.llm.decontaminate import find_leaks
 from eddy.llm.fuzzy_lines import remove_fuzzy_lines
@@ -178,7 +179,8 @@ def test_fuzzy_lines_find_replaced_words(spark):
     assert sum(got[2 * k + 1] for k in range(400)) >= 390
 
 
-def test_near_lines_are_found_if_all_they_share_is_a_crowded_phrase(spark):
+def lines_with_a_common_phrase() -> list[tuple[int, str]]:
+    """90 lines that quote one phrase; near copies with ids from 1000 share no other run of four words with theirs."""
     rows = []
     for k in range(90):
         line = "scih tcih ucih vcih".split() + [letters(f"w{k}x{i}") for i in range(12)]
@@ -187,8 +189,17 @@ def test_near_lines_are_found_if_all_they_share_is_a_crowded_phrase(spark):
             line[at] = letters(f"y{k}x{at}")
         if k % 3 == 0:
             rows.append((1000 + k, " ".join(line)))
-    got = {r.doc_id: r.lines_removed for r in remove_fuzzy_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert {k for k, n in got.items() if n} == {1000 + k for k in range(0, 90, 3)}
+    return rows
+
+
+def test_near_lines_are_found_if_all_they_share_is_a_crowded_phrase(spark):
+    docs = spark.createDataFrame(lines_with_a_common_phrase(), "doc_id long, text string")
+    assert {r.doc_id for r in remove_fuzzy_lines(docs).where("lines_removed > 0").collect()} == {1000 + k for k in range(0, 90, 3)}
+
+
+def test_text_pipeline_drops_documents_whose_lines_all_nearly_repeat_others(spark):
+    docs = spark.createDataFrame(lines_with_a_common_phrase(), "doc_id long, text string")
+    assert {r.doc_id for r in line_dedup(spark, docs, "").collect()} == set(range(90))
 
 
 def test_archives_round_trip(spark):
