@@ -179,6 +179,17 @@ def test_fuzzy_lines_find_replaced_words(spark):
     assert sum(got[2 * k + 1] for k in range(400)) >= 390
 
 
+def test_near_lines_are_found_wherever_their_words_differ(spark):
+    """Every fifth word is replaced, which leaves few runs of words in common."""
+    rng, rows = random.Random(10), []
+    for k in range(600):
+        line = list(map(letters, words(rng, 40)))
+        near = [letters(f"z{k}x{i}") if i % 5 == 4 else word for i, word in enumerate(line)]
+        rows += [(2 * k, " ".join(line)), (2 * k + 1, " ".join(near))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id for r in remove_fuzzy_lines(docs).where("lines_removed > 0").collect()} == set(range(1, 1200, 2))
+
+
 def lines_with_a_common_phrase() -> list[tuple[int, str]]:
     """90 lines that quote one phrase; near copies with ids from 1000 share no other run of four words with theirs."""
     rows = []
