@@ -12,6 +12,7 @@ import random
 import time
 from collections import Counter
 from hashlib import sha256
+from zlib import crc32
 
 import numpy as np
 import pytest
@@ -21,7 +22,7 @@ from tokenizers import Tokenizer
 from corpus_pipeline import line_dedup
 from eddy.llm.components import connected_components
 from eddy.llm.decontaminate import find_leaks
-from eddy.llm.fuzzy_lines import remove_fuzzy_lines
+from eddy.llm.fuzzy_lines import _buckets, line_groups, remove_fuzzy_lines
 from eddy.llm.html_blocks import blocks
 from eddy.llm.main_text import extract_main_text
 from eddy.llm.ngram_jaccard import similar_documents
@@ -386,3 +387,19 @@ def test_empty_tables(spark):
     assert read_archives(write_archives(pages, run_dir(spark, "none"))).count() == 0
     assert find_leaks(none, spark.createDataFrame([], "item_id long, text string")).count() == 0
     assert score_toxicity(none, spark.createDataFrame([], "doc_id long, toxic int"), F.lit(True), F.lit(False)).count() == 0
+
+
+def test_a_phrase_quoted_by_many_lines_does_not_pair_them_all_up(spark, tmp_path):
+    """Every second of 400 lines also has a near copy, which is found by what the lines hold besides the phrase."""
+    rng, phrase = random.Random(11), [letters(f"q{i}") for i in range(8)]
+    lines = []
+    for k in range(400):
+        line = [letters(f"v{k}x{i}") for i in range(30)]
+        line[k % 20:k % 20] = phrase
+        near = [letters(f"n{k}") if i == k % 38 else word for i, word in enumerate(line)]
+        lines += [line, near] if k % 2 else [line]
+    rng.shuffle(lines)
+    table = spark.createDataFrame([(k, [crc32(w.encode()) % 2**26 for w in line]) for k, line in enumerate(lines)], "line long, words array<int>")
+    shared = _buckets(table, 80, str(tmp_path))
+    assert shared.agg(F.max("n")).first()[0] == 2
+    assert line_groups(table, 80).count() == 200
