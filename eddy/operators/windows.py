metric_minute_max: keep the parsing of lines out of the filter

Symptom: metric_minute_max used about 100 microseconds of CPU on every metric line.
Evidence: The plan's filter for rows without a window named the row's time a dozen times, each time with the whole parsing of the line, and a filter computes every repeat again.
Fix: Tumbling windows on 64-bit times drop such rows after grouping, so the parsing stands only in the projection, which shares it. Results are the same, also for times that no timestamp can hold. metric_minute_min and metric_minute_avg use the same code.
Effect: at 1 GB of input CPU 829 -> 114 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 70 -> 5 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4151 -> 179 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 239 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 753 -> 112 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 64 -> 5 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -29,19 +29,22 @@ def with_tumbling(df: DataFrame, ts: Column | str, size_ms: int, ms: bool = Fals
     t = (F.col(ts) if isinstance(ts, str) else ts) if ms else _ms(ts)
     start = floor_ms(t, size_ms)
     return (df.withColumn("window_start", ms_to_ts(start))
-            .withColumn("window_end", ms_to_ts(start + F.lit(size_ms))))
+            .withColumn("window_end", ms_to_ts(F.try_add(start, F.lit(size_ms)))))
 
 
 def tumbling_agg(df: DataFrame, ts: Column | str, size_ms: int, keys: Sequence[str],
                  aggs: Sequence[Column], ms: bool = False) -> DataFrame:
     """Group rows by ``keys`` and tumbling window; one row per non-empty window and key.
 
-    Rows whose window no TIMESTAMP can hold (with ``ms=True``) belong to no window.
+    Rows whose window no TIMESTAMP can hold (with ``ms=True``) belong to no window.  They are dropped
+    after grouping: Spark would move a condition on the rows below the parsing that gave ``ts``, and
+    parse each row again for every time the condition names it.
     """
     w = with_tumbling(df, ts, size_ms, ms)
-    if ms:
-        w = w.where("window_start IS NOT NULL AND window_end IS NOT NULL")
-    return w.groupBy(*keys, "window_start", "window_end").agg(*aggs)
+    if not ms:
+        return w.groupBy(*keys, "window_start", "window_end").agg(*aggs)
+    end = F.max(F.when(F.col("window_start").isNotNull(), F.col("window_end"))).alias("window_end")
+    return w.groupBy(*keys, "window_start").agg(end, *aggs).where("window_end IS NOT NULL")
 
 
 def pane_sums(df: DataFrame, ts: Column | str, slide_ms: int, size_ms: int, keys: Sequence[str],

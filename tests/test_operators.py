@@ -19,7 +19,7 @@ from eddy.operators.lateness import is_late, open_sliding_windows, with_watermar
 from eddy.operators.parse import metrics_lenient, strict_json
 from eddy.operators.ranking import top_k, top_n_per_group
 from eddy.operators.scan import prefix_scan, row_numbers
-from eddy.operators.windows import sliding_sums
+from eddy.operators.windows import sliding_sums, tumbling_agg
 from eddy.operators.words import stop_word_hits
 from eddy.plans.purchases import TOTALS_SQL
 
@@ -96,6 +96,22 @@ def test_row_numbers_are_dense_and_ordered(spark):
     assert [(g[1], g[2]) for g in got] == want and [g[0] for g in got] == list(range(1, 301))
 
 
+def test_tumbling_windows_of_any_64_bit_time(spark):
+    most, size = 9223372036854775, 60_000  # epoch milliseconds that a TIMESTAMP can hold, on both sides of 0
+    first, last = -(most // size) * size, most // size * size
+    times = [0, 0, 59_999, 60_000, -1, None, 2**63 - 1, -2**63, first, first - 1, first - size - 1, last - 1, last, most, most + 1]
+    df = spark.createDataFrame([(k, t, i) for i, t in enumerate(times) for k in ("a", None)], "k string, t bigint, v int")
+    want = defaultdict(list)
+    for i, t in enumerate(times):
+        if t is not None and first <= t < last:
+            for k in ("a", None):
+                want[k, t // size * size].append(i)
+    out = tumbling_agg(df, "t", size, ["k"], [F.min("v").alias("low"), F.count("v").alias("n")], ms=True)
+    assert out.columns == ["k", "window_start", "window_end", "low", "n"]
+    got = out.select("k", F.unix_millis("window_start"), F.unix_millis("window_end"), "low", "n").collect()
+    assert sorted(map(str, map(tuple, got))) == sorted(str((k, s, s + size, min(v), len(v))) for (k, s), v in want.items())
+
+
 def test_sliding_sums_match_brute_force(spark):
     rnd = random.Random(3)
     rows = [(rnd.choice(["x", "y", "z", ""]), rnd.randint(0, 60_000)) for _ in range(400)] + [("x", 10_000), ("x", 9_999)]

@@ -49,3 +49,9 @@ def test_scans_read_only_needed_columns(spark, data_dir):
     plan = plan_text(edits.edit_even_diff_2s(spark, data_dir))
     schema = re.search(r"ReadSchema: struct<([^>]*)>", plan).group(1)
     assert sorted(f.split(":")[0] for f in schema.split(",")) == ["byte_diff", "edit_ts"]
+
+
+@pytest.mark.parametrize("job", [metrics.metric_minute_min, metrics.metric_minute_max, metrics.metric_minute_avg], ids=lambda j: j.__name__)
+def test_filters_do_not_parse_metric_lines(spark, data_dir, job):
+    filters = re.findall(r"Filter (.*)", plan_text(job(spark, data_dir)))
+    assert filters and not [f for f in filters if "split(" in f]
