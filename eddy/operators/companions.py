hotel_companions: shuffle lists of items instead of their pairs

Symptom: hotel_companions wrote about eight times its input to shuffle files, and spilled.
Evidence: 206 of 249 MB came from one stage, which sent 28 million partial counts of item pairs: users were dealt to tasks at random, so every task met nearly every pair and had little to add up.
Fix: Items are hashed into groups, and a task gets the items of two groups from all users. It counts its pairs completely, so they are not shuffled. With far more partitions than such tasks, users are also dealt into shares whose counts are added up. Results are the same.
Effect: at 1 GB of input CPU 1251 -> 1028 s, shuffle 1.47 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 51 -> 49 s, peak JVM execution memory of a task 742 -> 428 MB; at 6 GB of input CPU 7169 -> 4977 s, shuffle 3.92 -> 4.67 GB, spill 0.16 -> 0.00 GB, read 0.90 -> 0.90 GB, longest task 265 -> 108 s, peak JVM execution memory of a task 889 -> 587 MB; with hot keys, at 1 GB of input CPU 1452 -> 1227 s, shuffle 1.47 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 52 -> 55 s, peak JVM execution memory of a task 742 -> 428 MB.

@@ -10,31 +10,45 @@ from eddy.session import work_dir
 
 #: Items of one user that are paired up in one go.
 BLOCK_ITEMS = 256
+#: Groups of items at most.  Each group more shuffles every item once more, but leaves fewer pairs to a task.
+MAX_GROUPS = 8
 
 
 def companions(rows: DataFrame, user: str, item: str, n: int) -> DataFrame:
     """item, companion, n_users, rnk: the ``n`` other items that most users of an item also have.
 
-    Every user counts once per pair, ties go to the smaller companion, and NULLs are ignored.  The items of
-    a user are dealt into blocks, and each pair of blocks is a row of its own, so the pairs of a very
-    active user are counted by many tasks.
+    Every user counts once per pair, ties go to the smaller companion, and NULLs are ignored.
+
+    Items are hashed into groups, and any two groups make a tile.  A task gets the items of one tile from all
+    users, or from a share of them when the session has many more partitions than there are tiles.  So lists of
+    items are shuffled instead of their pairs, and equal pairs meet in few tasks.  The items of a user are dealt
+    into blocks within the groups, so the pairs of a very active user are counted by many tasks.
     """
     work_dir(rows.sparkSession)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    groups = next(g for g in range(1, MAX_GROUPS + 1) if g == MAX_GROUPS or g * (g + 1) // 2 >= tasks)
+    n_tiles = groups * (groups + 1) // 2
+    shares = max(1, tasks // n_tiles)
+
     owned = rows.select(F.col(user).alias("_user"), F.col(item).alias("_item")).dropna().distinct().checkpoint()
     sizes = owned.groupBy("_user").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
-    dealt = owned.join(sizes, "_user").withColumn("_blocks", F.ceil(F.col("_n") / BLOCK_ITEMS).cast("int"))
-    blocks = dealt.groupBy("_user", "_blocks", F.pmod(F.xxhash64("_item"), F.col("_blocks")).cast("int").alias("_block")).agg(
+    n_blocks = F.ceil(F.col("_n") / (BLOCK_ITEMS * groups)) * groups
+    blocks = owned.join(sizes, "_user").groupBy("_user", F.pmod(F.xxhash64("_item"), n_blocks).cast("int").alias("_block")).agg(
         F.collect_list("_item").alias("_items"))
-    last = F.col("_blocks") - 1
-    left = blocks.select("_user", F.col("_block").alias("_i"), F.explode(F.sequence("_block", last)).alias("_j"), F.col("_items").alias("_a"))
-    right = blocks.select("_user", F.explode(F.sequence(F.lit(0), F.col("_block"))).alias("_i"), F.col("_block").alias("_j"),
-                          F.col("_items").alias("_b"))
-    # Few bytes, but many pairs: keep the rows in as many tasks as the session has partitions.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tiles = left.join(right, ["_user", "_i", "_j"]).repartition(tasks, "_user", "_i", "_j")
-    pairs = (tiles.select("_i", "_j", F.explode("_a").alias("_a"), "_b").select("_i", "_j", "_a", F.explode("_b").alias("_b"))
-             .where("_a < _b OR (_i < _j AND _a > _b)"))
-    counts = pairs.groupBy(F.least("_a", "_b").alias("_a"), F.greatest("_a", "_b").alias("_b")).agg(F.count(F.lit(1)).alias("n_users"))
+
+    left = blocks.select("_user", F.col("_block").alias("_i"), F.col("_items").alias("_a"))
+    right = blocks.select("_user", F.col("_block").alias("_j"), F.col("_items").alias("_b"))
+    # A block belongs to the group of its number modulo the groups.  Tiles count from 0: (0, 0), (0, 1), (1, 1), (0, 2) ...
+    low, high = (f(F.col("_i") % groups, F.col("_j") % groups) for f in (F.least, F.greatest))
+    task = (high * (high + 1) / 2 + low) * shares + F.pmod(F.xxhash64("_user"), F.lit(shares))
+    tiles = (left.join(right, "_user").where("_i < _j OR (_i = _j AND size(_a) > 1)")
+             .select(task.cast("int").alias("_task"), (F.col("_i") < F.col("_j")).alias("_apart"), "_a", "_b")
+             .repartitionById(n_tiles * shares, "_task"))
+    pairs = (tiles.select("_task", "_apart", F.explode("_a").alias("_a"), "_b").select("_task", "_apart", "_a", F.explode("_b").alias("_b"))
+             .where("_a < _b OR (_apart AND _a > _b)"))
+    # With the items of all users, a task has every row of its pairs: grouping by task too saves their shuffle.
+    whole = ["_task"] if shares == 1 else []
+    counts = pairs.groupBy(*whole, F.least("_a", "_b").alias("_a"), F.greatest("_a", "_b").alias("_b")).agg(F.count(F.lit(1)).alias("n_users"))
     both = counts.select(F.explode(F.array(F.struct(F.col("_a").alias("x"), F.col("_b").alias("y")),
                                            F.struct(F.col("_b").alias("x"), F.col("_a").alias("y")))).alias("_p"), "n_users")
     named = both.select(F.col("_p.x").alias(item), F.col("_p.y").alias("companion"), "n_users")

@@ -92,6 +92,33 @@ def test_companions_with_a_user_of_many_blocks(spark, monkeypatch):
     assert_same_rows(spark_rows(companions(df, "user", "item", 5)), top_companions(owned, 5))
 
 
+@pytest.fixture
+def partitions(spark, request):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", request.param)
+    yield request.param
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+@pytest.mark.parametrize("partitions", [1, 12, 80], indirect=True)
+def test_companions_of_an_item_that_most_users_have(spark, monkeypatch, partitions):
+    monkeypatch.setattr(companions_module, "BLOCK_ITEMS", 2)
+    rng = random.Random(8)
+    owned = {f"u{u}": {rng.randrange(-20, 20) for _ in range(rng.randrange(1, 12))} | ({7} if u % 5 else set()) for u in range(60)}
+    owned["all"] = set(range(-20, 20))
+    rows = [(user, item) for user, items in owned.items() for item in items] * 2 + [(None, 7), ("u1", None), (None, None)]
+    df = spark.createDataFrame(rows, "user string, item bigint")
+    assert_same_rows(spark_rows(companions(df, "user", "item", 5)), top_companions(owned, 5))
+
+
+@pytest.mark.parametrize("partitions", [12], indirect=True)
+def test_pairs_of_items_are_counted_without_a_shuffle(spark, partitions):
+    df = spark.createDataFrame([("u", 1), ("u", 2), ("v", 1)], "user string, item bigint")
+    plan = companions(df, "user", "item", 5)._jdf.queryExecution().executedPlan().toString()
+    after_pairing = plan[:plan.index("explode(_b")]  # the last steps stand first
+    assert after_pairing.count("Exchange") == 1 and "Exchange hashpartitioning(item" in after_pairing
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_hotel_companions(spark, data_root, scale):
     src, owned = os.path.join(data_root, scale), defaultdict(set)
