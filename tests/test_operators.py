@@ -21,6 +21,7 @@ from eddy.operators.ranking import top_k, top_n_per_group
 from eddy.operators.scan import prefix_scan, row_numbers
 from eddy.operators.windows import sliding_sums, tumbling_agg
 from eddy.operators.words import stop_word_hits
+from eddy.plans import metrics
 from eddy.plans.purchases import TOTALS_SQL
 
 
@@ -71,6 +72,19 @@ def test_metric_lines_lenient(spark):
                    9: (9223372036854775807, "fay", 1, False), 10: (7, "lin \u0085", 1, False), 11: (fb, "gus", 0, True)}
 
 
+def test_metric_minutes_of_odd_lines(spark, tmp_path):
+    late = 3 * 60_000 + 5  # broker time in ms, which counts for lines without a valid number and time
+    lines = ["(a,5,0)", "(a,5,0)", "(b,-7,59999)", "(c,9,60000)", "(d,-3,-1)", "(e,x,60001)", "(f, 1,60001)", ",,", "", " \t", None,
+             "(g,99,9223372036854775807)", "(h,-99,-9223372036854775808)", "(i,99,9223372036854775808)", "(j,4,180000)"]
+    df = spark.createDataFrame([(x, 0, i) for i, x in enumerate(lines)], "line string, kafka_partition int, kafka_offset bigint")
+    df.withColumn("broker_ts", F.timestamp_millis(F.lit(late))).write.parquet(f"{tmp_path}/metric_lines.parquet")
+    want = {0: (-3, -3), 60_000: (-7, 5), 120_000: (9, 9), 240_000: (0, 4)}
+    for job, k in ((metrics.metric_minute_min, 0), (metrics.metric_minute_max, 1)):
+        out = job(spark, str(tmp_path))
+        got = out.select(F.unix_millis("w_end"), out.columns[1]).collect()
+        assert sorted(map(tuple, got)) == [(end, v[k]) for end, v in want.items()]
+
+
 @pytest.mark.parametrize("how", ["max", "sum"])
 def test_prefix_scan_matches_running_computation(spark, how):
     rnd = random.Random(7)
